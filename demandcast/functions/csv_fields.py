@@ -1,4 +1,4 @@
-"""Strict splitting and typing of CSV fields. Each function takes the name of a column.
+"""Strict splitting and typing of CSV fields. The functions take and return SQL expressions, so they nest.
 
 Spark's own CSV reader binds columns by position, repairs stray quotes and takes ``1e3`` or ``+5`` for
 numbers. Files that are handed in need the opposite, so that a damaged line is set aside, not misread.
@@ -6,9 +6,6 @@ numbers. Files that are handed in need the opposite, so that a damaged line is s
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
@@ -17,30 +14,28 @@ _FIELD = r'(?: *+"[^"]*+(?:""[^"]*+)*+" *+|[^",]*+)'
 _SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def split_fields(line: str) -> Column:
+def split_fields(line: str) -> str:
     """The raw fields of a line, quotes and padding included; null if its quotes are misplaced."""
-    return F.expr(
-        f"""CASE
-            WHEN NOT contains({line}, '"') THEN split({line}, ',')
-            WHEN {line} RLIKE r'{_SOUND_LINE}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
-        END"""
-    )
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE r'{_SOUND_LINE}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
+    END"""
 
 
-def field_text(field: str) -> Column:
+def field_text(field: str) -> str:
     """What a raw field says, without enclosing quotes and surrounding spaces."""
     inner = f"substr(trim({field}), 2, length(trim({field})) - 2)"
-    return F.expr(f"""trim(IF(contains({field}, '"'), replace({inner}, '""', '"'), {field}))""")
+    return f"""trim(IF(contains({field}, '"'), replace({inner}, '""', '"'), {field}))"""
 
 
-def is_missing(text: str) -> Column:
+def is_missing(text: str) -> str:
     """Whether a field's text stands for no value."""
-    return F.expr(f"{text} IN ('', 'NaN')")
+    return f"({text} IN ('', 'NaN'))"
 
 
-def parse_number(text: str, sql_type: str) -> Column:
+def parse_number(text: str, sql_type: str) -> str:
     """Plain decimal notation as ``int``, ``bigint`` or ``double``; null for other text or too large a number."""
+    number = f"try_cast({text} AS {sql_type})"
     if sql_type == "double":
-        number = f"try_cast({text} AS double)"
-        return F.expr(f"IF({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)")
-    return F.expr(f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS {sql_type}), NULL)")
+        return f"IF({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
+    return f"IF({text} RLIKE r'{_INTEGER}', {number}, NULL)"

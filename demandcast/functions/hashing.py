@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import combinations
 from typing import TypeVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.schema import FIVE_KEYS
@@ -24,41 +24,55 @@ def choices(items: Sequence[T], sizes: Sequence[int]) -> list[tuple[T, ...]]:
     return [tuple(items[place] for place in chosen) for chosen in places]
 
 
+# SQL for a hash of a list of values. MD5 is slower, but suits a state that is shared with other systems.
+_HASHES = {
+    "murmur3": "hash({values})",
+    "md5": "bigint(conv(left(md5(concat_ws('_', {values})), 8), 16, 10))",
+}
+
+
 @dataclass(frozen=True)
 class SlotHashing:
-    """How rows map to slots. A model can only be scored with the hashing it was learned with.
-
-    ``xxhash64`` is the fast algorithm; ``md5`` suits a state shared with systems that lack it.
-    """
+    """How rows map to ``2 ** slot_bits`` slots. A model can only be scored with the hashing it was learned with."""
 
-    slot_count: int = 2**23
+    slot_bits: int = 23
     crosses: bool = True
-    algorithm: str = "xxhash64"
+    algorithm: str = "murmur3"
 
     def __post_init__(self) -> None:
-        if self.algorithm not in ("xxhash64", "md5"):
-            raise ValueError(f"Unknown hash algorithm {self.algorithm!r}; use 'xxhash64' or 'md5'.")
-        if not 0 < self.slot_count < 2**31:
-            raise ValueError("slot_count must be positive and fit a 32-bit integer.")
+        if self.algorithm not in _HASHES:
+            raise ValueError(f"Unknown hash algorithm {self.algorithm!r}; choose from {sorted(_HASHES)}.")
+        if not 1 <= self.slot_bits <= 31:
+            raise ValueError(f"slot_bits must lie between 1 and 31, not {self.slot_bits}.")
+
+    @property
+    def slot_count(self) -> int:
+        """The size of the model."""
+        return 2**self.slot_bits
 
     @property
     def slots_per_row(self) -> int:
-        """The length of :meth:`row_slots`: 31 with crosses, 6 without."""
-        return 1 + len(FIVE_KEYS) + (len(choices(FIVE_KEYS, CROSS_SIZES)) if self.crosses else 0)
+        """The number of slots that :meth:`with_slots` gives a row: 31 with crosses, 6 without."""
+        return 1 + len(FIVE_KEYS) + len(self._crossed(FIVE_KEYS))
 
     def key_slots(self) -> list[Column]:
         """One slot for each of the five keys, from its name and value."""
-        return [self._slot(F.lit(key), F.col(key).cast("bigint")) for key in FIVE_KEYS]
-
-    def row_slots(self) -> Column:
-        """An array of the bias, the key slots and, if enabled, every cross of two to four key slots."""
-        keys = self.key_slots()
-        crossed = [self._slot(*chosen) for chosen in choices(keys, CROSS_SIZES)] if self.crosses else []
-        return F.array(F.lit(BIAS_SLOT), *keys, *crossed)
-
-    def _slot(self, *parts: Column) -> Column:
-        if self.algorithm == "md5":
-            code = F.conv(F.substring(F.md5(F.concat_ws("_", *parts)), 1, 8), 16, 10).cast("bigint")
-        else:
-            code = F.xxhash64(*parts)
-        return F.pmod(code, F.lit(self.slot_count)).cast("int")
+        return [F.expr(self._slot([f"'{key}'", f"bigint({key})"])) for key in FIVE_KEYS]
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``slots``: the bias, the key slots and, if enabled, every cross of two to four of those."""
+        keys = [f"_{key}_slot" for key in FIVE_KEYS]
+        slots = [str(BIAS_SLOT), *keys, *map(self._slot, self._crossed(keys))]
+        keyed = rows.withColumns(dict(zip(keys, self.key_slots(), strict=True)))
+        return keyed.withColumn("slots", F.expr(f"array({', '.join(slots)})")).drop(*keys)
+
+    def by_slot(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The given columns of each row, once with every ``slot`` of the row."""
+        # A plain explode would make Spark compute the slots twice, first to see that there are some.
+        return self.with_slots(rows).select(*columns, F.explode_outer("slots").alias("slot"))
+
+    def _crossed(self, keys: Sequence[str]) -> list[tuple[str, ...]]:
+        return choices(keys, CROSS_SIZES) if self.crosses else []
+
+    def _slot(self, values: Sequence[str]) -> str:
+        return f"int({_HASHES[self.algorithm].format(values=', '.join(values))} & {self.slot_count - 1})"

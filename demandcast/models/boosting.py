@@ -12,14 +12,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.models.fitting import sql_double
 from demandcast.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
+_TREE_SUM = "_tree_sum"
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -82,9 +86,6 @@ class Booster:
         return cls(trees=GBTRegressionModel.load((folder / "trees").path) if curve else None, curve=curve, **saved)
 
 
-_TREE_SUM = "_tree_sum"
-
-
 def boost(examples: DataFrame, held_out: Column, settings: BoostingSettings) -> Booster:
     """Fit cached ``examples`` with ``features`` and ``label``, validating on those that are ``held_out``.
 
@@ -101,28 +102,30 @@ def boost(examples: DataFrame, held_out: Column, settings: BoostingSettings) ->
 
     trees: list[DecisionTreeRegressionModel] = []
     curve: list[RoundError] = []
-    residuals = _residuals(marked, Booster(base))
+    residuals = _residuals(marked.withColumn(_TREE_SUM, F.lit(0.0)), base)
     try:
         for round_no in range(1, settings.max_rounds + 1):
             trees.append(_grow_tree(residuals.where("NOT held_out"), settings, round_no))
             residuals.unpersist()
-            residuals = _residuals(marked, Booster(base, _sum_of(spark, trees, settings.learning_rate))).persist()
-            errors = residuals.selectExpr(
-                "sqrt(avg(residual * residual) FILTER (WHERE NOT held_out))",
-                "sqrt(avg(residual * residual) FILTER (WHERE held_out))",
-            )
-            curve.append(RoundError(round_no, *errors.first()))
+            summed = DataFrame(_sum_of(spark, trees, settings.learning_rate).transform(marked._jdf), spark)
+            residuals = _residuals(summed, base).persist()
+            curve.append(RoundError(round_no, *residuals.selectExpr(_rmse("NOT held_out"), _rmse("held_out")).first()))
             log.info("Boosting round %d: training error %s, validation error %s", *curve[-1])
             if settings.patience and round_no - best_round(curve) >= settings.patience:
                 break
     finally:
         residuals.unpersist()
     kept = trees[: best_round(curve)] if settings.patience else trees
-    return Booster(base, _sum_of(spark, kept, settings.learning_rate), tuple(curve), train_rows, valid_rows)
+    model = GBTRegressionModel(_sum_of(spark, kept, settings.learning_rate)).setPredictionCol(_TREE_SUM)
+    return Booster(base, model, tuple(curve), train_rows, valid_rows)
+
+
+def _residuals(summed: DataFrame, base: float) -> DataFrame:
+    return summed.selectExpr("features", "held_out", f"label - ({_TREE_SUM} + {sql_double(base)}) AS residual")
 
 
-def _residuals(examples: DataFrame, booster: Booster) -> DataFrame:
-    return booster.predict(examples).selectExpr("features", "held_out", "label - prediction AS residual")
+def _rmse(condition: str) -> str:
+    return f"sqrt(avg(residual * residual) FILTER (WHERE {condition}))"
 
 
 def _grow_tree(residuals: DataFrame, settings: BoostingSettings, round_no: int) -> DecisionTreeRegressionModel:
@@ -141,13 +144,12 @@ def _grow_tree(residuals: DataFrame, settings: BoostingSettings, round_no: int)
     return forest.fit(residuals).trees[0]
 
 
-def _sum_of(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
-    """The trees as one model. Its public constructor has no Python wrapper, so it is called on the JVM."""
-    regression = spark._jvm.org.apache.spark.ml.regression
+def _sum_of(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> JavaObject:
+    """The trees as one JVM ``GBTRegressionModel``, whose public constructor has no Python counterpart."""
+    regression = getattr(spark._jvm, "org.apache.spark.ml.regression")
     gateway = spark.sparkContext._gateway
     members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
     weights = gateway.new_array(gateway.jvm.double, len(trees))
     for place, tree in enumerate(trees):
         members[place], weights[place] = tree._java_obj, float(weight)
-    model = regression.GBTRegressionModel("boosted_trees", members, weights)
-    return GBTRegressionModel(model).setPredictionCol(_TREE_SUM)
+    return regression.GBTRegressionModel("boosted_trees", members, weights).setPredictionCol(_TREE_SUM)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.measures import is_finite, log_demand, restore_demand
 from demandcast.models.boosting import Booster, BoostingSettings, boost
-from demandcast.models.fitting import as_vector, cached_for_fitting
+from demandcast.models.fitting import as_vector, laid_out_for_fitting
 from demandcast.models.scaling import FeatureScaling
 from demandcast.operators.sampling import held_out_at_random, sample_exactly
 from demandcast.schema import FEATURES
-from demandcast.session import concurrently
+from demandcast.session import cached, concurrently
 from demandcast.sources.folder import Folder
 
 
@@ -42,8 +42,7 @@ class ModelSpec:
 def with_inputs(rows: DataFrame, scaling: FeatureScaling, scale_by_max: bool = False) -> DataFrame:
     """Add the vector column ``features``, filled and scaled by the training statistics."""
     inputs = [feature.scaled_by_max() if scale_by_max else feature.filled() for feature in scaling.features]
-    # With its size declared, Spark ML does not run a job to look at the first vector.
-    return rows.select("*", as_vector(inputs).alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}}))
+    return rows.withColumn("features", as_vector(inputs))
 
 
 @dataclass(frozen=True)
@@ -59,8 +58,8 @@ class DemandModel:
     def fit(cls, examples: DataFrame, scaling: FeatureScaling, spec: ModelSpec) -> DemandModel:
         """Fit rows from :meth:`ModelSpec.examples`. ``scaling`` summarizes ``spec.features``."""
         prepared = with_inputs(examples, scaling, spec.scale_by_max).select("row_id", "features", "label", "is_valid")
-        with cached_for_fitting(prepared) as cached:
-            booster = boost(cached, F.col("is_valid"), spec.boosting)
+        with cached(laid_out_for_fitting(prepared)) as rows:
+            booster = boost(rows, F.col("is_valid"), spec.boosting)
         return cls(scaling, booster, spec.log_label, spec.scale_by_max)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -115,8 +114,9 @@ class ClusterModels:
         """Fit the models that ``folder`` lacks. A cluster too small to fit and validate learns from all."""
         if "cluster" not in examples.columns:
             raise ValueError("The training table has no 'cluster' column; label it with Clusters.label first.")
-        sides = examples.groupBy("cluster").agg(F.expr("bool_or(is_valid) AND bool_or(NOT is_valid) AS has_both"))
-        viable = {row.cluster for row in sides.where("has_both").collect()}
+        can_split = F.count_if(~F.col("is_valid")) >= 2 * spec.boosting.min_leaf_rows
+        sizes = examples.groupBy("cluster").agg((can_split & F.bool_or("is_valid")).alias("is_viable"))
+        viable = {row.cluster for row in sizes.where("is_viable").collect()}
         names, segments = [], {}
         for cluster in range(cluster_count):
             names.append(f"cluster_{cluster}" if cluster in viable else "all_clusters")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.session import checkpoint
+
 # Every task of every pass sends statistics of a fixed size, so tasks should not be too small either.
 _FEWEST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 4_000_000
@@ -25,22 +26,13 @@ def as_vector(expressions: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>)"))
 
 
-def task_count(rows: DataFrame, row_count: int) -> int:
-    """Into how many partitions to divide ``row_count`` rows for an iterative fit."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, row_count // _FEWEST_ROWS_PER_TASK), math.ceil(row_count / _MOST_ROWS_PER_TASK))
-
-
-@contextmanager
-def cached_for_fitting(rows: DataFrame, row_key: str = "row_id") -> Iterator[DataFrame]:
-    """``rows`` in even partitions, in a fixed order, and cached while the block runs.
+def laid_out_for_fitting(rows: DataFrame, row_key: str = "row_id") -> DataFrame:
+    """``rows`` in even partitions of a size that suits an iterative fit, in a fixed order, and checkpointed.
 
-    Spark ML draws its samples by position. The fixed order makes a fit repeatable, and lets a partition that
-    is lost with its executor be rebuilt exactly as it was.
+    Spark ML draws its samples by position, so the fixed order makes a fit repeatable. The checkpoint lets a
+    partition that is lost with its executor be read again exactly as it was, and keeps every task of the
+    hundreds of passes free of the plan that built the rows.
     """
-    parts = task_count(rows, rows.count())
-    cached = rows.repartition(parts, row_key).sortWithinPartitions(row_key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    row_count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(2, min(cores, row_count // _FEWEST_ROWS_PER_TASK), math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    return checkpoint(rows.repartition(parts, row_key).sortWithinPartitions(row_key))

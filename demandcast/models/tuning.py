@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from demandcast.functions.errors import rmsle
 from demandcast.models.boosting import Booster, BoostingSettings, boost
 from demandcast.models.demand import with_inputs
-from demandcast.models.fitting import cached_for_fitting
+from demandcast.models.fitting import laid_out_for_fitting
 from demandcast.models.scaling import FeatureScaling
 from demandcast.operators.sampling import random_fold
-from demandcast.session import concurrently, local_frame
+from demandcast.session import cached, concurrently, local_frame
 
 
 class RmsleEvaluator(Evaluator, HasLabelCol, HasPredictionCol):
@@ -77,9 +77,10 @@ def _fit_folds(
 ) -> list[list[Booster]]:
     """For each candidate, one model per held-out fold. All fits share one cached copy of the examples."""
     fold = random_fold(folds, candidates[0].seed).alias("fold")
-    with cached_for_fitting(with_inputs(examples, scaling).select("row_id", "features", "label", fold)) as cached:
+    prepared = with_inputs(examples, scaling).select("row_id", "features", "label", fold)
+    with cached(laid_out_for_fitting(prepared)) as rows:
         fits = [
-            partial(boost, cached, F.col("fold") == held_out, replace(settings, patience=None))
+            partial(boost, rows, F.col("fold") == held_out, replace(settings, patience=None))
             for settings in candidates
             for held_out in range(1, folds + 1)
         ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from demandcast.operators.baseline import backoff_forecast, mean_lookups
 from demandcast.operators.cleaning import in_weeks, known_before
 from demandcast.operators.features import requests_with_lags
 from demandcast.operators.forecasts import Scorer, as_requests, forecast_recursively, union_all
+from demandcast.session import concurrently
 
 BREAKDOWNS = {"all": "0L", "depot": "depot_id", "channel": "channel_id", "product": "product_id"}
 
@@ -32,10 +34,13 @@ def compare_simple_forecasters(sales: DataFrame, weeks: Sequence[int]) -> DataFr
     """The error of four forecasters in each of ``weeks``, each learning from all earlier weeks, and the best."""
     sales = sales.where((F.col("demand") > -1) & (F.col("week") <= max(weeks)))
     known = known_before(sales, weeks)
-    lagged = requests_with_lags(sales, as_requests(in_weeks(sales, weeks)))
+    requests = as_requests(in_weeks(sales, weeks))
+    lagged, lookups = concurrently(
+        sales.sparkSession, [partial(requests_with_lags, sales, requests), partial(mean_lookups, known, per_week=True)]
+    )
     # One row per week.
     constants = F.broadcast(known.groupBy("week").agg(restore_demand(F.avg(log_demand())).alias("constant")))
-    scored = backoff_forecast(lagged, mean_lookups(known, per_week=True)).join(constants, "week", "left")
+    scored = backoff_forecast(lagged, lookups, like=requests).join(constants, "week", "left")
     forecasters = {
         "backoff": "demand",
         "constant": "constant",

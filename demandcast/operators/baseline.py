@@ -1,4 +1,4 @@
-"""Forecasts that need no model: the mean demand of the sales that resemble a request."""
+"""The back-off baseline: the mean demand of the most specific group of sales that a request falls in."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.measures import or_zero, whole_units
+from demandcast.functions.measures import whole_units
 from demandcast.operators.skew import lookup
 from demandcast.schema import FIVE_KEYS
-from demandcast.session import concurrently
 from demandcast.sources.folder import materialize
 
 # The levels that a request falls back through, most specific first.
@@ -51,9 +50,7 @@ def stack_lookups(lookups: Lookups) -> DataFrame:
 
 def level_means(sales: DataFrame) -> DataFrame:
     """The table of :func:`stack_lookups` as a single aggregation, which a stream can keep current."""
-    levels = " ".join(
-        f"WHEN grouping({keys[-1]}) = 0 THEN '{level}'" for level, keys in LEVELS.items()
-    )
+    levels = " ".join(f"WHEN grouping({keys[-1]}) = 0 THEN '{level}'" for level, keys in LEVELS.items())
     return (
         sales.where(F.col("demand").isNotNull())
         .groupingSets(list(LEVELS.values()), *FIVE_KEYS)
@@ -66,16 +63,17 @@ def level_means(sales: DataFrame) -> DataFrame:
     )
 
 
-def backoff_means(requests: DataFrame, lookups: Lookups) -> DataFrame:
+def backoff_means(requests: DataFrame, lookups: Lookups, *, like: DataFrame | None = None) -> DataFrame:
     """Add ``demand``, the unrounded mean of the most specific level that has one, and its ``match_level``.
 
     A negative mean, from more returns than sales, counts only at the last level. Without any mean it is 0.
+    ``like`` is as in :func:`~demandcast.operators.skew.lookup`.
     """
     matched = requests
     for level, table in lookups.items():
         keys = [name for name in table.columns if name in ("week", *FIVE_KEYS)]
         means = table.selectExpr(*keys, f"demand_sum / demand_count AS {level}_mean")
-        matched = lookup(matched, means, keys, "id")
+        matched = lookup(matched, means, keys, "id", like=requests if like is None else like)
     choice = F.expr(
         """CASE
             WHEN five_keys_mean >= 0 THEN struct(five_keys_mean AS demand, 'five_keys' AS match_level)
@@ -87,54 +85,6 @@ def backoff_means(requests: DataFrame, lookups: Lookups) -> DataFrame:
     return matched.withColumn("_choice", choice).select(*requests.columns, "_choice.*")
 
 
-def backoff_forecast(requests: DataFrame, lookups: Lookups) -> DataFrame:
+def backoff_forecast(requests: DataFrame, lookups: Lookups, *, like: DataFrame | None = None) -> DataFrame:
     """:func:`backoff_means` in whole units."""
-    return backoff_means(requests, lookups).withColumn("demand", whole_units("demand"))
-
-
-def conditional_means(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the mean demand of the sales that equal it in those keys whose value was ever seen.
-
-    Requests are never joined to sales. They are reduced to a pattern of used keys, of which there are at most
-    32, and the sales are totalled once for each pattern that occurs.
-    """
-    series = materialize(
-        sales.groupBy(*FIVE_KEYS).agg(F.count("demand").alias("demand_count"), F.sum("demand").alias("demand_sum"))
-    )
-    patterns = materialize(_key_patterns(requests, series))
-    ignored_sets = [row.ignored for row in patterns.select("ignored").distinct().collect()] or [0]
-    grouping_sets = [[key for key, bit in _KEY_BITS.items() if not ignored & bit] for ignored in ignored_sets]
-    totals = (
-        series.groupingSets(grouping_sets, *FIVE_KEYS)
-        .agg(
-            F.grouping_id().cast("int").alias("ignored"),
-            F.sum("demand_count").alias("matched_rows"),
-            F.sum("demand_sum").alias("demand_sum"),
-        )
-        .fillna(0, list(FIVE_KEYS))
-    )
-    on = ["ignored", *FIVE_KEYS]
-    wanted = materialize(totals.join(patterns.select(*on).distinct(), on, "left_semi"))
-    return lookup(patterns, wanted, on, "id").select(
-        "id",
-        (len(FIVE_KEYS) - F.bit_count("ignored")).alias("keys_used"),
-        or_zero("matched_rows").alias("matched_rows"),
-        F.try_divide("demand_sum", "matched_rows").alias("demand"),
-    )
-
-
-# The bit that ``grouping_id`` sets when a key is left out.
-_KEY_BITS = {key: 1 << place for place, key in enumerate(reversed(FIVE_KEYS))}
-
-
-def _key_patterns(requests: DataFrame, series: DataFrame) -> DataFrame:
-    """The requests with 0 in place of values that were never seen, and those keys as bits of ``ignored``."""
-    distinct = [series.select(key).distinct().withColumn(f"{key}_seen", F.lit(True)) for key in FIVE_KEYS]
-    seen = concurrently(series.sparkSession, [partial(materialize, values) for values in distinct])
-    flagged = requests
-    for key, values in zip(FIVE_KEYS, seen, strict=True):
-        flagged = lookup(flagged, values, [key], "id")
-    ignored = " + ".join(f"IF({key}_seen, 0, {bit})" for key, bit in _KEY_BITS.items())
-    return flagged.selectExpr(
-        "id", f"{ignored} AS ignored", *(f"IF({key}_seen, {key}, 0) AS {key}" for key in FIVE_KEYS)
-    )
+    return backoff_means(requests, lookups, like=like).withColumn("demand", whole_units("demand"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.csv_fields import field_text, is_missing, parse_number, split_fields
@@ -75,18 +75,11 @@ def judge_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
     """
     names = [column.name for column in columns]
     positions = {
-        f"{column.name}_at": (F.array_position("names", column.header_name or column.name) - 1).cast("int")
-        for column in columns
+        f"{column.name}_at": F.array_position("names", column.header_name or column.name) for column in columns
     }
     headers = materialize(_headers(lines).withColumns(positions).drop("names"))
-    typed = (
-        lookup(_split(lines), headers, ["file_id"], "line_no")
-        .withColumns({f"{name}_text": field_text(f"get(fields, {name}_at)") for name in names})
-        .fillna({f"{column.name}_text": column.default for column in columns})
-        .withColumns({column.name: parse_number(f"{column.name}_text", column.sql_type) for column in columns})
-        .withColumn("bad_column", F.coalesce(*(F.when(_is_faulty(column), column.name) for column in columns)))
-    )
-    lacks_required = [f"{column.name}_at < 0" for column in columns if column.required]
+    lacks_required = [f"{column.name}_at = 0" for column in columns if column.required]
+    faults = " ".join(f"WHEN {_is_faulty(column)} THEN '{column.name}'" for column in columns)
     reason = f"""CASE
         WHEN {" OR ".join(["field_count IS NULL", *lacks_required])} THEN 'bad_header'
         WHEN array_size(fields) IS DISTINCT FROM field_count THEN 'bad_shape'
@@ -98,36 +91,45 @@ def judge_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
         WHEN reason IS NOT NULL THEN 'rejected'
         ELSE 'accepted'
     END"""
-    judged = typed.withColumn("reason", F.expr(reason)).withColumn("verdict", F.expr(verdict))
-    outcome = F.struct(
+    outcome = _computed_once(
         "verdict",
-        F.expr("IF(verdict = 'rejected', reason, NULL) AS reason"),
-        F.expr("IF(verdict = 'rejected' AND reason = 'bad_value', bad_column, NULL) AS bad_column"),
+        "IF(verdict = 'rejected', reason, NULL) AS reason",
+        "IF(verdict = 'rejected' AND reason = 'bad_value', bad_column, NULL) AS bad_column",
         *names,
     )
-    return judged.select(*PLACE, "line", _computed_once(outcome))
+    return (
+        lookup(_split(lines), headers, ["file_id"], "line_no")
+        .selectExpr("*", *(f"{_text(column)} AS {column.name}_text" for column in columns))
+        .selectExpr("*", *(f"{parse_number(f'{col.name}_text', col.sql_type)} AS {col.name}" for col in columns))
+        .selectExpr(*PLACE, "line", *names, f"CASE {faults} END AS bad_column", f"{reason} AS reason")
+        .selectExpr("*", f"{verdict} AS verdict")
+        .selectExpr(*PLACE, "line", outcome)
+    )
+
+
+def _text(column: CsvColumn) -> str:
+    return f"coalesce({field_text(f'get(fields, int({column.name}_at) - 1)')}, '{column.default}')"
 
 
-def _is_faulty(column: CsvColumn) -> Column:
-    unparsed = F.isnull(column.name)
-    return unparsed & ~is_missing(f"{column.name}_text") if column.nullable else unparsed
+def _is_faulty(column: CsvColumn) -> str:
+    unparsed = f"{column.name} IS NULL"
+    return f"{unparsed} AND NOT {is_missing(f'{column.name}_text')}" if column.nullable else unparsed
 
 
-def _computed_once(values: Column) -> Column:
-    """The fields of a struct as columns. A filter on them would otherwise repeat the parsing for each use."""
-    return F.inline(F.array(values))
+def _computed_once(*columns: str) -> str:
+    """The columns as the output of a generator. A filter on them would otherwise repeat the parsing for each use."""
+    return f"inline(array(struct({', '.join(columns)})))"
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.select(*PLACE, "line", _computed_once(F.struct(split_fields("line").alias("fields"))))
+    return lines.selectExpr(*PLACE, "line", _computed_once(f"{split_fields('line')} AS fields"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` and ``field_count`` of each file whose first line can be read."""
     readable = _split(lines.where("line_no = 1 AND line != ''")).where("fields IS NOT NULL")
-    named = readable.select("file_id", F.posexplode("fields")).withColumn("name", field_text("col"))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "name")))
-    return named.groupBy("file_id").agg(in_order["name"].alias("names"), F.count("*").alias("field_count"))
+    names = f"transform(fields, field -> {field_text('field')})"
+    return readable.selectExpr("file_id", f"{names} AS names", "array_size(fields) AS field_count")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -183,12 +185,12 @@ def infer_types(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     tallies = (
         data.where("array_size(fields) = field_count")
         .select("file_id", F.posexplode("fields"))
-        .withColumn("text", field_text("col"))
+        .selectExpr("file_id", "pos", f"{field_text('col')} AS text")
         .groupBy("file_id", "pos")
         .agg(
-            F.count_if(is_missing("text")).alias("missing_values"),
-            F.count_if(~is_missing("text")).alias("fits_string"),
-            *(F.count(parse_number("text", sql_type)).alias(f"fits_{sql_type}") for sql_type in _NUMBER_TYPES),
+            F.expr(f"count_if({is_missing('text')}) AS missing_values"),
+            F.expr(f"count_if(NOT {is_missing('text')}) AS fits_string"),
+            *(F.expr(f"count({parse_number('text', sql_type)}) AS fits_{sql_type}") for sql_type in _NUMBER_TYPES),
         )
     )
     fields = headers.select("file_id", F.posexplode("names").alias("pos", "column_name"))

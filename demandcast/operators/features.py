@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.cleaning import in_weeks
 from demandcast.operators.dimensions import attach_activity, attach_products
-from demandcast.operators.panel import LagOptions, lag_features, request_lag_features, timeline
-from demandcast.operators.skew import HotKeys, lookup, salted_join
+from demandcast.operators.panel import LagOptions, lag_features, with_lag_features
+from demandcast.operators.skew import HotKeys, lookup
 from demandcast.schema import CELL, FEATURES, FIVE_KEYS, PAIR
 from demandcast.sources.folder import materialize
 
@@ -36,19 +35,22 @@ class Dimensions:
 
 def sales_with_lags(sales: DataFrame, weeks: Sequence[int], options: LagOptions = LagOptions()) -> DataFrame:
     """The sales of ``weeks``, each with its demand and the demand of its pair in earlier weeks."""
-    sales = sales.where(F.col("week") <= max(weeks)).select("row_id", "week", *FIVE_KEYS, "demand")
-    hot_pairs = HotKeys.find(sales, PAIR)
-    lags = in_weeks(lag_features(sales, options, hot_pairs), weeks)
-    return _attach_lags(in_weeks(sales, weeks), "row_id", lags, hot_pairs)
+    is_target = F.col("week").isin(*weeks).alias("is_target")
+    rows = sales.where(F.col("week") <= max(weeks)).select("row_id", "week", *FIVE_KEYS, "demand", is_target)
+    return with_lag_features(rows, options)
 
 
 def requests_with_lags(
     sales: DataFrame, requests: DataFrame, options: LagOptions = LagOptions(), hot_pairs: HotKeys | None = None
 ) -> DataFrame:
     """The requests, each with the demand that ``sales`` show for its pair in earlier weeks."""
-    if hot_pairs is None:
-        hot_pairs = HotKeys.find(timeline(sales, requests), PAIR)
-    return _attach_lags(requests, "id", request_lag_features(sales, requests, options, hot_pairs), hot_pairs)
+    return with_lag_features(timeline(sales, requests), options, hot_pairs).drop("demand")
+
+
+def timeline(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests, marked ``is_target``, together with the cell and demand of every sale."""
+    past = sales.selectExpr(*CELL, "demand", "false AS is_target")
+    return requests.selectExpr("*", "true AS is_target").unionByName(past, allowMissingColumns=True)
 
 
 def lags_affected_by(late: DataFrame, sales: DataFrame, options: LagOptions = LagOptions()) -> DataFrame:
@@ -59,9 +61,3 @@ def lags_affected_by(late: DataFrame, sales: DataFrame, options: LagOptions = La
     since = materialize(late.groupBy(*PAIR).agg(F.min("week").alias("since_week")))
     lags = lag_features(lookup(sales, since, PAIR, "row_id", "left_semi"), options)
     return lags.join(since, list(PAIR)).where("week >= since_week").drop("since_week")
-
-
-def _attach_lags(rows: DataFrame, row_key: str, lags: DataFrame, hot_pairs: HotKeys) -> DataFrame:
-    # The lag table grows with the sales, so it is never a candidate for a broadcast.
-    joined = salted_join(rows, lags.hint("merge"), CELL, hot_pairs, row_key)
-    return joined.select(*rows.columns, *(name for name in lags.columns if name not in CELL))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.cleaning import in_weeks
-from demandcast.operators.features import requests_with_lags
-from demandcast.operators.panel import LagOptions, timeline
+from demandcast.operators.features import requests_with_lags, timeline
+from demandcast.operators.panel import LagOptions
 from demandcast.operators.skew import HotKeys
-from demandcast.schema import CELL, FIVE_KEYS, PAIR
+from demandcast.schema import CELL, FEATURES, FIVE_KEYS, PAIR
 from demandcast.sources.folder import materialize
 
 # Takes requests with their lag features and adds ``demand``, keeping week, product and client.
@@ -47,11 +47,9 @@ def extended_history(sales: DataFrame, scored: DataFrame) -> DataFrame:
 
 def smoothed_demand(rows: DataFrame, last_week_share: float = 0.25) -> DataFrame:
     """A scorer without a model: a weighted mean of the pair's last week and its whole past."""
-    blend = last_week_share * F.col("lag1") + (1 - last_week_share) * F.col("mean_of_prior_demand")
-    return rows.select(*(name for name in rows.columns if name not in _UNUSED_BY_FORMULA), blend.alias("demand"))
-
-
-_UNUSED_BY_FORMULA = ("lag2", "lag3", "lag4", "sum_of_lag_features", "sum_of_prior_demand")
+    mix = last_week_share * F.col("lag1") + (1 - last_week_share) * F.col("mean_of_prior_demand")
+    own = [name for name in rows.columns if name not in FEATURES]
+    return rows.select(*own, "lag1", "mean_of_prior_demand", mix.alias("demand"))
 
 
 def forecast_recursively(

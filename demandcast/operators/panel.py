@@ -1,21 +1,23 @@
 """The sparse weekly panel of product and client, and the lag features read from it.
 
-A *cell* is one pair in one week. Sales are condensed to cells first, so that the window which computes
-all lags for all weeks holds one row per week of a pair, however many sales lie behind it.
+A *cell* is one pair in one week. Every figure of a cell, even its median, is written as a sum of *tallies*, so
+the same expressions serve single sales, counted values and whole cells.
+
+Nearly every cell has a single sale, so there is nothing to gain from aggregating ordinary pairs before their
+shuffle. They are shuffled once, by pair, and get medians and all lags of all weeks from one sort. The sales of
+hot pairs are never shuffled: they are counted by value first, and their features are broadcast back to them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.measures import log_demand, or_zero
 from demandcast.operators.skew import HotKeys
 from demandcast.schema import CELL, FEATURES, PAIR
+from demandcast.sources.folder import materialize
 
 LAST_LAG = 4
 FREQUENCY = "product_client_pairs_freq"
@@ -23,6 +25,8 @@ FREQUENCY = "product_client_pairs_freq"
 # An optional input column: the number of identical rows that a row stands for.
 COPIES = "copies"
 
+_TALLIES = ("row_count", "target_count", "demand_count", "demand_sum", "log_count", "log_sum")
+
 
 @dataclass(frozen=True)
 class LagOptions:
@@ -44,6 +48,12 @@ class LagOptions:
         """The week offsets that get a lag column."""
         return range(self.first_lag, LAST_LAG + 1)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The features that come from the panel."""
+        totals = ("sum_of_lag_features", "sum_of_prior_demand", "mean_of_prior_demand", FREQUENCY)
+        return (*(f"lag{lag}" for lag in self.lags), *totals)
+
     @property
     def features(self) -> tuple[str, ...]:
         """The model inputs that exist under these options."""
@@ -57,152 +67,148 @@ class LagOptions:
 
 
 def weekly_cells(sales: DataFrame, hot_pairs: HotKeys | None = None) -> DataFrame:
-    """One row per cell: its row count, and count, sum, exact median and log-scale sum of its demand.
+    """One row per cell: its row count, and the count, sum, exact median and log-scale sum of its demand."""
+    if hot_pairs is None:
+        hot_pairs = HotKeys.find(sales, PAIR)
+    rows = sales.selectExpr(*CELL, "demand", f"{_copies(sales)} AS {COPIES}", "true AS is_target")
+    cells = _add_up(_ordinary_tallies(rows, hot_pairs))
+    return cells.unionByName(_hot_cells(rows, hot_pairs)) if hot_pairs else cells
+
 
-    Nearly every cell has a single sale, so ordinary pairs are shuffled once, by pair, which also serves
-    :func:`lag_features`. The sales of hot pairs are counted by value and narrowed down before that.
+def lag_features(sales: DataFrame, options: LagOptions = LagOptions()) -> DataFrame:
+    """For every cell with sales, the demand of its pair in earlier weeks and its own number of sales."""
+    return _look_back(weekly_cells(sales), options).selectExpr(*CELL, *options.columns)
+
+
+def with_lag_features(
+    rows: DataFrame, options: LagOptions = LagOptions(), hot_pairs: HotKeys | None = None
+) -> DataFrame:
+    """The rows marked ``is_target``, with the demand that all ``rows`` show for their pair in earlier weeks.
+
+    The frequency feature counts the target rows of a cell.
     """
     if hot_pairs is None:
-        hot_pairs = HotKeys.find(sales, PAIR)
-    sales = sales.select(*CELL, "demand", _copies(sales).alias(COPIES))
-    cells = _summarize(_tallies(sales.where(~hot_pairs.matches).repartition(*PAIR)))
+        hot_pairs = HotKeys.find(rows, PAIR)
+    columns = [*(name for name in rows.columns if name != "is_target"), *options.columns]
+    targets = _look_back(_ordinary_tallies(rows, hot_pairs), options).where("is_target").selectExpr(*columns)
     if not hot_pairs:
-        return cells
-    crowded = _around_the_median(_tallies(count_copies(sales.where(hot_pairs.matches))))
-    return cells.unionByName(_summarize(crowded.repartition(*PAIR)))
+        return targets
+    lags = _look_back(_hot_cells(rows, hot_pairs), options).where("target_count > 0")
+    # One row per target week of a hot pair, and there are at most two hot pairs per shuffle partition.
+    per_cell = F.broadcast(lags.selectExpr(*CELL, *options.columns))
+    crowded = rows.where(hot_pairs.matches).where("is_target").join(per_cell, list(CELL))
+    return targets.unionByName(crowded.selectExpr(*columns))
 
 
-def count_copies(sales: DataFrame) -> DataFrame:
+def count_copies(sales: DataFrame, *also_by: str) -> DataFrame:
     """One row per cell and demand value. :func:`weekly_cells` reads this just like the sales themselves."""
-    return sales.groupBy(*CELL, "demand").agg(F.sum(_copies(sales)).alias(COPIES))
+    return sales.groupBy(*CELL, "demand", *also_by).agg(F.expr(f"sum({_copies(sales)}) AS {COPIES}"))
 
 
-def _copies(sales: DataFrame) -> Column:
-    return F.col(COPIES) if COPIES in sales.columns else F.lit(1)
+def approximate_medians(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Each cell's median from a mergeable sketch, off by at most ``1 / accuracy`` of its values in rank."""
+    return (
+        sales.where(F.col("demand").isNotNull())
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("demand_count"),
+            F.percentile_approx("demand", 0.5, accuracy).alias("median_demand"),
+        )
+    )
 
 
-_ADDITIVE = ("row_count", "demand_count", "demand_sum", "log_count", "log_sum")
+def _copies(sales: DataFrame) -> str:
+    return f"bigint({COPIES})" if COPIES in sales.columns else "1L"
 
 
-def _tallies(sales: DataFrame) -> DataFrame:
-    """What each row adds to the counts and sums of its cell."""
-    copies, demand = F.col(COPIES).cast("bigint"), F.col("demand")
-    return sales.select(
-        *CELL,
-        "demand",
-        copies.alias("row_count"),
-        F.when(demand.isNotNull(), copies).otherwise(0).alias("demand_count"),
-        (copies * demand).alias("demand_sum"),
-        F.when(demand > -1, copies).otherwise(0).alias("log_count"),
-        (copies * log_demand()).alias("log_sum"),
-    )
+def _ordinary_tallies(rows: DataFrame, hot_pairs: HotKeys) -> DataFrame:
+    return _with_median_part(_with_tallies(rows.where(~hot_pairs.matches).repartition(*PAIR)))
 
 
-def _totals() -> list[Column]:
-    return [or_zero(F.sum(name)).alias(name) for name in _ADDITIVE]
-
-
-def _mark_middle(tallies: DataFrame) -> DataFrame:
-    """Flag the tallies that hold the lower and the upper middle value of their cell."""
-    ascending = Window.partitionBy(*CELL).orderBy("demand")
-    counted = F.sum("demand_count")
-    ranked = tallies.withColumns(
-        {
-            "through": counted.over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "half": counted.over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) / 2,
-        }
+def _hot_cells(rows: DataFrame, hot_pairs: HotKeys) -> DataFrame:
+    counted = materialize(count_copies(rows.where(hot_pairs.matches), "is_target"))
+    return _add_up(_with_median_part(_around_the_median(_with_tallies(counted))))
+
+
+def _with_tallies(rows: DataFrame) -> DataFrame:
+    """Add what each row contributes to the counts and sums of its cell."""
+    copies = _copies(rows)
+    return rows.selectExpr(
+        "*",
+        f"{copies} AS row_count",
+        f"IF(is_target, {copies}, 0) AS target_count",
+        f"IF(demand IS NULL, 0, {copies}) AS demand_count",
+        f"{copies} * demand AS demand_sum",
+        f"IF(demand > -1, {copies}, 0) AS log_count",
+        f"{copies} * log1p(demand) AS log_sum",
     )
-    through, half = F.col("through"), F.col("half")
-    before = through - F.col("demand_count")
-    return ranked.withColumns(
-        {"is_lower": (before < half) & (half <= through), "is_upper": (before <= half) & (half < through)}
+
+
+def _with_middle_share(tallies: DataFrame) -> DataFrame:
+    """Add ``middle_share``: a half for holding the lower middle value of the cell, and a half for the upper."""
+    ascending = f"PARTITION BY {', '.join(CELL)} ORDER BY demand ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ranked = tallies.selectExpr(
+        "*",
+        f"sum(demand_count) OVER ({ascending} CURRENT ROW) AS through",
+        f"sum(demand_count) OVER ({ascending} UNBOUNDED FOLLOWING) / 2 AS half",
     )
+    holds_lower = "through - demand_count < half AND half <= through"
+    holds_upper = "through - demand_count <= half AND half < through"
+    return ranked.selectExpr(*tallies.columns, f"(int({holds_lower}) + int({holds_upper})) / 2 AS middle_share")
+
 
+def _with_median_part(tallies: DataFrame) -> DataFrame:
+    return _with_middle_share(tallies).selectExpr("*", "nullif(middle_share, 0) * demand AS median_demand")
+
+
+def _totals() -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _TALLIES]
 
-def _summarize(tallies: DataFrame) -> DataFrame:
-    lower = F.max(F.when(F.col("is_lower"), F.col("demand")))
-    upper = F.max(F.when(F.col("is_upper"), F.col("demand")))
-    return _mark_middle(tallies).groupBy(*CELL).agg(*_totals(), ((lower + upper) / 2).alias("median_demand"))
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*CELL).agg(*_totals(), F.expr("sum(median_demand) AS median_demand"))
 
 
 def _around_the_median(tallies: DataFrame) -> DataFrame:
-    """Merge the tallies of each cell that lie far from its median, which leaves the median as it is.
+    """Merge the tallies of each hot cell that lie far from its median, which leaves the median as it is.
 
     The values are cut into ranges across all tasks. Counting each range shows which of them hold the middle
     of a cell, and all values outside these are moved to their edge. Sums are carried along unchanged.
     """
     ranges = (
-        tallies.where(F.col("demand").isNotNull())
+        tallies.where("demand IS NOT NULL")
         .repartitionByRange(*CELL, "demand")
         .withColumn("range_no", F.spark_partition_id())
         .groupBy(*CELL, "range_no")
         .agg(
-            F.min("demand").alias("demand"),
-            F.max("demand").alias("range_end"),
-            F.sum("demand_count").alias("demand_count"),
+            F.expr("min(demand) AS demand"),
+            F.expr("max(demand) AS range_end"),
+            F.expr("sum(demand_count) AS demand_count"),
         )
     )
-    edges = (
-        _mark_middle(ranges)
-        .where(F.col("is_lower") | F.col("is_upper"))
-        .groupBy(*CELL)
-        .agg(F.min("demand").alias("low"), F.max("range_end").alias("high"))
-    )
-    clamped = F.greatest("low", F.least("high", "demand")).alias("demand")
-    # One row per week of a hot pair, and there are at most two hot pairs per shuffle partition.
+    middle = _with_middle_share(ranges).where("middle_share > 0")
+    edges = middle.groupBy(*CELL).agg(F.expr("min(demand) AS low"), F.expr("max(range_end) AS high"))
+    clamped = F.expr("greatest(low, least(high, demand)) AS demand")
+    # One row per week of a hot pair.
     return tallies.join(F.broadcast(edges), list(CELL), "left").groupBy(*CELL, clamped).agg(*_totals())
 
 
-def approximate_medians(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each cell's median from a mergeable sketch, off by at most ``1 / accuracy`` of its values in rank."""
-    return (
-        sales.where(F.col("demand").isNotNull())
-        .groupBy(*CELL)
-        .agg(
-            F.count("*").alias("demand_count"),
-            F.percentile_approx("demand", 0.5, accuracy).alias("median_demand"),
-        )
-    )
-
+def _look_back(tallies: DataFrame, options: LagOptions) -> DataFrame:
+    """Add the lag features. Frames are ranges of weeks, not of rows, because a skipped week must count as 0."""
 
-def lag_features(
-    sales: DataFrame, options: LagOptions = LagOptions(), hot_pairs: HotKeys | None = None
-) -> DataFrame:
-    """For every cell with sales, the demand of its pair in earlier weeks and its own number of sales."""
-    cells = weekly_cells(sales, hot_pairs)
-    return _look_back(cells.withColumn(FREQUENCY, F.col("row_count")), options)
+    def total(column: str, earliest: int | str, latest: int) -> str:
+        frame = f"RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING"
+        return f"sum({column}) OVER (PARTITION BY {', '.join(PAIR)} ORDER BY week {frame})"
 
+    def mean(earliest: int | str, latest: int) -> str:
+        return f"try_divide({total(f'{scale}_sum', earliest, latest)}, {total(f'{scale}_count', earliest, latest)})"
 
-def request_lag_features(
-    sales: DataFrame, requests: DataFrame, options: LagOptions = LagOptions(), hot_pairs: HotKeys | None = None
-) -> DataFrame:
-    """For every requested cell, the demand of its pair in earlier weeks and its number of requests."""
-    cells = weekly_cells(timeline(sales, requests), hot_pairs)
-    counted = cells.withColumn(FREQUENCY, F.col("row_count") - F.col("demand_count"))
-    return _look_back(counted, options).where(F.col(FREQUENCY) > 0)
-
-
-def timeline(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """The sales that have a demand together with the requests, which are thus the rows without one."""
-    valued = sales.where(F.col("demand").isNotNull()).select(*CELL, "demand")
-    return valued.unionByName(requests.select(*CELL), allowMissingColumns=True)
-
-
-def _look_back(cells: DataFrame, options: LagOptions) -> DataFrame:
-    # Frames are ranges of weeks, not of rows: pairs skip weeks, and a skipped week must count as 0.
-    by_week = Window.partitionBy(*PAIR).orderBy(F.col("week").cast("bigint"))
-    if options.log_scale:
-        level, total, count = F.try_divide("log_sum", "log_count"), "log_sum", "log_count"
-    else:
-        level, total, count = F.col("median_demand"), "demand_sum", "demand_count"
-    lags = {f"lag{lag}": or_zero(F.max(level).over(by_week.rangeBetween(-lag, -lag))) for lag in options.lags}
-    prior = by_week.rangeBetween(Window.unboundedPreceding, -options.first_lag)
-    priors = {"prior_sum": F.sum(total).over(prior), "prior_count": F.sum(count).over(prior)}
-    return cells.withColumns(lags | priors).select(
-        *CELL,
-        *lags,
-        reduce(add, map(F.col, lags)).alias("sum_of_lag_features"),
-        or_zero("prior_sum").alias("sum_of_prior_demand"),
-        or_zero(F.try_divide("prior_sum", "prior_count")).alias("mean_of_prior_demand"),
-        FREQUENCY,
-    )
+    scale = "log" if options.log_scale else "demand"
+    levels = {lag: mean(lag, lag) if options.log_scale else total("median_demand", lag, lag) for lag in options.lags}
+    return tallies.selectExpr(
+        "*",
+        *(f"coalesce({level}, 0) AS lag{lag}" for lag, level in levels.items()),
+        f"coalesce({total(f'{scale}_sum', 'UNBOUNDED', options.first_lag)}, 0) AS sum_of_prior_demand",
+        f"coalesce({mean('UNBOUNDED', options.first_lag)}, 0) AS mean_of_prior_demand",
+        f"{total('target_count', 0, 0)} AS {FREQUENCY}",
+    ).selectExpr("*", f"{' + '.join(f'lag{lag}' for lag in options.lags)} AS sum_of_lag_features")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.measures import unit_price
+from demandcast.operators.baseline import Lookups, backoff_means
 from demandcast.operators.dimensions import located_depots
 from demandcast.operators.features import Dimensions
 from demandcast.operators.skew import lookup
@@ -39,8 +41,8 @@ def history_flaws(sales: DataFrame, catalog: DataFrame, depots: DataFrame) -> Da
         .groupBy(*content)
         .agg(F.count("*").alias("copies"), F.count_if("is_late").alias("late"), F.min("row_id").alias("row_id"))
     )
-    flagged = _flag_absent(distinct, located_depots(depots).select("depot_id"), "no_town", "row_id")
-    flagged = _flag_absent(flagged, catalog.select("product_id"), "no_product", "row_id")
+    known = {"no_town": located_depots(depots).select("depot_id"), "no_product": catalog.select("product_id")}
+    flagged = _flag_absent(distinct, known, "row_id", like=sales)
     flaws = {
         "missing_demand": F.isnull("demand"),
         "negative_demand": F.col("demand") < 0,
@@ -57,27 +59,28 @@ def history_flaws(sales: DataFrame, catalog: DataFrame, depots: DataFrame) -> Da
     )
 
 
-def request_gaps(requests: DataFrame, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+def request_gaps(requests: DataFrame, sales: DataFrame, lookups: Lookups, dimensions: Dimensions) -> DataFrame:
     """For each week and ``match_level``, how many requests the history or the dimensions know nothing about."""
     pairs = materialize(sales.select(*PAIR).distinct())
     clients, products = concurrently(
         sales.sparkSession,
         [partial(materialize, pairs.select(key).distinct()) for key in ("client_id", "product_id")],
     )
-    known = {
+    gaps = {
         "new_client": clients,
         "new_product": products,
         "new_pair": pairs,
         "no_activity": dimensions.activity.select("depot_id"),
         "no_attributes": dimensions.products.select("product_id"),
     }
-    for gap, keys in known.items():
-        requests = _flag_absent(requests, keys, gap, "id")
-    return requests.groupBy("week", "match_level").agg(
-        F.count("*").alias("requests"), *(F.count_if(gap).alias(gap) for gap in known)
+    flagged = backoff_means(_flag_absent(requests, gaps, "id", like=requests), lookups, like=requests)
+    return flagged.groupBy("week", "match_level").agg(
+        F.count("*").alias("requests"), *(F.count_if(gap).alias(gap) for gap in gaps)
     )
 
 
-def _flag_absent(rows: DataFrame, keys: DataFrame, flag: str, row_key: str) -> DataFrame:
-    """Add ``flag``, true for the rows whose key is not among the distinct ``keys``."""
-    return lookup(rows, keys.withColumn(flag, F.lit(False)), keys.columns, row_key).fillna({flag: True})
+def _flag_absent(rows: DataFrame, known: Mapping[str, DataFrame], row_key: str, like: DataFrame) -> DataFrame:
+    """Add a flag for each named table of distinct keys, true for the rows whose key it lacks."""
+    for flag, keys in known.items():
+        rows = lookup(rows, keys.withColumn(flag, F.lit(False)), keys.columns, row_key, like=like)
+    return rows.fillna(dict.fromkeys(known, True))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +18,20 @@ DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 _SAMPLE_ONE_IN = 100
 _MIN_SAMPLED_ROWS = 20
 
+# Pieces land on partitions at random, so they must be much smaller than a partition to even out.
+_PIECES_PER_PART = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of some integer key columns that would overload a task if shuffled to one place.
 
-    They are held as hashes. Being hot only changes the route that rows take, never the result, so neither
-    a hash collision nor a sampling error does any harm.
+    ``pieces_by_hash`` says into how many pieces to cut the rows of each. Being hot only changes the route that
+    rows take, so neither a hash collision nor a sampling error can lose or alter any.
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    pieces_by_hash: Mapping[int, int]
 
     @classmethod
     def find(
@@ -37,48 +41,62 @@ class HotKeys:
 
         With a ``row_key`` the answer does not depend on how ``rows`` are ordered or divided.
         """
-        most = 2 * (parts or shuffle_partitions(rows.sparkSession))
+        parts = parts or shuffle_partitions(rows.sparkSession)
         if row_key:
-            sampled = rows.where(F.pmod(F.xxhash64(F.lit("hot"), row_key), F.lit(_SAMPLE_ONE_IN)) == 0)
+            sampled = rows.where(f"pmod(xxhash64('hot', {row_key}), {_SAMPLE_ONE_IN}) = 0")
         else:
-            sampled = rows.select(*columns).sample(1 / _SAMPLE_ONE_IN, seed=0)
-        counts = sampled.select(_key_hash(columns).alias("key")).rollup("key").count()
-        frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
-        heaviest = dict(frequent.orderBy(F.desc("count"), "key").take(most + 1))
+            sampled = rows.selectExpr(*columns).sample(1 / _SAMPLE_ONE_IN, seed=0)
+        counts = sampled.selectExpr(f"{_key_hash(columns)} AS key").rollup("key").count()
+        heaviest = dict(counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).take(2 * parts + 1))
         total = heaviest.pop(None, 0)
-        return cls(tuple(columns), tuple(key for key, count in heaviest.items() if count * most > total))
+        # Powers of four keep the different piece counts, each of which costs a test per row, few.
+        pieces = {
+            key: 4 ** math.ceil(math.log(_PIECES_PER_PART * parts * count / total, 4))
+            for key, count in heaviest.items()
+            if 2 * parts * count > total
+        }
+        return cls(tuple(columns), pieces)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces_by_hash)
 
     @property
     def matches(self) -> Column:
         """Whether a row's key is hot."""
-        return _key_hash(self.columns).isin(*self.hashes) if self else F.lit(False)
+        return F.expr(self._is_among(self.pieces_by_hash) if self else "false")
+
+    @property
+    def pieces(self) -> Column:
+        """The number of pieces for a row's key, in proportion to the key's rows; 1 unless it is hot."""
+        tiers = [
+            f"WHEN {self._is_among(key for key, own in self.pieces_by_hash.items() if own == count)} THEN {count}"
+            for count in sorted(set(self.pieces_by_hash.values()))
+        ]
+        return F.expr(f"CASE {' '.join(tiers)} ELSE 1 END" if self else "1")
 
+    def piece_of(self, row_key: str) -> Column:
+        """The piece that a row belongs to. It depends only on ``row_key``, so a retried task routes rows alike."""
+        return F.pmod(F.xxhash64(row_key), self.pieces).cast("int")
 
-def _key_hash(columns: Sequence[str]) -> Column:
-    return F.xxhash64(*(F.col(name).cast("bigint") for name in columns))
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"{_key_hash(self.columns)} IN ({', '.join(f'{key}L' for key in sorted(hashes))})"
 
 
-def salt(columns: Sequence[str], salts: int) -> Column:
-    """A number below ``salts`` that depends only on ``columns``, so a retried task routes rows alike."""
-    return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'bigint({name})' for name in columns)})"
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, row_key: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, spreading the rows of hot keys over all tasks by their ``row_key``.
+    """Join ``rows`` to ``table``, spreading the rows of hot keys over many tasks by their ``row_key``.
 
     Only the table's entries for hot keys are copied. ``how`` is any join that keeps no unmatched entry.
     """
     if not hot:
         return rows.join(table, list(on), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    every_salt = F.when(hot.matches, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    spread = rows.withColumn("_salt", F.when(hot.matches, salt([row_key], salts)).otherwise(0))
-    return spread.join(table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how).drop("_salt")
+    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+    return rows.withColumn("_piece", hot.piece_of(row_key)).join(copied, [*on, "_piece"], how).drop("_piece")
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -93,9 +111,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], row_key: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    row_key: str,
+    how: str = "left",
+    *,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one entry per key: by broadcast if it is small, else by salted shuffle."""
+    """Join ``rows`` to a table with one entry per key: by broadcast if it is small, else by salted shuffle.
+
+    If ``rows`` are costly to compute, hot keys are looked for in ``like``, a plain table with the same keys.
+    """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, HotKeys.find(rows, on), row_key, how)
+    return salted_join(rows, table, on, HotKeys.find(rows if like is None else like, on), row_key, how)

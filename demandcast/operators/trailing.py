@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.measures import unit_price
 from demandcast.operators.cleaning import fill_with_mean
-from demandcast.operators.skew import HotKeys, salt
+from demandcast.operators.skew import HotKeys
 from demandcast.schema import FIVE_KEYS
-from demandcast.session import shuffle_partitions
 from demandcast.sources.folder import materialize
 
 SERIES_WEEK = ("target_week", *FIVE_KEYS)
@@ -74,8 +73,7 @@ def _with_neighbour_weeks(rows: DataFrame) -> DataFrame:
     hot = HotKeys.find(rows, FIVE_KEYS)
     if not hot:
         return rows.withColumns(neighbours)
-    piece = salt(["row_id"], shuffle_partitions(rows.sparkSession))
-    in_piece = Window.partitionBy(*FIVE_KEYS, "week", piece).orderBy("row_id")
+    in_piece = Window.partitionBy(*FIVE_KEYS, "week", hot.piece_of("row_id")).orderBy("row_id")
     is_inner = F.lag("row_id").over(in_piece).isNotNull() & F.lead("row_id", 2).over(in_piece).isNotNull()
     crowded = rows.where(hot.matches).withColumn("is_inner", is_inner)
     edges = crowded.where("NOT is_inner").drop("is_inner").unionByName(rows.where(~hot.matches))

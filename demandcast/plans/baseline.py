@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.operators.baseline import backoff_forecast, backoff_means, conditional_means, stack_lookups
+from demandcast.operators.baseline import backoff_forecast, backoff_means, stack_lookups
 from demandcast.operators.cleaning import in_weeks, weeks_of
+from demandcast.operators.conditional import conditional_means
 from demandcast.operators.forecasts import blend, extended_history, forecast_recursively, smoothed_demand
 from demandcast.plans import stored
 from demandcast.plans.project import Project

@@ -25,7 +25,8 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product table behind all features: the attributes and mean unit price of sold products."""
     project = Project(spark, data_dir)
     products, folder = stored.products(project), project.output("products")
-    concurrently(spark, [partial((folder / "table").write, products), partial(write_table, products, folder / "csv", 4)])
+    writes = [partial((folder / "table").write, products), partial(write_table, products, folder / "csv", decimals=4)]
+    concurrently(spark, writes)
     return products
 
 

@@ -78,7 +78,8 @@ def scoring_set(
     weeks = sorted(set(weeks or project.calendar.forecast_weeks))
     features = stored.request_features(project, weeks, options)
     folder = project.output(f"scoring_{options.label}")
-    concurrently(spark, [partial(write_table, in_weeks(features, [week]), folder / f"week_{week}", 4) for week in weeks])
+    writes = [partial(write_table, in_weeks(features, [week]), folder / f"week_{week}", decimals=4) for week in weeks]
+    concurrently(spark, writes)
     return features
 
 

@@ -23,7 +23,7 @@ SPARSE = OnlineSpec(rule=FtrlRule(l1=1.0), hashing=SlotHashing(crosses=False), h
 
 def hashed_key_crosses(spark: SparkSession, data_dir: str, hashing: SlotHashing = SlotHashing()) -> DataFrame:
     """Show the slots of every sale: the bias, its five keys and their crosses."""
-    return Project(spark, data_dir).sales.select("row_id", *FIVE_KEYS, hashing.row_slots().alias("slots"))
+    return hashing.with_slots(Project(spark, data_dir).sales.select("row_id", *FIVE_KEYS))
 
 
 def approx_cross_cardinality(spark: SparkSession, data_dir: str, hashing: SlotHashing = SlotHashing()) -> DataFrame:

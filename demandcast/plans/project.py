@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,9 @@ WORK_DIR_SETTING = "spark.demandcast.workDir"
 LAST_WEEK_SETTING = "spark.demandcast.lastWeek"
 
 
-def fingerprint(sources: Sequence[Folder], *options: object) -> str:
-    """A short name that changes with the files of ``sources``, the ``options`` and the library's version."""
-    files = [sorted(source.files()) for source in sources]
-    return hashlib.sha256(repr((__version__, files, options)).encode()).hexdigest()[:12]
+def fingerprint(*ingredients: object) -> str:
+    """A short name that changes with the ``ingredients`` of a result and with the library's version."""
+    return hashlib.sha256(repr((__version__, ingredients)).encode()).hexdigest()[:12]
 
 
 class Project:
@@ -38,6 +37,7 @@ class Project:
         self.spark = spark
         self.data = Folder(spark, str(data_dir).rstrip("/"))
         self.calendar = Calendar(int(spark.conf.get(LAST_WEEK_SETTING, str(Calendar.last_week))))
+        self._signature = cache(lambda table: input_location(self.data, table).signature())
 
     @cached_property
     def home(self) -> Folder:
@@ -52,8 +52,7 @@ class Project:
 
     def stored(self, name: str, inputs: Sequence[str], *options: object) -> Folder:
         """The place of a table or model that is reused for as long as its input tables and options stay the same."""
-        sources = [input_location(self.data, table) for table in inputs]
-        return self.home / "stored" / f"{name}-{fingerprint(sources, *options)}"
+        return self.home / "stored" / f"{name}-{fingerprint(*map(self._signature, inputs), *options)}"
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -29,7 +29,7 @@ def forecast_from_files(history: Folder, requests: Folder, output: Folder) -> Da
 
     def lookups() -> Lookups:
         sales = load_history(lines_at(history), output / "history_files").records
-        return lookups_in(output / f"lookups-{fingerprint([history])}", sales)
+        return lookups_in(output / f"lookups-{fingerprint(history.signature())}", sales)
 
     means, loaded = concurrently(
         output.spark, [lookups, lambda: load_requests(lines_at(requests), output / "request_files")]

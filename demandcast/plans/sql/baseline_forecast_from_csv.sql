@@ -5,7 +5,8 @@ SELECT id,
             WHEN one IS NOT NULL THEN 'depot' ELSE 'default' END AS match_level
 FROM ingest_request_csv
 NATURAL LEFT JOIN (
-    SELECT depot_id, channel_id, route_id, client_id, product_id, avg(demand) AS five FROM ingest_history_csv GROUP BY ALL
+    SELECT depot_id, channel_id, route_id, client_id, product_id, avg(demand) AS five
+    FROM ingest_history_csv GROUP BY ALL
 )
 NATURAL LEFT JOIN (SELECT depot_id, channel_id, avg(demand) AS two FROM ingest_history_csv GROUP BY ALL)
 NATURAL LEFT JOIN (SELECT depot_id, avg(demand) AS one FROM ingest_history_csv GROUP BY ALL)

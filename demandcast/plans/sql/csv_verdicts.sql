@@ -5,7 +5,8 @@ WITH judged AS (
                ['week', 'depot_id', 'channel_id', 'route_id', 'client_id', 'product_id'],
                IF(origin = 'requests', ['id'], [])
            ) AS required,
-           [name FOR name IN faulty IF IF(origin = 'requests', name LIKE '%id' OR name = 'week', name <> 'id')][1] AS fault
+           [name FOR name IN faulty IF IF(origin = 'requests', name LIKE '%id' OR name = 'week', name <> 'id')][1]
+               AS fault
     FROM csv_values
 )
 SELECT origin, file_id, line_no, line,

@@ -1,2 +1,4 @@
 -- uses: scoring_variants
-SELECT * EXCLUDE (kind, variant) FROM scoring_variants WHERE kind = 'requested' AND variant = 'plain' AND client_count > 0
+SELECT * EXCLUDE (kind, variant)
+FROM scoring_variants
+WHERE kind = 'requested' AND variant = 'plain' AND client_count > 0

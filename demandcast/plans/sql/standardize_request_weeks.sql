@@ -8,7 +8,9 @@ WITH filled AS (
     LEFT JOIN (SELECT feature, any_value(mean) AS mean FROM training_values GROUP BY feature) USING (feature)
 ), standardized AS (
     SELECT id, week, feature, IF(
-        min(value) OVER own < max(value) OVER own, (value - avg(value) OVER own) / (stddev_pop(value) OVER own + 1e-5), 0
+        min(value) OVER own < max(value) OVER own,
+        (value - avg(value) OVER own) / (stddev_pop(value) OVER own + 1e-5),
+        0
     ) AS value
     FROM filled
     WINDOW own AS (PARTITION BY week, feature)

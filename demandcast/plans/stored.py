@@ -31,7 +31,7 @@ from demandcast.operators.panel import LagOptions
 from demandcast.plans.project import Project
 from demandcast.schema import Calendar
 from demandcast.session import concurrently
-from demandcast.sources.folder import Folder
+from demandcast.sources.folder import Folder, materialize
 from demandcast.sources.partitioned import PartitionedTable
 
 SALES = ("sales_history",)
@@ -45,6 +45,7 @@ class ClusterSpec:
     count: int = 3
     components: int | None = None
     variance_share: float = 0.9
+    starts: int = 3
     seed: int = 0
 
 
@@ -59,7 +60,8 @@ class OnlineSpec:
 
     def learner(self, calendar: Calendar) -> OnlineLearner:
         """The learner that these settings describe."""
-        return OnlineLearner(self.rule, self.hashing, calendar.last_week if self.holdout_week is None else self.holdout_week)
+        holdout_week = calendar.last_week if self.holdout_week is None else self.holdout_week
+        return OnlineLearner(self.rule, self.hashing, holdout_week)
 
 
 class OnlineModel(NamedTuple):
@@ -89,7 +91,7 @@ def towns(project: Project) -> DataFrame:
 def activity(project: Project) -> DataFrame:
     """The depots of towns with sales, each with its town's count."""
     return project.stored("activity", [*SALES, "depot_towns"]).read_or_build(
-        lambda: town_activity(depot_sales(project.sales), towns(project))
+        lambda: town_activity(depot_sales(project.sales), parse_depots(project.table("depot_towns")))
     )
 
 
@@ -148,7 +150,7 @@ def clusters(project: Project, spec: ClusterSpec) -> Clusters:
     def fit() -> Clusters:
         basis = components(project)
         kept = basis.leading(spec.components) if spec.components else basis.covering(spec.variance_share)
-        return Clusters.fit(training(project), kept, spec.count, spec.seed)
+        return Clusters.fit(training(project), kept, spec.count, spec.starts, spec.seed)
 
     return fitted(project, "clusters", spec).load_or_fit(Clusters.load, fit)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,8 +22,12 @@ MAX_CONCURRENT_JOBS = 8
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Epochs, weeks and micro-batches repeat the same plans, whose generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
@@ -42,13 +47,28 @@ def shared_dir(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _shared_dir_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if not _LOCAL_MASTER.fullmatch(context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="demandcast-"))
-        return context.getCheckpointDir()
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not context.getCheckpointDir():
+            if not named and not _LOCAL_MASTER.fullmatch(context.master):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="demandcast-"))
+        return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and their order."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs. Lost partitions are rebuilt from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

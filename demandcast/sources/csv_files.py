@@ -38,7 +38,8 @@ def read_table(
     spark: SparkSession, path: str, schema: StructType, header_names: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A well-formed CSV table with free text, such as a catalogue or an export, bound to ``schema`` by name."""
-    raw = spark.read.options(header=True, multiLine=True, enforceSchema=False, **_DIALECT).csv(path)
+    # With a marker for null that no field holds, only a bare empty field is null and a quoted one stays empty.
+    raw = spark.read.options(header=True, multiLine=True, enforceSchema=False, nullValue="\0", **_DIALECT).csv(path)
     source = {name: name for name in schema.names} | dict(header_names or {})
     return raw.select(*(raw[source[field.name]].cast(field.dataType).alias(field.name) for field in schema))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import threading
@@ -54,14 +55,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def files(self) -> Iterator[tuple[str, int, int]]:
-        """Path, size and modification time of every file at or below this path."""
-        file_system, path = self._hadoop()
-        for status in file_system.listStatus(path) if file_system.exists(path) else ():
-            if status.isDirectory():
-                yield from Folder(self.spark, status.getPath().toString()).files()
-            else:
-                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+    def signature(self) -> str:
+        """A digest of the name, size and modification time of every file at or below this path."""
+        return hashlib.sha256(repr(sorted(self._files())).encode()).hexdigest()
 
     def is_complete(self) -> bool:
         """Whether the last write to this folder ran to its end."""
@@ -123,9 +119,19 @@ class Folder:
         return _build_locks.setdefault(self.path, threading.RLock())
 
     def _hadoop(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _files(self) -> Iterator[tuple[str, int, int]]:
+        file_system, path = self._hadoop()
+        pending = list(file_system.globStatus(path) or ())
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending += file_system.listStatus(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
     def _write_bytes(self, content: bytes) -> None:
         file_system, path = self._hadoop()
         stream = file_system.create(path, True)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -18,12 +20,26 @@ from demandcast.schema import FIVE_KEYS, HISTORY, INPUT_TABLES, REQUESTS
 from demandcast.session import local_frame
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def run_side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` for the ``job`` of every selected test that uses the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job) for job in dict.fromkeys(test.callspec.params["job"] for test in tests)}
+
+
 def sale(week: int, demand: float | None, **values: object) -> dict:
     """A sale with 1 for every key that is not given."""
     return {"week": week, **dict.fromkeys(FIVE_KEYS, 1), "demand": demand, **values}
 
 
-def request(week: int, **values: object) -> dict:
+def ask(week: int, **values: object) -> dict:
     """A request with 1 for every key that is not given."""
     return {"week": week, **dict.fromkeys(FIVE_KEYS, 1), **values}
 
@@ -77,13 +93,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as tuples in ascending order."""
     chosen = frame.select(*columns) if columns else frame
-    return sorted((tuple(row) for row in chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
 def as_pandas(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def local_path(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
