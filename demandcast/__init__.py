@@ -4,5 +4,3 @@
 fitted. ``sources`` reads and writes tables, ``streaming`` keeps them current, and ``plans`` joins all of
 these into jobs that run on a folder of input tables.
 """
-
-__version__ = "0.1.0"

@@ -10,22 +10,24 @@ _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?: *+"[^"]*+(?:""[^"]*+)*+" *+|[^",]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r'[^",]*+'
+_FIELD = rf'(?: *+"{_QUOTED_TEXT}" *+|{_PLAIN_TEXT})'
 _SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = rf' *+"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+ *+'
 
 
 def split_fields(line: str) -> str:
-    """The raw fields of a line, quotes and padding included; null if its quotes are misplaced."""
+    """The fields of a line without their enclosing quotes; null if its quotes are misplaced."""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_SOUND_LINE}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
+        WHEN {line} RLIKE r'{_SOUND_LINE}' THEN regexp_extract_all({line} || ',', r'{_FIELD_CONTENT},')
     END"""
 
 
 def field_text(field: str) -> str:
-    """What a raw field says, without enclosing quotes and surrounding spaces."""
-    inner = f"substr(trim({field}), 2, length(trim({field})) - 2)"
-    return f"""trim(IF(contains({field}, '"'), replace({inner}, '""', '"'), {field}))"""
+    """What a field says: doubled quotes are one, and spaces around it are dropped."""
+    return f"""trim(replace({field}, '""', '"'))"""
 
 
 def is_missing(text: str) -> str:

@@ -47,14 +47,9 @@ def or_zero(value: Column | str) -> Column:
 
 
 def fixed_decimals(column: str, decimals: int) -> Column:
-    """A double column as text with exactly ``decimals`` places: ties to even, no exponent and no ``-0``."""
-    value = f"`{column}`"
-    steps, step = f"({value} * 1e{decimals})", f"{10**-decimals:.{decimals}f}"
-    # Binary arithmetic is enough, and far cheaper than bround, unless the value is close to a tie.
-    return F.expr(
-        f"""CASE
-            WHEN abs({steps}) < 1e13 AND abs({steps} - rint({steps})) < 0.49 THEN string(bigint(rint({steps})) * {step})
-            WHEN abs({value}) < 1e15 THEN string(CAST(bround({value}, {decimals}) AS DECIMAL(38, {decimals})))
-            WHEN {value} IS NOT NULL THEN format_string('%.{decimals}f', {value})
-        END"""
-    )
+    """A double column as text with exactly ``decimals`` places: ties to even, no exponent and no ``-0``.
+
+    A value too large for 38 digits keeps Spark's own notation.
+    """
+    rounded = f"try_cast(bround(`{column}`, {decimals}) AS DECIMAL(38, {decimals}))"
+    return F.expr(f"coalesce(string({rounded}), string(`{column}`))")

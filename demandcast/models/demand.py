@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.measures import is_finite, log_demand, restore_demand
+from demandcast.lineage import cached
 from demandcast.models.boosting import Booster, BoostingSettings, boost
 from demandcast.models.fitting import as_vector, laid_out_for_fitting
 from demandcast.models.scaling import FeatureScaling
 from demandcast.operators.sampling import held_out_at_random, sample_exactly
 from demandcast.schema import FEATURES
-from demandcast.session import cached, concurrently
+from demandcast.session import concurrently
 from demandcast.sources.folder import Folder
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.session import checkpoint
+from demandcast.lineage import checkpoint
 
 # Every task of every pass sends statistics of a fixed size, so tasks should not be too small either.
 _FEWEST_ROWS_PER_TASK = 50_000
@@ -21,9 +21,14 @@ def sql_double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
-def as_vector(expressions: Sequence[str]) -> Column:
+def sql_array(expressions: Iterable[str]) -> str:
+    """Numeric SQL expressions as one array of doubles."""
+    return f"CAST(array({', '.join(expressions)}) AS array<double>)"
+
+
+def as_vector(expressions: Iterable[str]) -> Column:
     """Numeric SQL expressions as one dense vector for Spark ML."""
-    return array_to_vector(F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>)"))
+    return array_to_vector(F.expr(sql_array(expressions)))
 
 
 def laid_out_for_fitting(rows: DataFrame, row_key: str = "row_id") -> DataFrame:

@@ -33,7 +33,8 @@ class FeatureSummary:
         """The distance from the mean in population deviations; 0 for a feature that does not vary."""
         if not self.deviation:
             return "0D"
-        return f"(({self.filled()} - {sql_double(self.mean)}) / {sql_double(self.deviation)})"
+        # Spark takes any quotient to be nullable, which would fill every sum built on it with null checks.
+        return f"(({self.filled()} - {sql_double(self.mean)}) * {sql_double(1 / self.deviation)})"
 
     def scaled_by_max(self) -> str:
         """The value over the largest signed value; 0 if that is 0."""
@@ -105,18 +106,17 @@ def standardize_within_weeks(
 
     A feature that is constant in a week is exactly 0 there. With a ``prefix`` the results are new columns.
     """
-    moments = [
-        F.expr(f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation, min({name}) < max({name}) AS varies)")
-        for name in names
-    ]
+    weekly = rows.groupBy("week").agg(
+        *(F.expr(f"IF(min({name}) < max({name}), avg({name}), min({name})) AS {name}_mean") for name in names),
+        *(F.expr(f"IF(min({name}) < max({name}), stddev_pop({name}), NULL) AS {name}_deviation") for name in names),
+        F.lit(epsilon).alias("epsilon"),
+    )
+    terms = weekly.selectExpr(
+        "week",
+        *(f"coalesce({name}_mean, 0) AS _{name}_mean" for name in names),
+        *(f"coalesce(try_divide(1, {name}_deviation + epsilon), 0) AS _{name}_factor" for name in names),
+    )
+    standardized = {prefix + name: F.expr(f"({name} - _{name}_mean) * _{name}_factor") for name in names}
     # One row per week.
-    weekly = F.broadcast(rows.groupBy("week").agg(F.array(*moments).alias("_moments")))
-    standardized = {
-        prefix + name: F.expr(
-            f"IF(_moments[{place}].varies, "
-            f"({name} - _moments[{place}].mean) / (_moments[{place}].deviation + _epsilon), 0D)"
-        )
-        for place, name in enumerate(names)
-    }
-    joined = rows.join(weekly, "week").select(*rows.columns, "_moments", F.lit(epsilon).alias("_epsilon"))
-    return joined.withColumns(standardized).drop("_moments", "_epsilon")
+    joined = rows.join(F.broadcast(terms), "week").withColumns(standardized)
+    return joined.selectExpr(*dict.fromkeys([*rows.columns, *standardized]))

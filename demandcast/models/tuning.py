@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.errors import rmsle
+from demandcast.lineage import cached
 from demandcast.models.boosting import Booster, BoostingSettings, boost
 from demandcast.models.demand import with_inputs
 from demandcast.models.fitting import laid_out_for_fitting
 from demandcast.models.scaling import FeatureScaling
 from demandcast.operators.sampling import random_fold
-from demandcast.session import cached, concurrently, local_frame
+from demandcast.session import concurrently, local_frame
 
 
 class RmsleEvaluator(Evaluator, HasLabelCol, HasPredictionCol):

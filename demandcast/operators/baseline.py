@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.measures import whole_units
+from demandcast.lineage import materialize
 from demandcast.operators.skew import lookup
 from demandcast.schema import FIVE_KEYS
-from demandcast.sources.folder import materialize
 
 # The levels that a request falls back through, most specific first.
 LEVELS = {"five_keys": FIVE_KEYS, "depot_channel": ("depot_id", "channel_id"), "depot": ("depot_id",)}

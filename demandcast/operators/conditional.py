@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.operators.skew import lookup
 from demandcast.schema import FIVE_KEYS
 from demandcast.session import concurrently
-from demandcast.sources.folder import materialize
 
 # A pattern is a number with the bit that ``grouping_id`` sets for each key that is left out.
 _KEY_BITS = {key: 1 << place for place, key in enumerate(reversed(FIVE_KEYS))}

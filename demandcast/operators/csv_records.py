@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.csv_fields import field_text, is_missing, parse_number, split_fields
-from demandcast.operators.skew import lookup
+from demandcast.lineage import materialize
+from demandcast.operators.skew import lookup, over_all_cores
 from demandcast.schema import FIVE_KEYS, HISTORY, MEASURES, REQUESTS
-from demandcast.sources.folder import materialize
 
 PLACE = ("file_id", "line_no")
 QUARANTINE_COLUMNS = (*PLACE, "reason", "bad_column", "line")
@@ -33,7 +33,7 @@ class CsvColumn:
     sql_type: str
     required: bool = True
     nullable: bool = False
-    default: str = ""
+    default: str | None = None
     header_name: str | None = None
 
 
@@ -75,10 +75,11 @@ def judge_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
     """
     names = [column.name for column in columns]
     positions = {
-        f"{column.name}_at": F.array_position("names", column.header_name or column.name) for column in columns
+        f"{column.name}_at": (F.array_position("names", column.header_name or column.name) - 1).cast("int")
+        for column in columns
     }
     headers = materialize(_headers(lines).withColumns(positions).drop("names"))
-    lacks_required = [f"{column.name}_at = 0" for column in columns if column.required]
+    lacks_required = [f"{column.name}_at < 0" for column in columns if column.required]
     faults = " ".join(f"WHEN {_is_faulty(column)} THEN '{column.name}'" for column in columns)
     reason = f"""CASE
         WHEN {" OR ".join(["field_count IS NULL", *lacks_required])} THEN 'bad_header'
@@ -98,7 +99,7 @@ def judge_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
         *names,
     )
     return (
-        lookup(_split(lines), headers, ["file_id"], "line_no")
+        lookup(_split(over_all_cores(lines)), headers, ["file_id"], "line_no", like=lines)
         .selectExpr("*", *(f"{_text(column)} AS {column.name}_text" for column in columns))
         .selectExpr("*", *(f"{parse_number(f'{col.name}_text', col.sql_type)} AS {col.name}" for col in columns))
         .selectExpr(*PLACE, "line", *names, f"CASE {faults} END AS bad_column", f"{reason} AS reason")
@@ -108,7 +109,8 @@ def judge_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
 
 
 def _text(column: CsvColumn) -> str:
-    return f"coalesce({field_text(f'get(fields, int({column.name}_at) - 1)')}, '{column.default}')"
+    text = f"trim(get(fields, {column.name}_at))"
+    return text if column.default is None else f"coalesce({text}, '{column.default}')"
 
 
 def _is_faulty(column: CsvColumn) -> str:
@@ -179,9 +181,8 @@ def infer_types(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     if unknown:
         raise ValueError(f"Cannot override to {sorted(unknown)}; use string or one of {_NUMBER_TYPES}.")
     headers = materialize(_headers(lines))
-    data = lookup(
-        _split(lines.where("line_no != 1 AND line != ''")), headers.drop("names"), ["file_id"], "line_no", "inner"
-    )
+    data_lines = _split(over_all_cores(lines.where("line_no != 1 AND line != ''")))
+    data = lookup(data_lines, headers.drop("names"), ["file_id"], "line_no", "inner", like=lines)
     tallies = (
         data.where("array_size(fields) = field_count")
         .select("file_id", F.posexplode("fields"))

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.operators.dimensions import attach_activity, attach_products
 from demandcast.operators.panel import LagOptions, lag_features, with_lag_features
 from demandcast.operators.skew import HotKeys, lookup
 from demandcast.schema import CELL, FEATURES, FIVE_KEYS, PAIR
-from demandcast.sources.folder import materialize
 
 
 @dataclass(frozen=True)

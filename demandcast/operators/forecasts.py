@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.operators.cleaning import in_weeks
 from demandcast.operators.features import requests_with_lags, timeline
 from demandcast.operators.panel import LagOptions
 from demandcast.operators.skew import HotKeys
 from demandcast.schema import CELL, FEATURES, FIVE_KEYS, PAIR
-from demandcast.sources.folder import materialize
 
 # Takes requests with their lag features and adds ``demand``, keeping week, product and client.
 Scorer = Callable[[DataFrame], DataFrame]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from demandcast.lineage import materialize
 from demandcast.session import local_frame
-from demandcast.sources.folder import materialize
 
 _HISTOGRAM_BITS = 13
 

@@ -10,14 +10,15 @@ hot pairs are never shuffled: they are counted by value first, and their feature
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.operators.skew import HotKeys
-from demandcast.schema import CELL, FEATURES, PAIR
-from demandcast.sources.folder import materialize
+from demandcast.schema import CELL, PAIR
 
 LAST_LAG = 4
 FREQUENCY = "product_client_pairs_freq"
@@ -25,6 +26,9 @@ FREQUENCY = "product_client_pairs_freq"
 # An optional input column: the number of identical rows that a row stands for.
 COPIES = "copies"
 
+# Client first: it has far more values than product, so the sort seldom has to look at a second column.
+_BY_PAIR = "PARTITION BY client_id, product_id"
+
 _TALLIES = ("row_count", "target_count", "demand_count", "demand_sum", "log_count", "log_sum")
 
 
@@ -44,7 +48,7 @@ class LagOptions:
             raise ValueError(f"first_lag must lie between 1 and {LAST_LAG}, not {self.first_lag}.")
 
     @property
-    def lags(self) -> range:
+    def offsets(self) -> range:
         """The week offsets that get a lag column."""
         return range(self.first_lag, LAST_LAG + 1)
 
@@ -52,19 +56,18 @@ class LagOptions:
     def columns(self) -> tuple[str, ...]:
         """The features that come from the panel."""
         totals = ("sum_of_lag_features", "sum_of_prior_demand", "mean_of_prior_demand", FREQUENCY)
-        return (*(f"lag{lag}" for lag in self.lags), *totals)
-
-    @property
-    def features(self) -> tuple[str, ...]:
-        """The model inputs that exist under these options."""
-        hidden = {f"lag{lag}" for lag in range(1, self.first_lag)}
-        return tuple(name for name in FEATURES if name not in hidden)
+        return (*(f"lag{lag}" for lag in self.offsets), *totals)
 
     @property
     def label(self) -> str:
         """A folder name that keeps tables built with different options apart."""
         return f"{'log' if self.log_scale else 'units'}_from_lag{self.first_lag}"
 
+    def available(self, features: Sequence[str]) -> tuple[str, ...]:
+        """The given features without the lags that these options hide."""
+        hidden = {f"lag{lag}" for lag in range(1, self.first_lag)}
+        return tuple(name for name in features if name not in hidden)
+
 
 def weekly_cells(sales: DataFrame, hot_pairs: HotKeys | None = None) -> DataFrame:
     """One row per cell: its row count, and the count, sum, exact median and log-scale sum of its demand."""
@@ -146,7 +149,7 @@ def _with_tallies(rows: DataFrame) -> DataFrame:
 
 def _with_middle_share(tallies: DataFrame) -> DataFrame:
     """Add ``middle_share``: a half for holding the lower middle value of the cell, and a half for the upper."""
-    ascending = f"PARTITION BY {', '.join(CELL)} ORDER BY demand ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ascending = f"{_BY_PAIR}, week ORDER BY demand ROWS BETWEEN UNBOUNDED PRECEDING AND"
     ranked = tallies.selectExpr(
         "*",
         f"sum(demand_count) OVER ({ascending} CURRENT ROW) AS through",
@@ -198,17 +201,17 @@ def _look_back(tallies: DataFrame, options: LagOptions) -> DataFrame:
 
     def total(column: str, earliest: int | str, latest: int) -> str:
         frame = f"RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING"
-        return f"sum({column}) OVER (PARTITION BY {', '.join(PAIR)} ORDER BY week {frame})"
+        return f"sum({column}) OVER ({_BY_PAIR} ORDER BY week {frame})"
 
     def mean(earliest: int | str, latest: int) -> str:
         return f"try_divide({total(f'{scale}_sum', earliest, latest)}, {total(f'{scale}_count', earliest, latest)})"
 
     scale = "log" if options.log_scale else "demand"
-    levels = {lag: mean(lag, lag) if options.log_scale else total("median_demand", lag, lag) for lag in options.lags}
+    levels = {lag: mean(lag, lag) if options.log_scale else total("median_demand", lag, lag) for lag in options.offsets}
     return tallies.selectExpr(
         "*",
         *(f"coalesce({level}, 0) AS lag{lag}" for lag, level in levels.items()),
         f"coalesce({total(f'{scale}_sum', 'UNBOUNDED', options.first_lag)}, 0) AS sum_of_prior_demand",
         f"coalesce({mean('UNBOUNDED', options.first_lag)}, 0) AS mean_of_prior_demand",
         f"{total('target_count', 0, 0)} AS {FREQUENCY}",
-    ).selectExpr("*", f"{' + '.join(f'lag{lag}' for lag in options.lags)} AS sum_of_lag_features")
+    ).selectExpr("*", f"{' + '.join(f'lag{lag}' for lag in options.offsets)} AS sum_of_lag_features")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.measures import unit_price
+from demandcast.lineage import materialize
 from demandcast.operators.baseline import Lookups, backoff_means
 from demandcast.operators.dimensions import located_depots
 from demandcast.operators.features import Dimensions
 from demandcast.operators.skew import lookup
 from demandcast.schema import PAIR
 from demandcast.session import concurrently, local_frame
-from demandcast.sources.folder import materialize
 
 
 def mark_late(sales: DataFrame) -> DataFrame:

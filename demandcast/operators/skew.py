@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a walk-in account, holds much of a table."""
+"""Keeping tasks balanced, above all in joins where one key, such as a walk-in account, holds much of a table."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.demandcast.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 
 # One row in a hundred is counted, and a key is never hot with fewer than about 2,000 rows.
 _SAMPLE_ONE_IN = 100
@@ -21,6 +21,9 @@ _MIN_SAMPLED_ROWS = 20
 # Pieces land on partitions at random, so they must be much smaller than a partition to even out.
 _PIECES_PER_PART = 8
 
+_SMALLEST_FILE_SPLIT = 4 * 2**20
+_SMALLEST_USEFUL_PART = 200_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -110,6 +113,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size_in_bytes(table) <= int(limit)
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work on each row, spread a table that is too small to be read by every core. Others stay put."""
+    size, cores = size_in_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    parts = min(cores, size // _SMALLEST_USEFUL_PART)
+    return rows.repartition(parts) if parts > 1 + size // _SMALLEST_FILE_SPLIT else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

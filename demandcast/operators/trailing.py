@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.measures import unit_price
+from demandcast.lineage import materialize
 from demandcast.operators.cleaning import fill_with_mean
 from demandcast.operators.skew import HotKeys
 from demandcast.schema import FIVE_KEYS
-from demandcast.sources.folder import materialize
 
 SERIES_WEEK = ("target_week", *FIVE_KEYS)
 DEMAND_STATISTICS = ("past_min", "past_max", "past_mean", "past_std", "trend", "last_week")

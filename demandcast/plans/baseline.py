@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.lineage import materialize
 from demandcast.operators.baseline import backoff_forecast, backoff_means, stack_lookups
 from demandcast.operators.cleaning import in_weeks, weeks_of
 from demandcast.operators.conditional import conditional_means
@@ -16,7 +17,7 @@ from demandcast.plans.publish import publish_forecast, publish_week
 from demandcast.plans.raw_files import forecast_from_files
 from demandcast.session import concurrently
 from demandcast.sources.csv_files import read_document, write_document
-from demandcast.sources.folder import Folder, materialize
+from demandcast.sources.folder import Folder
 from demandcast.sources.inputs import input_location
 
 

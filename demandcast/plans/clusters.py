@@ -7,11 +7,11 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.models.clustering import ClusterSpec
 from demandcast.models.components import correlation_matrix
 from demandcast.models.scaling import standardize_within_weeks
 from demandcast.plans import stored
 from demandcast.plans.project import Project
-from demandcast.plans.stored import ClusterSpec
 from demandcast.schema import FEATURES
 from demandcast.session import concurrently, local_frame
 
@@ -36,10 +36,8 @@ def scale_features_by_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_request_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize the features of each forecast week by that week's own means and deviations."""
     project = Project(spark, data_dir)
-    scaling, features = concurrently(
-        spark,
-        [partial(stored.scaling, project), partial(stored.request_features, project, project.calendar.forecast_weeks)],
-    )
+    steps = [partial(stored.scaling, project), partial(stored.request_features, project, keep_all=False)]
+    scaling, features = concurrently(spark, steps)
     return standardize_within_weeks(scaling.fill(features), FEATURES, DEVIATION_FLOOR).select("id", "week", *FEATURES)
 
 
@@ -83,13 +81,8 @@ def fit_clusters(spark: SparkSession, data_dir: str, clustering: ClusterSpec = C
 def assign_request_clusters(spark: SparkSession, data_dir: str, clustering: ClusterSpec = ClusterSpec()) -> DataFrame:
     """Route each request to the nearest of the training clusters, with its week standardized by itself."""
     project = Project(spark, data_dir)
-    clusters, features = concurrently(
-        spark,
-        [
-            partial(stored.clusters, project, clustering),
-            partial(stored.request_features, project, project.calendar.forecast_weeks, keep_all=True),
-        ],
-    )
+    steps = [partial(stored.clusters, project, clustering), partial(stored.request_features, project)]
+    clusters, features = concurrently(spark, steps)
     return clusters.label_within_weeks(features).select("id", "week", "scores", "distances", "cluster")
 
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.operators import dimensions, panel
 from demandcast.operators.baseline import backoff_means
 from demandcast.operators.cleaning import in_weeks, known_before
@@ -20,7 +21,6 @@ from demandcast.plans.project import Project
 from demandcast.schema import CELL
 from demandcast.session import concurrently
 from demandcast.sources.csv_files import write_table
-from demandcast.sources.folder import materialize
 from demandcast.sources.partitioned import UpsertTable
 
 
@@ -37,47 +37,47 @@ def weekly_pair_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_median(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
-    """Estimate the median demand of each product, client and week from sketches, without sorting any sales."""
+    """Estimate the median demand of each product, client and week from sketches of bounded size."""
     return panel.approximate_medians(Project(spark, data_dir).sales, accuracy)
 
 
-def pair_lag_features(spark: SparkSession, data_dir: str, options: LagOptions = LagOptions()) -> DataFrame:
+def pair_lag_features(spark: SparkSession, data_dir: str, lags: LagOptions = LagOptions()) -> DataFrame:
     """Backfill lags, prior demand and frequency for every product and client in every week with sales."""
-    return panel.lag_features(Project(spark, data_dir).sales, options)
+    return panel.lag_features(Project(spark, data_dir).sales, lags)
 
 
 def training_set(
-    spark: SparkSession, data_dir: str, weeks: Sequence[int] | None = None, options: LagOptions = LagOptions()
+    spark: SparkSession, data_dir: str, weeks: Sequence[int] | None = None, lags: LagOptions = LagOptions()
 ) -> DataFrame:
     """Build, store and export the sales of the training weeks with their lag, town and product features.
 
     Sales at depots whose town has no activity are left out. No demand of a sale's own week or later enters its
     features. Weeks that an earlier run finished are not built again.
     """
-    project = Project(spark, data_dir)
-    features = stored.training(project, options, weeks)
-    write_table(features, project.output(f"training_{options.label}"), decimals=4)
+    project = Project(spark, data_dir, lags)
+    features = stored.training(project, weeks)
+    write_table(features, project.output(f"training_{lags.label}"), decimals=4)
     return features
 
 
 def training_set_log_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table with demand features on the log scale, on which bulk orders weigh less."""
-    return training_set(spark, data_dir, options=LagOptions(log_scale=True))
+    return training_set(spark, data_dir, lags=LagOptions(log_scale=True))
 
 
 def training_set_two_weeks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table for a model that must do without the week just before its target."""
-    return training_set(spark, data_dir, options=LagOptions(first_lag=2))
+    return training_set(spark, data_dir, lags=LagOptions(first_lag=2))
 
 
 def scoring_set(
-    spark: SparkSession, data_dir: str, weeks: Sequence[int] | None = None, options: LagOptions = LagOptions()
+    spark: SparkSession, data_dir: str, weeks: Sequence[int] | None = None, lags: LagOptions = LagOptions()
 ) -> DataFrame:
     """Build the features of the requests from observed sales alone, and export each week by itself."""
-    project = Project(spark, data_dir)
+    project = Project(spark, data_dir, lags)
     weeks = sorted(set(weeks or project.calendar.forecast_weeks))
-    features = stored.request_features(project, weeks, options)
-    folder = project.output(f"scoring_{options.label}")
+    features = stored.request_features(project, weeks, keep_all=False)
+    folder = project.output(f"scoring_{lags.label}")
     writes = [partial(write_table, in_weeks(features, [week]), folder / f"week_{week}", decimals=4) for week in weeks]
     concurrently(spark, writes)
     return features
@@ -85,7 +85,7 @@ def scoring_set(
 
 def scoring_set_log_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the request features that match the log-scale training table."""
-    return scoring_set(spark, data_dir, options=LagOptions(log_scale=True))
+    return scoring_set(spark, data_dir, lags=LagOptions(log_scale=True))
 
 
 def scoring_set_two_weeks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:

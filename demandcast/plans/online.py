@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.functions.hashing import SlotHashing
+from demandcast.lineage import materialize
 from demandcast.models.ftrl import FtrlRule
-from demandcast.models.online import OnlineLearner
+from demandcast.models.online import OnlineLearner, OnlineSpec
 from demandcast.operators.profiles import key_cardinalities
+from demandcast.operators.sampling import held_out_by_time
 from demandcast.plans import stored
 from demandcast.plans.project import Project
 from demandcast.plans.publish import publish_forecast
-from demandcast.plans.stored import OnlineSpec
 from demandcast.schema import FIVE_KEYS
 from demandcast.session import concurrently, local_frame
-from demandcast.sources.folder import materialize
 
 SPARSE = OnlineSpec(rule=FtrlRule(l1=1.0), hashing=SlotHashing(crosses=False), holdout_week=0)
 
@@ -64,6 +65,22 @@ def online_forecast(spark: SparkSession, data_dir: str, online: OnlineSpec = Onl
     return forecast
 
 
+def online_caught_up_forecast(spark: SparkSession, data_dir: str, online: OnlineSpec = OnlineSpec()) -> DataFrame:
+    """Let the stored online model go on to learn the weeks it held out, and forecast every request with that.
+
+    Those weeks say most about the coming ones, and learning them last costs a fraction of starting over.
+    """
+    project = Project(spark, data_dir)
+    model = stored.online_model(project, online)
+    recent = project.sales.where(held_out_by_time(model.learner.holdout_week))
+    folder = project.stored("online_caught_up", stored.SALES, model.learner, online.epochs)
+    learner = replace(model.learner, holdout_week=0)
+    [state] = learner.train(recent, 1, folder, start=model.state)
+    forecast = materialize(learner.forecast(project.requests, state).select("id", "demand"))
+    publish_forecast(forecast, project.requests, project.output("online_caught_up_forecast"), decimals=3)
+    return forecast
+
+
 def score_given_state(project: Project, state: DataFrame, learner: OnlineLearner) -> DataFrame:
     """Store a state that was learned elsewhere, and score all requests from the stored copy without learning."""
     kept = project.output("given_online_state").write(state.selectExpr("int(slot) AS slot", "z", "n"))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.operators.profiles import REACH_KEYS, estimated_reach, exact_reach, mean_sales
 from demandcast.operators.skew import lookup
 from demandcast.operators.trailing import DEMAND_STATISTICS, SERIES_WEEK, fill_trailing_prices, trailing_statistics
@@ -15,7 +16,6 @@ from demandcast.plans.project import Project
 from demandcast.plans.stored import SALES
 from demandcast.session import concurrently
 from demandcast.sources.csv_files import write_table
-from demandcast.sources.folder import materialize
 from demandcast.sources.partitioned import PartitionedTable
 
 

@@ -6,15 +6,16 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import cache, cached_property
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast import __version__
+from demandcast.lineage import shared_folder
 from demandcast.operators.cleaning import in_weeks
 from demandcast.operators.forecasts import as_requests
+from demandcast.operators.panel import LagOptions
 from demandcast.schema import Calendar
-from demandcast.session import shared_dir
 from demandcast.sources.folder import Folder
 from demandcast.sources.inputs import input_location, read_input
 
@@ -23,18 +24,31 @@ LAST_WEEK_SETTING = "spark.demandcast.lastWeek"
 
 
 def fingerprint(*ingredients: object) -> str:
-    """A short name that changes with the ``ingredients`` of a result and with the library's version."""
-    return hashlib.sha256(repr((__version__, ingredients)).encode()).hexdigest()[:12]
+    """A short name that changes with the ``ingredients`` of a result and with the code that computes it."""
+    return hashlib.sha256(repr((_library_digest(), ingredients)).encode()).hexdigest()[:12]
+
+
+@cache
+def _library_digest() -> str:
+    digest, pending = hashlib.sha256(), [files("demandcast")]
+    while pending:
+        entry = pending.pop()
+        if entry.is_dir():
+            pending += sorted(entry.iterdir(), key=lambda child: child.name)
+        elif entry.name.endswith(".py"):
+            digest.update(entry.read_bytes())
+    return digest.hexdigest()
 
 
 class Project:
-    """The inputs in ``data_dir``, the weeks to train on and forecast, and a home in the work folder.
+    """The inputs in ``data_dir``, the weeks and lag features to work with, and a home in the work folder.
 
     The work folder is ``spark.demandcast.workDir``, by default ``demandcast`` in ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, lags: LagOptions = LagOptions()) -> None:
         self.spark = spark
+        self.lags = lags
         self.data = Folder(spark, str(data_dir).rstrip("/"))
         self.calendar = Calendar(int(spark.conf.get(LAST_WEEK_SETTING, str(Calendar.last_week))))
         self._signature = cache(lambda table: input_location(self.data, table).signature())
@@ -42,9 +56,9 @@ class Project:
     @cached_property
     def home(self) -> Folder:
         """The parent of everything that jobs write for this data folder."""
-        work_dir = self.spark.conf.get(WORK_DIR_SETTING, None) or f"{shared_dir(self.spark)}/demandcast"
-        path_hash = hashlib.sha256(self.data.path.encode()).hexdigest()[:8]
-        return Folder(self.spark, work_dir) / f"data-{path_hash}"
+        work_dir = self.spark.conf.get(WORK_DIR_SETTING, None)
+        work = Folder(self.spark, work_dir) if work_dir else shared_folder(self.spark) / "demandcast"
+        return work / f"data-{hashlib.sha256(self.data.path.encode()).hexdigest()[:8]}"
 
     def output(self, name: str) -> Folder:
         """The fixed place of a result, which each run of its job replaces."""
@@ -81,7 +95,7 @@ class EarlierProject(Project):
     """
 
     def __init__(self, live: Project) -> None:
-        super().__init__(live.spark, live.data.path)
+        super().__init__(live.spark, live.data.path, live.lags)
         self.calendar = replace(live.calendar, last_week=live.calendar.last_week - live.calendar.horizon)
         self.home = live.home / f"as_of_week_{self.calendar.last_week}"
         self.sales = live.sales.where(F.col("week") <= self.calendar.last_week)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.operators.baseline import Lookups, backoff_forecast
 from demandcast.operators.csv_records import HISTORY_COLUMNS, REQUEST_COLUMNS, renamed
 from demandcast.plans.project import fingerprint
@@ -16,7 +17,7 @@ from demandcast.plans.stored import lookups_in
 from demandcast.schema import DEPOTS, HISTORY, PRODUCTS, REQUESTS
 from demandcast.session import concurrently
 from demandcast.sources.csv_files import read_table
-from demandcast.sources.folder import Folder, materialize
+from demandcast.sources.folder import Folder
 from demandcast.sources.inputs import input_location
 from demandcast.sources.loading import lines_at, load_history, load_requests
 

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from demandcast.functions.hashing import SlotHashing
-from demandcast.models.clustering import Clusters
+from demandcast.lineage import materialize
+from demandcast.models.clustering import Clusters, ClusterSpec
 from demandcast.models.components import Components
 from demandcast.models.demand import ClusterModels, DemandModel, ModelSpec
-from demandcast.models.ftrl import FtrlRule
-from demandcast.models.online import OnlineLearner
+from demandcast.models.online import OnlineModel, OnlineSpec
 from demandcast.models.scaling import FeatureScaling
 from demandcast.operators.baseline import Lookups, mean_lookups
 from demandcast.operators.cleaning import in_weeks
@@ -27,55 +24,16 @@ from demandcast.operators.dimensions import (
     town_activity,
 )
 from demandcast.operators.features import Dimensions, requests_with_lags, sales_with_lags
-from demandcast.operators.panel import LagOptions
 from demandcast.plans.project import Project
-from demandcast.schema import Calendar
+from demandcast.schema import FEATURES
 from demandcast.session import concurrently
-from demandcast.sources.folder import Folder, materialize
+from demandcast.sources.folder import Folder
 from demandcast.sources.partitioned import PartitionedTable
 
 SALES = ("sales_history",)
 FEATURE_INPUTS = (*SALES, "product_catalog", "depot_towns")
 
 
-@dataclass(frozen=True)
-class ClusterSpec:
-    """How many clusters to find, in a fixed number of components or those that hold ``variance_share``."""
-
-    count: int = 3
-    components: int | None = None
-    variance_share: float = 0.9
-    starts: int = 3
-    seed: int = 0
-
-
-@dataclass(frozen=True)
-class OnlineSpec:
-    """How to learn the online model. ``holdout_week`` is by default the last observed week; 0 holds out nothing."""
-
-    rule: FtrlRule = FtrlRule()
-    hashing: SlotHashing = SlotHashing()
-    epochs: int = 3
-    holdout_week: int | None = None
-
-    def learner(self, calendar: Calendar) -> OnlineLearner:
-        """The learner that these settings describe."""
-        holdout_week = calendar.last_week if self.holdout_week is None else self.holdout_week
-        return OnlineLearner(self.rule, self.hashing, holdout_week)
-
-
-class OnlineModel(NamedTuple):
-    """A learner and the stored state after each of its epochs."""
-
-    learner: OnlineLearner
-    states: list[DataFrame]
-
-    @property
-    def state(self) -> DataFrame:
-        """The final state."""
-        return self.states[-1]
-
-
 def products(project: Project) -> DataFrame:
     """The sold products with their attributes and price."""
     return project.stored("products", [*SALES, "product_catalog"]).read_or_build(
@@ -110,30 +68,40 @@ def lookups_in(folder: Folder, sales: DataFrame) -> Lookups:
     return mean_lookups(sales, lambda level, totals: (folder / level).read_or_build(lambda: totals))
 
 
-def training(project: Project, options: LagOptions = LagOptions(), weeks: Sequence[int] | None = None) -> DataFrame:
+def training_folder(project: Project) -> Folder:
+    """Where :func:`training` is stored, week by week."""
+    return project.stored(f"training_{project.lags.label}", FEATURE_INPUTS)
+
+
+def training(project: Project, weeks: Sequence[int] | None = None) -> DataFrame:
     """The feature table for ``weeks``, by default the training weeks. Only weeks not yet stored are built."""
 
     def build(missing: list[int]) -> DataFrame:
-        steps = [partial(dimensions, project), partial(sales_with_lags, project.sales, missing, options)]
+        steps = [partial(dimensions, project), partial(sales_with_lags, project.sales, missing, project.lags)]
         tables, lagged = concurrently(project.spark, steps)
         return tables.attach(lagged, "row_id")
 
-    table = PartitionedTable(project.stored(f"training_{options.label}", FEATURE_INPUTS))
-    return table.read_or_build(weeks or project.calendar.training_weeks, build)
+    return PartitionedTable(training_folder(project)).read_or_build(weeks or project.calendar.training_weeks, build)
+
+
+def request_features(project: Project, weeks: Sequence[int] | None = None, *, keep_all: bool = True) -> DataFrame:
+    """The requests of ``weeks``, by default the forecast weeks, with their features; kept for this run only."""
+    requests = in_weeks(project.requests, weeks or project.calendar.forecast_weeks)
+    steps = [partial(dimensions, project), partial(requests_with_lags, project.sales, requests, project.lags)]
+    tables, lagged = concurrently(project.spark, steps)
+    return materialize(tables.attach(lagged, "id", keep_all=keep_all))
 
 
 def fitted(project: Project, name: str, *options: object) -> Folder:
-    """The place of something fitted to the training weeks."""
-    return project.stored(name, FEATURE_INPUTS, project.calendar.training_weeks, *options)
+    """The place of something that is fitted to the training table."""
+    return project.stored(name, FEATURE_INPUTS, project.calendar.training_weeks, project.lags, *options)
 
 
-def scaling(
-    project: Project, features: Sequence[str] | None = None, options: LagOptions = LagOptions()
-) -> FeatureScaling:
-    """Means, deviations and maxima of the training features."""
-    features = tuple(features or options.features)
-    return fitted(project, "scaling", features, options).load_or_fit(
-        FeatureScaling.load, lambda: FeatureScaling.fit(training(project, options), features)
+def scaling(project: Project, features: Sequence[str] = FEATURES) -> FeatureScaling:
+    """Means, deviations and maxima of those ``features`` that the training table has."""
+    names = project.lags.available(features)
+    return fitted(project, "scaling", names).load_or_fit(
+        FeatureScaling.load, lambda: FeatureScaling.fit(training(project), names)
     )
 
 
@@ -146,13 +114,9 @@ def components(project: Project) -> Components:
 
 def clusters(project: Project, spec: ClusterSpec) -> Clusters:
     """The clusters of the training rows."""
-
-    def fit() -> Clusters:
-        basis = components(project)
-        kept = basis.leading(spec.components) if spec.components else basis.covering(spec.variance_share)
-        return Clusters.fit(training(project), kept, spec.count, spec.starts, spec.seed)
-
-    return fitted(project, "clusters", spec).load_or_fit(Clusters.load, fit)
+    return fitted(project, "clusters", spec).load_or_fit(
+        Clusters.load, lambda: Clusters.fit(training(project), components(project), spec)
+    )
 
 
 def labelled_training(project: Project, spec: ClusterSpec) -> DataFrame:
@@ -163,23 +127,21 @@ def labelled_training(project: Project, spec: ClusterSpec) -> DataFrame:
     )
 
 
-def model_folder(project: Project, spec: ModelSpec, options: LagOptions = LagOptions()) -> Folder:
+def model_folder(project: Project, spec: ModelSpec) -> Folder:
     """Where :func:`demand_model` is saved."""
-    return fitted(project, "trees", spec, options)
+    return fitted(project, "trees", spec)
 
 
-def demand_model(project: Project, spec: ModelSpec, options: LagOptions = LagOptions()) -> DemandModel:
+def demand_model(project: Project, spec: ModelSpec) -> DemandModel:
     """One boosted-tree model of all training rows."""
-    return model_folder(project, spec, options).load_or_fit(
+    return model_folder(project, spec).load_or_fit(
         DemandModel.load,
-        lambda: DemandModel.fit(
-            spec.examples(training(project, options)), scaling(project, spec.features, options), spec
-        ),
+        lambda: DemandModel.fit(spec.examples(training(project)), scaling(project, spec.features), spec),
     )
 
 
 def cluster_models(project: Project, clustering: ClusterSpec, spec: ModelSpec) -> ClusterModels:
-    """One boosted-tree model per cluster."""
+    """One boosted-tree model per cluster. They are filed under the centroids, so they never meet other ones."""
     centroids = clusters(project, clustering).centroids
     examples = spec.examples(labelled_training(project, clustering))
     folder = fitted(project, "cluster_trees", centroids, spec)
@@ -190,13 +152,3 @@ def online_model(project: Project, spec: OnlineSpec) -> OnlineModel:
     """The online model, with its state after each epoch."""
     learner = spec.learner(project.calendar)
     return OnlineModel(learner, learner.train(project.sales, spec.epochs, project.stored("online", SALES, learner)))
-
-
-def request_features(
-    project: Project, weeks: Sequence[int], options: LagOptions = LagOptions(), *, keep_all: bool = False
-) -> DataFrame:
-    """The requests of ``weeks`` with their features. Requests change often, so this is kept for one run only."""
-    requests = in_weeks(project.requests, weeks)
-    steps = [partial(dimensions, project), partial(requests_with_lags, project.sales, requests, options)]
-    tables, lagged = concurrently(project.spark, steps)
-    return materialize(tables.attach(lagged, "id", keep_all=keep_all))

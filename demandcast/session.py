@@ -1,13 +1,9 @@
-"""Spark session settings, the shared folder, and running independent jobs side by side."""
+"""Spark session settings, and running independent jobs side by side."""
 
 from __future__ import annotations
 
-import re
-import tempfile
-import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,11 +24,10 @@ SESSION_SETTINGS = {
     # Epochs, weeks and micro-batches repeat the same plans, whose generated code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only interprets larger methods, as a fused projection on all features can be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-_LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
-_shared_dir_lock = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -40,37 +35,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The folder that all executors reach and that outlives them: ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    with _shared_dir_lock:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        if not context.getCheckpointDir():
-            if not named and not _LOCAL_MASTER.fullmatch(context.master):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="demandcast-"))
-        return (named or context.getCheckpointDir()).rstrip("/")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and their order."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while the block runs. Lost partitions are rebuilt from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

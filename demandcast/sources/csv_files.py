@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -38,12 +38,18 @@ def read_table(
     spark: SparkSession, path: str, schema: StructType, header_names: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A well-formed CSV table with free text, such as a catalogue or an export, bound to ``schema`` by name."""
-    # With a marker for null that no field holds, only a bare empty field is null and a quoted one stays empty.
-    raw = spark.read.options(header=True, multiLine=True, enforceSchema=False, nullValue="\0", **_DIALECT).csv(path)
+    raw = _reader(spark).csv(path)
     source = {name: name for name in schema.names} | dict(header_names or {})
     return raw.select(*(raw[source[field.name]].cast(field.dataType).alias(field.name) for field in schema))
 
 
+def read_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
+    """A well-formed CSV table with types inferred from all values. Overrides for absent columns are ignored."""
+    inferred = _reader(spark).csv(path, inferSchema=True).dtypes
+    schema = ", ".join(f"`{name}` {(overrides or {}).get(name, sql_type)}" for name, sql_type in inferred)
+    return _reader(spark).csv(path, schema, mode="FAILFAST")
+
+
 def write_table(rows: DataFrame, folder: Folder, decimals: int | None = None) -> None:
     """Replace the export in ``folder``. Every piece has a header, and pieces in name order keep row order."""
     _formatted(rows, decimals).write.mode("overwrite").options(header=True, **_DIALECT).csv(folder.path)
@@ -66,6 +72,11 @@ def read_document(folder: Folder) -> DataFrame:
     return number_runs(positioned, ["file_name", "split_start"]).selectExpr("row_no AS line_no", "line")
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # With a marker for null that no field holds, only a bare empty field is null and a quoted one stays empty.
+    return spark.read.options(header=True, multiLine=True, enforceSchema=False, nullValue="\0", **_DIALECT)
+
+
 def _formatted(rows: DataFrame, decimals: int | None) -> DataFrame:
     if decimals is None:
         return rows

@@ -6,7 +6,6 @@ import hashlib
 import json
 import logging
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol, TypeVar
@@ -14,8 +13,6 @@ from typing import Any, Protocol, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from demandcast.session import shared_dir
-
 log = logging.getLogger(__name__)
 
 # Spark writes this file last, so a folder without it was left half written.
@@ -93,6 +90,13 @@ class Folder:
             self.mark_complete()
         return self.read(rows.schema).select(*rows.columns)
 
+    def write_temporary(self, rows: DataFrame) -> DataFrame:
+        """Create this folder, which must be new, for ``rows``. It is removed when the application ends."""
+        rows.write.mode("errorifexists").parquet(self.path)
+        file_system, path = self._hadoop()
+        file_system.deleteOnExit(path)
+        return self.read(rows.schema)
+
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The table in this folder, built first if it is missing or half written."""
         with self.build_lock():
@@ -139,17 +143,3 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a new table in the shared folder that lasts as long as the application.
-
-    This cuts lineage in a way that survives the loss of executors. Unlike ``checkpoint()``, it leaves a
-    table whose columns can be pruned and whose true size is known when a join is planned.
-    """
-    spark = rows.sparkSession
-    scratch = Folder(spark, shared_dir(spark)) / "demandcast-scratch" / uuid.uuid4().hex
-    rows.write.mode("errorifexists").parquet(scratch.path)
-    file_system, path = scratch._hadoop()
-    file_system.deleteOnExit(path)
-    return scratch.read(rows.schema)

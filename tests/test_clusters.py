@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from demandcast.models.clustering import Clusters
+from demandcast.models.clustering import Clusters, ClusterSpec
 from demandcast.models.components import Components
 from demandcast.models.scaling import FeatureScaling
 from demandcast.plans import clusters, stored
@@ -73,11 +73,11 @@ def test_centroids_are_the_means_of_their_nearest_rows(spark, tiny_data, points,
 def test_requests_go_to_the_nearest_centroid_in_their_own_weeks_scale(spark, tiny_data, training, basis):
     project = Project(spark, tiny_data)
     routed = as_pandas(clusters.assign_request_clusters(spark, tiny_data)).set_index("id")
-    features = as_pandas(stored.request_features(project, [10, 11], keep_all=True)).set_index("id")
+    features = as_pandas(stored.request_features(project)).set_index("id")
     assert len(routed) == project.requests.count()
     for _, week in features.groupby("week"):
         scores = standardized(week[list(FEATURES)].fillna(training.mean())) @ basis[0][: len(basis[1])].T
-        gaps = distances(scores, stored.clusters(project, stored.ClusterSpec()).centroids)
+        gaps = distances(scores, stored.clusters(project, ClusterSpec()).centroids)
         np.testing.assert_allclose(np.stack(routed.loc[week.index, "scores"]), scores, atol=1e-8)
         np.testing.assert_allclose(np.stack(routed.loc[week.index, "distances"]), gaps, atol=1e-8)
         np.testing.assert_array_equal(routed.loc[week.index, "cluster"], gaps.argmin(axis=1))
@@ -112,6 +112,13 @@ def test_scaling_of_gappy_constant_absent_and_negative_features(spark):
 @pytest.mark.parametrize(("values", "components", "sizes"), [([5.0] * 4, 0, [4]), ([1.0, 9.0, 1.0], 1, [2, 1])])
 def test_fewer_distinct_points_give_fewer_clusters(spark, values, components, sizes):
     rows, scaling = odd_features(spark, values)
-    kept = Components.fit(rows, scaling).covering(0.9)
-    assert len(kept.columns) == components
-    assert [size for _, size in rows_of(Clusters.fit(rows, kept).describe(rows), "cluster", "row_count")] == sizes
+    found = Clusters.fit(rows, Components.fit(rows, scaling))
+    assert len(found.components.columns) == components
+    assert [size for _, size in rows_of(found.describe(rows), "cluster", "row_count")] == sizes
+
+
+def test_clusters_can_be_fitted_to_the_earliest_rows_alone(spark):
+    rows, scaling = odd_features(spark, [500.0, 1.0, 9.0, 1.0])
+    dated = rows.selectExpr("*", "IF(row_id = 0, 8, 7) AS week")
+    found = Clusters.fit(dated, Components.fit(rows, scaling), ClusterSpec(first_rows=3))
+    assert rows_of(found.label(rows), "row_id", "cluster") == [(0, 1), (1, 0), (2, 1), (3, 0)]

@@ -9,8 +9,8 @@ import pytest
 
 from demandcast.functions.hashing import CROSS_SIZES, SlotHashing, choices
 from demandcast.models.ftrl import FtrlRule
-from demandcast.models.online import OnlineLearner, initial_state
-from demandcast.plans import online, stored
+from demandcast.models.online import OnlineLearner, OnlineSpec, initial_state
+from demandcast.plans import online
 from demandcast.plans.project import Project
 from demandcast.schema import FIVE_KEYS
 from tests.support import as_pandas, ask, requests_frame, root_mean_square, rows_of, sale, sales_frame
@@ -86,7 +86,7 @@ def test_one_shard_learns_exactly_row_by_row_even_when_slots_collide(spark, awkw
 
 def test_shards_stay_close_to_strict_row_order(spark, tiny_data):
     project = Project(spark, tiny_data)
-    examples = slotted_examples(stored.OnlineSpec().learner(project.calendar), project.sales)
+    examples = slotted_examples(OnlineSpec().learner(project.calendar), project.sales)
     learned, holdout = examples.query("is_learned"), examples.query("not is_learned")
     strict = RowByRow()
     for _ in range(3):

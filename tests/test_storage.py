@@ -6,14 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from demandcast.lineage import materialize, shared_folder
 from demandcast.operators.panel import LagOptions
 from demandcast.plans import sql, stored
 from demandcast.plans.dimensions import depot_activity, product_dimension
 from demandcast.plans.features import refresh_late_features, scoring_set, training_set
 from demandcast.plans.project import LAST_WEEK_SETTING, EarlierProject, Project
 from demandcast.schema import CELL
-from demandcast.session import local_frame, shared_dir
-from demandcast.sources.folder import COMPLETE_MARKER, materialize
+from demandcast.session import local_frame
+from demandcast.sources.folder import COMPLETE_MARKER
 from demandcast.sources.partitioned import PartitionedTable, UpsertTable
 from tests.support import (
     assert_same_table,
@@ -74,7 +75,7 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_changed_input_is_never_answered_from_a_stored_table(fresh_spark, tmp_path):
@@ -90,9 +91,9 @@ def test_options_and_replays_have_their_own_places(spark, tiny_data):
     project = Project(session_with(spark, {LAST_WEEK_SETTING: 20}), tiny_data)
     earlier = EarlierProject(project)
     places = [
-        stored.fitted(project, "scaling", LagOptions()),
-        stored.fitted(project, "scaling", LagOptions(log_scale=True)),
-        stored.fitted(Project(spark, tiny_data), "scaling", LagOptions()),
+        stored.fitted(project, "scaling"),
+        stored.fitted(Project(spark, tiny_data), "scaling"),
+        stored.fitted(Project(spark, tiny_data, LagOptions(log_scale=True)), "scaling"),
         project.stored("products", stored.SALES),
         earlier.stored("products", stored.SALES),
     ]
@@ -102,7 +103,7 @@ def test_options_and_replays_have_their_own_places(spark, tiny_data):
 
 def test_a_stopped_training_table_is_finished_without_doubling_rows(fresh_spark, tiny_data):
     project = Project(fresh_spark, tiny_data)
-    table = project.stored(f"training_{LagOptions().label}", stored.FEATURE_INPUTS)
+    table = stored.training_folder(project)
     stored.training(project, weeks=[7, 8])
     leave_half_written(table / "week=8")
     finished = file_names((table / "week=7").path)

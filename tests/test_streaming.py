@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from demandcast.models.online import OnlineLearner
+from demandcast.models.online import OnlineLearner, OnlineSpec
 from demandcast.operators.csv_records import accepted, rejected
 from demandcast.plans import stored, streams
 from demandcast.plans.project import Project
@@ -68,7 +68,7 @@ def test_sales_are_predicted_before_they_are_learned(spark, small_data):
 def test_requests_get_the_same_answers_as_they_arrive_as_all_at_once(spark, tiny_data):
     project = Project(spark, tiny_data)
     streamed = rows_of(streams.stream_online_scoring(spark, tiny_data))
-    model = stored.online_model(project, stored.OnlineSpec())
+    model = stored.online_model(project, OnlineSpec())
     assert streamed == rows_of(model.learner.forecast(project.requests, model.state), "id", "prediction", "demand")
 
 
