@@ -139,7 +139,8 @@ def _grow_tree(residuals: DataFrame, settings: BoostingSettings, round_no: int)
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
-        seed=settings.seed * 1_000_003 + round_no * 100_003,
+        # Spark adds the partition number to the seed, so the seeds of two rounds must lie far apart.
+        seed=(settings.seed << 32) + (round_no << 20),
     )
     return forest.fit(residuals).trees[0]
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.lineage import materialize
-from demandcast.operators.skew import lookup
+from demandcast.operators.skew import lookup, measured
 from demandcast.schema import FIVE_KEYS
 from demandcast.session import concurrently
 
@@ -53,7 +53,7 @@ def conditional_means(sales: DataFrame, requests: DataFrame) -> DataFrame:
 def _with_patterns(requests: DataFrame, series: DataFrame) -> DataFrame:
     """The requests with their ``pattern``, and 0 in place of the values that were never seen."""
     distinct = [series.select(key).distinct().withColumn(f"{key}_seen", F.lit(True)) for key in FIVE_KEYS]
-    seen = concurrently(series.sparkSession, [partial(materialize, values) for values in distinct])
+    seen = concurrently(series.sparkSession, [partial(measured, values) for values in distinct])
     flagged = requests
     for key, values in zip(FIVE_KEYS, seen, strict=True):
         flagged = lookup(flagged, values, [key], "id", like=requests)

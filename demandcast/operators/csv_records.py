@@ -6,65 +6,19 @@ judged one by one against their own file's header, so a huge file is spread over
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.csv_fields import field_text, is_missing, parse_number, split_fields
-from demandcast.lineage import materialize
-from demandcast.operators.skew import lookup, over_all_cores
-from demandcast.schema import FIVE_KEYS, HISTORY, MEASURES, REQUESTS
+from demandcast.operators.csv_columns import CsvColumn
+from demandcast.operators.skew import lookup, measured, over_all_cores
 
 PLACE = ("file_id", "line_no")
 QUARANTINE_COLUMNS = (*PLACE, "reason", "bad_column", "line")
 
-
-@dataclass(frozen=True)
-class CsvColumn:
-    """A column to read from CSV files.
-
-    A ``required`` column must be in the header; any other is ``default`` in files that lack it. Only a
-    ``nullable`` column may be empty or ``NaN``. ``header_name`` is its name in the files, if that differs.
-    """
-
-    name: str
-    sql_type: str
-    required: bool = True
-    nullable: bool = False
-    default: str | None = None
-    header_name: str | None = None
-
-
-def _declared(names: Iterable[str]) -> tuple[CsvColumn, ...]:
-    types = {field.name: field.dataType.simpleString() for field in (*HISTORY[1:], *REQUESTS)}
-    unknown = sorted(set(names) - set(types))
-    if unknown:
-        raise ValueError(f"Unknown columns {unknown}; choose from {sorted(types)}.")
-    measures = set(MEASURES.names)
-    return tuple(CsvColumn(name, types[name], name not in measures, name in measures) for name in names)
-
-
-HISTORY_COLUMNS = _declared(["week", *FIVE_KEYS, *MEASURES.names])
-REQUEST_COLUMNS = _declared(REQUESTS.names)
-
-# History and request files alike: what one kind lacks is 0.
-LEARNER_COLUMNS = tuple(
-    column if column.name in FIVE_KEYS else replace(column, required=False, default="0")
-    for column in _declared([*REQUESTS.names, "demand"])
-)
-
-
-def selected_columns(names: Sequence[str] = ()) -> tuple[CsvColumn, ...]:
-    """Week, product and the named columns, all of which a file's header must have."""
-    wanted = dict.fromkeys(["week", "product_id", *names])
-    return tuple(replace(column, required=True) for column in _declared(wanted))
-
-
-def renamed(columns: Sequence[CsvColumn], header_names: Mapping[str, str]) -> tuple[CsvColumn, ...]:
-    """The same columns for files whose headers call them as ``header_names`` says."""
-    return tuple(replace(column, header_name=header_names.get(column.name)) for column in columns)
+_NUMBER_TYPES = ("int", "bigint", "double")
 
 
 def judge_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
@@ -74,64 +28,23 @@ def judge_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
     For a bad value, ``bad_column`` is the first faulty one of ``columns``.
     """
     names = [column.name for column in columns]
-    positions = {
-        f"{column.name}_at": (F.array_position("names", column.header_name or column.name) - 1).cast("int")
-        for column in columns
-    }
-    headers = materialize(_headers(lines).withColumns(positions).drop("names"))
-    lacks_required = [f"{column.name}_at < 0" for column in columns if column.required]
-    faults = " ".join(f"WHEN {_is_faulty(column)} THEN '{column.name}'" for column in columns)
+    bad_header = " OR ".join(["field_count IS NULL", *(f"{col.name}_at < 0" for col in columns if col.required)])
+    first_fault = " ".join(f"WHEN {_is_faulty(column)} THEN '{column.name}'" for column in columns)
+    faults = _with_values(lines, columns).selectExpr("*", f"CASE {first_fault} END AS bad_column")
     reason = f"""CASE
-        WHEN {" OR ".join(["field_count IS NULL", *lacks_required])} THEN 'bad_header'
+        WHEN line_no = 1 OR line IS NULL OR line = '' THEN NULL
+        WHEN {bad_header} THEN 'bad_header'
         WHEN array_size(fields) IS DISTINCT FROM field_count THEN 'bad_shape'
         WHEN bad_column IS NOT NULL THEN 'bad_value'
-    END"""
+    END AS reason"""
     verdict = """CASE
-        WHEN line_no = 1 THEN 'header'
-        WHEN line IS NULL OR line = '' THEN 'skipped'
         WHEN reason IS NOT NULL THEN 'rejected'
-        ELSE 'accepted'
-    END"""
-    outcome = _computed_once(
-        "verdict",
-        "IF(verdict = 'rejected', reason, NULL) AS reason",
-        "IF(verdict = 'rejected' AND reason = 'bad_value', bad_column, NULL) AS bad_column",
-        *names,
-    )
-    return (
-        lookup(_split(over_all_cores(lines)), headers, ["file_id"], "line_no", like=lines)
-        .selectExpr("*", *(f"{_text(column)} AS {column.name}_text" for column in columns))
-        .selectExpr("*", *(f"{parse_number(f'{col.name}_text', col.sql_type)} AS {col.name}" for col in columns))
-        .selectExpr(*PLACE, "line", *names, f"CASE {faults} END AS bad_column", f"{reason} AS reason")
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(*PLACE, "line", outcome)
-    )
-
-
-def _text(column: CsvColumn) -> str:
-    text = f"trim(get(fields, {column.name}_at))"
-    return text if column.default is None else f"coalesce({text}, '{column.default}')"
-
-
-def _is_faulty(column: CsvColumn) -> str:
-    unparsed = f"{column.name} IS NULL"
-    return f"{unparsed} AND NOT {is_missing(f'{column.name}_text')}" if column.nullable else unparsed
-
-
-def _computed_once(*columns: str) -> str:
-    """The columns as the output of a generator. A filter on them would otherwise repeat the parsing for each use."""
-    return f"inline(array(struct({', '.join(columns)})))"
-
-
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(*PLACE, "line", _computed_once(f"{split_fields('line')} AS fields"))
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """The column ``names`` and ``field_count`` of each file whose first line can be read."""
-    readable = _split(lines.where("line_no = 1 AND line != ''")).where("fields IS NOT NULL")
-    names = f"transform(fields, field -> {field_text('field')})"
-    return readable.selectExpr("file_id", f"{names} AS names", "array_size(fields) AS field_count")
+        WHEN line_no = 1 THEN 'header'
+        WHEN line != '' THEN 'accepted'
+        ELSE 'skipped'
+    END AS verdict"""
+    outcome = _computed_once(verdict, "reason", "IF(reason = 'bad_value', bad_column, NULL) AS bad_column", *names)
+    return faults.selectExpr("*", reason).selectExpr(*PLACE, "line", outcome)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -168,9 +81,6 @@ def repeated_ids(judged: DataFrame, kept: DataFrame) -> DataFrame:
     return losers.withColumn("reason", F.lit("repeated_id")).select(*QUARANTINE_COLUMNS)
 
 
-_NUMBER_TYPES = ("int", "bigint", "double")
-
-
 def infer_types(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     """The type of each column of each file, judged from all of its values, and how many do not fit it.
 
@@ -180,7 +90,7 @@ def infer_types(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     unknown = set(overrides.values()) - {*_NUMBER_TYPES, "string"}
     if unknown:
         raise ValueError(f"Cannot override to {sorted(unknown)}; use string or one of {_NUMBER_TYPES}.")
-    headers = materialize(_headers(lines))
+    headers = measured(_headers(lines))
     data_lines = _split(over_all_cores(lines.where("line_no != 1 AND line != ''")))
     data = lookup(data_lines, headers.drop("names"), ["file_id"], "line_no", "inner", like=lines)
     tallies = (
@@ -232,3 +142,42 @@ def file_accounts(judged: DataFrame) -> DataFrame:
         F.expr("min(week) FILTER (WHERE verdict = 'accepted') AS first_week"),
         F.expr("max(week) FILTER (WHERE verdict = 'accepted') AS last_week"),
     )
+
+
+def _with_values(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
+    """Add each column's place in the line's file as ``<name>_at``, its ``<name>_text``, and its typed value."""
+    places = {
+        f"{column.name}_at": (F.array_position("names", column.header_name or column.name) - 1).cast("int")
+        for column in columns
+    }
+    headers = measured(_headers(lines).withColumns(places).drop("names"))
+    bound = lookup(_split(over_all_cores(lines)), headers, ["file_id"], "line_no", like=lines)
+    texts = [f"{_text(column)} AS {column.name}_text" for column in columns]
+    values = [f"{parse_number(f'{column.name}_text', column.sql_type)} AS {column.name}" for column in columns]
+    return bound.selectExpr("*", *texts).selectExpr("*", *values)
+
+
+def _text(column: CsvColumn) -> str:
+    text = f"trim(get(fields, {column.name}_at))"
+    return text if column.default is None else f"coalesce({text}, '{column.default}')"
+
+
+def _is_faulty(column: CsvColumn) -> str:
+    unparsed = f"{column.name} IS NULL"
+    return f"{unparsed} AND NOT {is_missing(f'{column.name}_text')}" if column.nullable else unparsed
+
+
+def _computed_once(*columns: str) -> str:
+    """The columns as the output of a generator. A filter on them would otherwise repeat the parsing for each use."""
+    return f"inline(array(struct({', '.join(columns)})))"
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*PLACE, "line", _computed_once(f"{split_fields('line')} AS fields"))
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """The column ``names`` and ``field_count`` of each file whose first line can be read."""
+    readable = _split(lines.where("line_no = 1 AND line != ''")).where("fields IS NOT NULL")
+    names = f"transform(fields, field -> {field_text('field')})"
+    return readable.selectExpr("file_id", f"{names} AS names", "array_size(fields) AS field_count")

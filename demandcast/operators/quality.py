@@ -13,7 +13,7 @@ from demandcast.lineage import materialize
 from demandcast.operators.baseline import Lookups, backoff_means
 from demandcast.operators.dimensions import located_depots
 from demandcast.operators.features import Dimensions
-from demandcast.operators.skew import lookup
+from demandcast.operators.skew import lookup, measured
 from demandcast.schema import PAIR
 from demandcast.session import concurrently, local_frame
 
@@ -62,10 +62,8 @@ def history_flaws(sales: DataFrame, catalog: DataFrame, depots: DataFrame) -> Da
 def request_gaps(requests: DataFrame, sales: DataFrame, lookups: Lookups, dimensions: Dimensions) -> DataFrame:
     """For each week and ``match_level``, how many requests the history or the dimensions know nothing about."""
     pairs = materialize(sales.select(*PAIR).distinct())
-    clients, products = concurrently(
-        sales.sparkSession,
-        [partial(materialize, pairs.select(key).distinct()) for key in ("client_id", "product_id")],
-    )
+    distinct = [partial(measured, pairs.select(key).distinct()) for key in ("client_id", "product_id")]
+    clients, products = concurrently(sales.sparkSession, distinct)
     gaps = {
         "new_client": clients,
         "new_product": products,

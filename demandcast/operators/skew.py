@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.demandcast.broadcastBytes"
@@ -21,6 +22,7 @@ _MIN_SAMPLED_ROWS = 20
 # Pieces land on partitions at random, so they must be much smaller than a partition to even out.
 _PIECES_PER_PART = 8
 
+# In bytes: Spark does not split files any finer, and a task for less does not earn its start.
 _SMALLEST_FILE_SPLIT = 4 * 2**20
 _SMALLEST_USEFUL_PART = 200_000
 
@@ -52,7 +54,7 @@ class HotKeys:
         counts = sampled.selectExpr(f"{_key_hash(columns)} AS key").rollup("key").count()
         heaviest = dict(counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).take(2 * parts + 1))
         total = heaviest.pop(None, 0)
-        # Powers of four keep the different piece counts, each of which costs a test per row, few.
+        # Every different piece count costs a test per row, so counts are rounded up to a power of four.
         pieces = {
             key: 4 ** math.ceil(math.log(_PIECES_PER_PART * parts * count / total, 4))
             for key, count in heaviest.items()
@@ -85,10 +87,6 @@ class HotKeys:
         return f"{_key_hash(self.columns)} IN ({', '.join(f'{key}L' for key in sorted(hashes))})"
 
 
-def _key_hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'bigint({name})' for name in columns)})"
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, row_key: str, how: str = "left"
 ) -> DataFrame:
@@ -113,6 +111,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size_in_bytes(table) <= int(limit)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A derived lookup table, materialized to learn its true size unless even its input fits a broadcast."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work on each row, spread a table that is too small to be read by every core. Others stay put."""
     size, cores = size_in_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
@@ -136,3 +139,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, HotKeys.find(rows if like is None else like, on), row_key, how)
+
+
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'bigint({name})' for name in columns)})"

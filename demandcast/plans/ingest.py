@@ -12,7 +12,8 @@ from demandcast.functions.hashing import SlotHashing
 from demandcast.functions.measures import log_demand, or_zero
 from demandcast.operators import csv_records
 from demandcast.operators.cleaning import in_weeks, weeks_of
-from demandcast.operators.csv_records import HISTORY_COLUMNS, LEARNER_COLUMNS, judge_lines
+from demandcast.operators.csv_columns import HISTORY_COLUMNS, LEARNER_COLUMNS, selected_columns
+from demandcast.operators.csv_records import judge_lines
 from demandcast.operators.forecasts import union_all
 from demandcast.plans.project import Project
 from demandcast.plans.stored import SALES
@@ -53,7 +54,7 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_sales_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
     """Read week, product and the given columns from the sales files. Faults in other columns reject nothing."""
     lines = Project(spark, data_dir).table("history_csv_lines")
-    return csv_records.accepted(judge_lines(lines, csv_records.selected_columns(columns)))
+    return csv_records.accepted(judge_lines(lines, selected_columns(columns)))
 
 
 def csv_selected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +77,6 @@ def hashed_csv_records(spark: SparkSession, data_dir: str, hashing: SlotHashing
     return records.withColumns({"label": log_demand(), "slots": F.array(*hashing.key_slots())}).drop("demand")
 
 
-def _by_origin(tables: Sequence[DataFrame]) -> DataFrame:
-    named = zip(_LINE_TABLES, tables, strict=True)
-    return union_all(table.select(F.lit(origin).alias("origin"), "*") for origin, table in named)
-
-
 def append_history_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a stored history one week at a time, and sum up what it holds for each week.
 
@@ -103,3 +99,8 @@ def append_history_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
         or_zero(F.sum("units_sold")).alias("units_sold"),
         or_zero(F.sum("demand")).alias("demand"),
     )
+
+
+def _by_origin(tables: Sequence[DataFrame]) -> DataFrame:
+    named = zip(_LINE_TABLES, tables, strict=True)
+    return union_all(table.select(F.lit(origin).alias("origin"), "*") for origin, table in named)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandcast.lineage import materialize
 from demandcast.operators.baseline import Lookups, backoff_forecast
-from demandcast.operators.csv_records import HISTORY_COLUMNS, REQUEST_COLUMNS, renamed
+from demandcast.operators.csv_columns import HISTORY_COLUMNS, REQUEST_COLUMNS, renamed
 from demandcast.plans.project import fingerprint
 from demandcast.plans.publish import publish_forecast
 from demandcast.plans.stored import lookups_in

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from demandcast.lineage import materialize
 from demandcast.operators import csv_records
-from demandcast.operators.csv_records import HISTORY_COLUMNS, REQUEST_COLUMNS, CsvColumn
+from demandcast.operators.csv_columns import HISTORY_COLUMNS, REQUEST_COLUMNS, CsvColumn
 from demandcast.schema import CSV_LINES
 from demandcast.sources.csv_files import read_lines
 from demandcast.sources.folder import Folder

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.csv_records import HISTORY_COLUMNS, CsvColumn, for_storage, judge_lines
+from demandcast.operators.csv_columns import HISTORY_COLUMNS, CsvColumn
+from demandcast.operators.csv_records import for_storage, judge_lines
 from demandcast.sources.csv_files import number_lines, with_file_position
 from demandcast.sources.folder import Folder
 from demandcast.sources.partitioned import PartitionedTable

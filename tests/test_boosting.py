@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 import numpy as np
@@ -73,6 +74,14 @@ def test_neither_validation_labels_nor_row_order_shape_a_tree(training, scaling)
     assert rows_of(first, "row_id", "prediction") == rows_of(second, "row_id", "prediction")
 
 
+def test_a_fit_that_keeps_losing_its_cached_rows_ends_the_same(spark, training, scaling, caplog):
+    examples = STUMPS.examples(training)
+    undisturbed = DemandModel.fit(examples, scaling, STUMPS)
+    # Every logged round drops all cached rows, as the loss of the executors would.
+    with caplog.at_level(logging.INFO, "demandcast"), caplog.filtering(lambda record: spark.catalog.clearCache()):
+        assert DemandModel.fit(examples, scaling, STUMPS).booster.curve == undisturbed.booster.curve
+
+
 def test_a_share_of_the_examples_can_be_used(training):
     assert replace(STUMPS, sample_share=0.1).examples(training).count() == 60
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 import pytest
 
 from demandcast.cli import find_jobs
 from demandcast.plans import sql
-from tests.support import assert_same_table, run_side_by_side, run_sql, write_data
+from tests.support import assert_same_table, physical_plan, run_side_by_side, run_sql, write_data
 
 JOBS = find_jobs()
 
@@ -30,7 +31,12 @@ def assert_matches_statement(result, data_dir, job):
 
 @pytest.fixture(scope="module")
 def sample_results(request, spark, tiny_data):
-    return run_side_by_side(request, lambda job: JOBS[job](spark, tiny_data).toArrow())
+    def run(job):
+        result = JOBS[job](spark, tiny_data)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        return result.toArrow()
+
+    return run_side_by_side(request, run)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)

@@ -15,7 +15,7 @@ from demandcast.plans.project import Project
 from demandcast.schema import FIVE_KEYS
 from tests.support import as_pandas, ask, requests_frame, root_mean_square, rows_of, sale, sales_frame
 
-STRICT = OnlineLearner(FtrlRule(step_rows=1), min_shards=1)
+STRICT = OnlineLearner(FtrlRule(step_rows=1), shards_per_wave=1)
 
 
 class RowByRow:
@@ -105,6 +105,18 @@ def test_a_series_spread_over_many_shards_does_not_overshoot(spark, folder):
     assert learner.forecast(requests_frame(spark, [ask(10)]), state).first().demand == pytest.approx(21, abs=1)
 
 
+def test_a_state_too_large_to_broadcast_gives_the_same_predictions(shuffling_spark, folder):
+    history = [sale(3, float(place % 7), client_id=place % 7 * (place % 3 > 0)) for place in range(6000)]
+    sales = sales_frame(shuffling_spark, history)
+    requests = requests_frame(shuffling_spark, [ask(10, client_id=client) for client in range(9)])
+    predictions = []
+    for bits in (23, 30):
+        learner = OnlineLearner(hashing=SlotHashing(slot_bits=bits))
+        state = learner.train(sales, 2, folder / str(bits))[-1]
+        predictions.append(rows_of(learner.predict(requests, state)))
+    np.testing.assert_allclose(*predictions)
+
+
 def test_the_sparse_model_explains_demand_by_key_values(spark, small_data):
     model = as_pandas(online.online_sparse_model(spark, small_data))
     examples = as_pandas(OnlineLearner().examples(Project(spark, small_data).sales)).assign(bias=0)

@@ -8,9 +8,10 @@ import pytest
 from demandcast.operators.features import requests_with_lags, sales_with_lags
 from demandcast.operators.panel import LagOptions, approximate_medians, count_copies, lag_features, weekly_cells
 from demandcast.operators.skew import HotKeys
+from demandcast.plans.features import approx_weekly_median
 from demandcast.plans.project import Project
-from demandcast.schema import PAIR
-from tests.support import ask, physical_plan, requests_frame, rows_of, sale, sales_frame, session_with
+from demandcast.schema import CELL, PAIR
+from tests.support import as_pandas, ask, physical_plan, requests_frame, rows_of, sale, sales_frame, session_with
 
 DEMANDS = {3: [10.0], 5: [1.0, 2.0, 9.0, None], 6: [4.0, 6.0], 7: [7.0, 8.0]}
 SALES = [sale(week, demand) for week, demands in DEMANDS.items() for demand in demands]
@@ -80,6 +81,13 @@ def test_estimated_median_splits_the_values_in_half(spark, crowded_weeks):
         assert max(sum(v < estimate for v in known), sum(v > estimate for v in known)) <= 0.51 * count
 
 
+def test_estimated_medians_of_odd_rows_lie_at_the_middle(spark, awkward_data):
+    estimates = as_pandas(approx_weekly_median(spark, awkward_data)).set_index(list(CELL)).sort_index()
+    demands = as_pandas(Project(spark, awkward_data).sales).dropna(subset="demand").groupby(list(CELL))["demand"]
+    assert estimates["demand_count"].to_dict() == demands.size().to_dict()
+    assert estimates["median_demand"].between(demands.quantile(0.49, "lower"), demands.quantile(0.51, "higher")).all()
+
+
 def test_ordinary_pairs_get_all_features_from_one_shuffle_and_one_sort(spark, tiny_data):
     plan = physical_plan(sales_with_lags(Project(spark, tiny_data).sales, [7, 8]))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort "), plan.count("Join")) == (1, 1, 1, 0)
