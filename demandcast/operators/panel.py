@@ -22,8 +22,6 @@ from demandcast.schema import CELL, PAIR
 
 LAST_LAG = 4
 FREQUENCY = "product_client_pairs_freq"
-
-# An optional input column: the number of identical rows that a row stands for.
 COPIES = "copies"
 
 # Client first: it has far more values than product, so the sort seldom has to look at a second column.
@@ -70,7 +68,10 @@ class LagOptions:
 
 
 def weekly_cells(sales: DataFrame, hot_pairs: HotKeys | None = None) -> DataFrame:
-    """One row per cell: its row count, and the count, sum, exact median and log-scale sum of its demand."""
+    """One row per cell: its row count, and the count, sum, exact median and log-scale sum of its demand.
+
+    ``sales`` may already be counted by value, with the number of sales behind each row as ``copies``.
+    """
     if hot_pairs is None:
         hot_pairs = HotKeys.find(sales, PAIR)
     rows = sales.selectExpr(*CELL, "demand", f"{_copies(sales)} AS {COPIES}", "true AS is_target")
@@ -103,11 +104,6 @@ def with_lag_features(
     return targets.unionByName(crowded.selectExpr(*columns))
 
 
-def count_copies(sales: DataFrame, *also_by: str) -> DataFrame:
-    """One row per cell and demand value. :func:`weekly_cells` reads this just like the sales themselves."""
-    return sales.groupBy(*CELL, "demand", *also_by).agg(F.expr(f"sum({_copies(sales)}) AS {COPIES}"))
-
-
 def approximate_medians(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each cell's median from a mergeable sketch, off by at most ``1 / accuracy`` of its values in rank."""
     return (
@@ -129,7 +125,8 @@ def _ordinary_tallies(rows: DataFrame, hot_pairs: HotKeys) -> DataFrame:
 
 
 def _hot_cells(rows: DataFrame, hot_pairs: HotKeys) -> DataFrame:
-    counted = materialize(count_copies(rows.where(hot_pairs.matches), "is_target"))
+    by_value = rows.where(hot_pairs.matches).groupBy(*CELL, "demand", "is_target")
+    counted = materialize(by_value.agg(F.expr(f"sum({_copies(rows)}) AS {COPIES}")))
     return _add_up(_with_median_part(_around_the_median(_with_tallies(counted))))
 
 

@@ -1,18 +1,14 @@
-"""Keeping the tables behind features and baselines current as sales arrive, however late."""
+"""Keeping prices, town counts and the baseline's means current as sales arrive, however late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from demandcast.operators.baseline import level_means
-from demandcast.operators.cleaning import in_weeks, weeks_of
-from demandcast.operators.dimensions import located_depots, mean_prices
-from demandcast.operators.panel import count_copies, weekly_cells
-from demandcast.operators.skew import HotKeys, fits_broadcast, salted_join
-from demandcast.schema import CELL, FIVE_KEYS, PAIR
+from demandcast.operators.dimensions import depot_sales, mean_prices, town_activity
+from demandcast.schema import FIVE_KEYS
 from demandcast.sources.folder import Folder
-from demandcast.sources.partitioned import PartitionedTable, UpsertTable
+from demandcast.sources.partitioned import UpsertTable
 from demandcast.streaming.job import StreamJob, upserting
 
 
@@ -27,34 +23,18 @@ def track_level_means(sales: DataFrame, folder: Folder) -> StreamJob:
 
 
 def track_activity(sales: DataFrame, folder: Folder, depots: DataFrame) -> StreamJob:
-    """Every depot's town count. ``depots`` is the fixed table of depots with their ``town_id``."""
-    located = located_depots(depots)
-    if fits_broadcast(located):
-        located = F.broadcast(located)
-    towns = sales.join(located, "depot_id").groupBy("town_id").agg(F.count("*").alias("client_count"))
-    return upserting(
-        towns,
-        ["depot_id"],
-        folder,
-        lambda changed: changed.join(located, "town_id").select("depot_id", "town_id", "client_count"),
-    )
-
-
-def track_weekly_cells(sales: DataFrame, folder: Folder) -> StreamJob:
-    """The weekly panel with exact medians.
-
-    A median cannot be updated from a running total, and one state entry cannot hold all values of a hot cell.
-    The values are therefore kept in a table, by week, from which the cells that a batch touches are recomputed.
+    """Every depot's town count. ``depots`` is the fixed table of depots with their ``town_id``.
+
+    A batch is counted by depot before it meets the depots, and its counts are added to those stored before it.
     """
-    values = PartitionedTable(folder / "values", "batch")
-    panel = UpsertTable(folder / "table", CELL)
+    activity = UpsertTable(folder / "table", ("depot_id",))
 
     def process(arrived: DataFrame, batch: int) -> None:
-        values.replace(batch, count_copies(arrived), partition_by=["week"])
-        touched = values.read([batch]).select(*CELL).distinct()
-        candidates = in_weeks(values.read(range(batch + 1)), weeks_of(touched))
-        hot_pairs = HotKeys.find(candidates, PAIR)
-        cells = weekly_cells(salted_join(candidates, touched, CELL, hot_pairs, "demand", "left_semi"), hot_pairs)
-        panel.upsert(cells.select(*CELL, "row_count", "demand_count", "demand_sum", "median_demand"), batch)
-
-    return StreamJob(sales.select(*CELL, "demand"), process, panel.read, folder)
+        counts = town_activity(depot_sales(arrived), depots)
+        if batch > 0:
+            before = activity.read(batch - 1).selectExpr("depot_id", "client_count AS before")
+            total = "client_count + coalesce(before, 0) AS client_count"
+            counts = counts.join(before, "depot_id", "left").selectExpr("depot_id", "town_id", total)
+        activity.upsert(counts, batch)
+
+    return StreamJob(sales.select("depot_id"), process, activity.read, folder)

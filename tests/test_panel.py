@@ -6,7 +6,7 @@ from statistics import median
 import pytest
 
 from demandcast.operators.features import requests_with_lags, sales_with_lags
-from demandcast.operators.panel import LagOptions, approximate_medians, count_copies, lag_features, weekly_cells
+from demandcast.operators.panel import COPIES, LagOptions, approximate_medians, lag_features, weekly_cells
 from demandcast.operators.skew import HotKeys
 from demandcast.plans.features import approx_weekly_median
 from demandcast.plans.project import Project
@@ -63,7 +63,9 @@ def test_median_of_a_hot_pair_is_exact_across_many_ranges(spark, crowded_weeks,
     sales = sales_frame(session, [sale(week, value) for week, values in crowded_weeks.items() for value in values])
     hot_pairs = HotKeys.find(sales, PAIR)
     assert hot_pairs
-    cells = weekly_cells(count_copies(sales) if counted else sales, hot_pairs)
+    if counted:
+        sales = sales.groupBy(*CELL, "demand").count().withColumnRenamed("count", COPIES)
+    cells = weekly_cells(sales, hot_pairs)
     found = rows_of(cells, "week", "row_count", "demand_count", "demand_sum", "median_demand")
     for (week, values), row in zip(crowded_weeks.items(), found, strict=True):
         known = [value for value in values if value is not None]

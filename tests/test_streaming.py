@@ -9,20 +9,30 @@ from demandcast.models.online import OnlineLearner, OnlineSpec
 from demandcast.operators.csv_records import accepted, rejected
 from demandcast.plans import stored, streams
 from demandcast.plans.project import Project
+from demandcast.session import local_frame
 from demandcast.sources.folder import Folder
-from demandcast.streaming.aggregates import track_prices, track_weekly_cells
+from demandcast.streaming.aggregates import track_activity, track_prices
 from demandcast.streaming.forecasting import learn_from_sales, learned_state
 from demandcast.streaming.ingest import load_files
+from demandcast.streaming.panel import COMMON_DEMANDS, track_weekly_cells
 from demandcast.streaming.replay import replay
 from tests.support import as_pandas, root_mean_square, rows_of, sale, sales_frame
 
 
-def test_a_stream_that_stops_after_storing_a_batch_counts_it_once(spark, folder):
-    sales = sales_frame(spark, [sale(3, 1.0, units_sold=1, sales_amount=float(price)) for price in range(1, 10)])
-    seen = []
+@pytest.mark.parametrize(
+    ("track", "expected"),
+    [
+        (track_prices, [(1, 9, 9, 4.0)]),
+        (track_weekly_cells, [(1, 1, 3, 7, 6, 910.0, 2.5), (1, 1, 4, 2, 2, 11.0, 5.5)]),
+    ],
+)
+def test_a_stream_that_stops_after_storing_a_batch_counts_it_once(spark, folder, track, expected):
+    arrivals = [(3, 1.0), (3, 2.5), (4, 5.0), (3, 1.0), (4, 6.0), (3, 2.5), (3, 3.0), (3, None), (3, 900.0)]
+    rows = [sale(week, demand, units_sold=1, sales_amount=float(n)) for n, (week, demand) in enumerate(arrivals)]
+    sales, seen = sales_frame(spark, rows), []
 
     def stopping_once(stream, job_folder):
-        job = track_prices(stream, job_folder)
+        job = track(stream, job_folder)
 
         def process(rows, batch):
             job.process(rows, batch)
@@ -34,16 +44,26 @@ def test_a_stream_that_stops_after_storing_a_batch_counts_it_once(spark, folder)
 
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         replay(sales, "row_id", folder, stopping_once)
-    assert rows_of(replay(sales, "row_id", folder, stopping_once)) == [(1, 9, 9, 5.0)]
+    assert rows_of(replay(sales, "row_id", folder, stopping_once)) == expected
     assert seen == [0, 1, 1, 2]
 
 
-def test_a_late_row_updates_the_median_of_its_own_week_once(spark, folder):
-    batches = [[sale(3, 1.0), sale(3, 9.0), sale(4, 5.0)], [sale(3, 2.0), sale(3, None)]]
-    job = track_weekly_cells(sales_frame(spark, []), folder)
+def test_medians_stay_exact_when_cells_hold_every_common_value_many_times(spark, folder):
+    spread = f"pmod(hash(id), {len(COMMON_DEMANDS) + 6}) + {COMMON_DEMANDS.start - 3}"
+    columns = ("id AS row_id", "1L AS product_id", "id % 5 AS client_id", "3 AS week", f"double({spread}) AS demand")
+    sales = spark.range(30_000).selectExpr(*columns)
+    streamed = replay(sales, "row_id", folder, track_weekly_cells)
+    expected = as_pandas(sales).groupby("client_id")["demand"].agg(["size", "sum", "median"])
+    assert rows_of(streamed, "client_id", "row_count", "demand_sum", "median_demand") == list(expected.itertuples())
+
+
+def test_a_repeated_batch_adds_to_the_towns_once(spark, folder):
+    depots = local_frame(spark, [(1, 10), (2, 10), (3, 20)], "depot_id bigint, town_id int")
+    batches = [[sale(3, 1.0), sale(3, 1.0, depot_id=3)], [sale(4, None, depot_id=2), sale(4, 1.0, depot_id=99)]]
+    job = track_activity(sales_frame(spark, []), folder, depots)
     for batch in (0, 1, 1):
         job.process(sales_frame(spark, batches[batch]), batch)
-    assert rows_of(job.result()) == [(1, 1, 3, 4, 3, 12.0, 2.0), (1, 1, 4, 1, 1, 5.0, 5.0)]
+    assert rows_of(job.result()) == [(1, 10, 2), (2, 10, 2), (3, 20, 1)]
 
 
 def test_a_repeated_batch_changes_neither_state_nor_predictions(spark, folder):
