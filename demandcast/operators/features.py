@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.lineage import materialize
 from demandcast.operators.dimensions import attach_activity, attach_products
 from demandcast.operators.panel import LagOptions, lag_features, with_lag_features
-from demandcast.operators.skew import HotKeys, lookup
+from demandcast.operators.skew import HotKeys, lookup, measured, narrowed
 from demandcast.schema import CELL, FEATURES, FIVE_KEYS, PAIR
 
 
@@ -48,16 +47,16 @@ def requests_with_lags(
 
 
 def timeline(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests, marked ``is_target``, together with the cell and demand of every sale."""
-    past = sales.selectExpr(*CELL, "demand", "false AS is_target")
+    """The requests, marked ``is_target``, together with the cell and demand of at least their pairs' sales."""
+    past = narrowed(sales.selectExpr(*CELL, "demand", "false AS is_target"), requests, PAIR)
     return requests.selectExpr("*", "true AS is_target").unionByName(past, allowMissingColumns=True)
 
 
 def lags_affected_by(late: DataFrame, sales: DataFrame, options: LagOptions = LagOptions()) -> DataFrame:
-    """The lag features, over all ``sales``, of the cells that the ``late`` ones among them can have changed.
+    """The lag features, over all ``sales``, of the cells that sales in the ``late`` cells can have changed.
 
     Those are a pair's cells from its earliest late week on. Other pairs are not computed.
     """
-    since = materialize(late.groupBy(*PAIR).agg(F.min("week").alias("since_week")))
+    since = measured(late.groupBy(*PAIR).agg(F.min("week").alias("since_week")))
     lags = lag_features(lookup(sales, since, PAIR, "row_id", "left_semi"), options)
     return lags.join(since, list(PAIR)).where("week >= since_week").drop("since_week")

@@ -22,6 +22,9 @@ _MIN_SAMPLED_ROWS = 20
 # Pieces land on partitions at random, so they must be much smaller than a partition to even out.
 _PIECES_PER_PART = 8
 
+# How many times larger than a set of keys a table must be for filtering it by them to pay.
+_WORTH_NARROWING = 20
+
 # In bytes: Spark does not split files any finer, and a task for less does not earn its start.
 _SMALLEST_FILE_SPLIT = 4 * 2**20
 _SMALLEST_USEFUL_PART = 200_000
@@ -123,6 +126,14 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(parts) if parts > 1 + size // _SMALLEST_FILE_SPLIT else rows
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """If ``rows`` are few, only the part of ``table`` with their keys, which spares shuffling the rest."""
+    keys = rows.selectExpr(*on).distinct()
+    if fits_broadcast(keys) and size_in_bytes(table) > _WORTH_NARROWING * size_in_bytes(keys):
+        return table.join(F.broadcast(keys), list(on), "left_semi")
+    return table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -138,7 +149,8 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, HotKeys.find(rows if like is None else like, on), row_key, how)
+    plain = rows if like is None else like
+    return salted_join(rows, narrowed(table, plain, on), on, HotKeys.find(plain, on), row_key, how)
 
 
 def _key_hash(columns: Sequence[str]) -> str:

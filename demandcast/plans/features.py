@@ -139,9 +139,8 @@ def refresh_late_features(spark: SparkSession, data_dir: str) -> DataFrame:
     on_time, refreshed = 0, 1
     if on_time not in table.versions():
         table.upsert(panel.lag_features(sales.where("NOT is_late")), on_time)
-    table.upsert(lags_affected_by(sales.where("is_late"), project.sales), refreshed)
+    late = materialize(sales.where("is_late").groupBy(*CELL).agg(F.count("*").alias("late_rows")))
+    table.upsert(lags_affected_by(late, project.sales), refreshed)
 
-    touched = table.changes(refreshed)
-    had = table.changes(on_time).select(*CELL, F.lit(False).alias("is_new"))
-    features = [name for name in touched.columns if name not in CELL]
-    return touched.join(had, list(CELL), "left").fillna({"is_new": True}).select(*CELL, "is_new", *features)
+    is_new = F.col("late_rows").eqNullSafe(F.col(panel.FREQUENCY)).alias("is_new")
+    return table.changes(refreshed).join(late, list(CELL), "left").select(*CELL, is_new, *project.lags.columns)

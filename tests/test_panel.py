@@ -10,7 +10,8 @@ from demandcast.operators.panel import COPIES, LagOptions, approximate_medians,
 from demandcast.operators.skew import HotKeys
 from demandcast.plans.features import approx_weekly_median
 from demandcast.plans.project import Project
-from demandcast.schema import CELL, PAIR
+from demandcast.schema import CELL, PAIR, REQUESTS
+from demandcast.session import local_frame
 from tests.support import as_pandas, ask, physical_plan, requests_frame, rows_of, sale, sales_frame, session_with
 
 DEMANDS = {3: [10.0], 5: [1.0, 2.0, 9.0, None], 6: [4.0, 6.0], 7: [7.0, 8.0]}
@@ -40,6 +41,15 @@ def test_demand_from_the_requested_week_on_never_reaches_a_request(spark):
     assert [row[-1] for row in with_future] == [2, 2, 1]
 
 
+def test_a_few_requests_get_the_same_features_without_shuffling_all_sales(spark, tiny_data):
+    project = Project(spark, tiny_data)
+    among_all = requests_with_lags(project.sales, project.requests).where("lag1 > 5 AND product_client_pairs_freq = 1")
+    expected = rows_of(among_all)[:5]
+    alone = requests_with_lags(project.sales, local_frame(spark, [row[: len(REQUESTS)] for row in expected], REQUESTS))
+    assert "LeftSemi" in physical_plan(alone)
+    assert rows_of(alone) == expected
+
+
 def test_first_lag_must_exist():
     with pytest.raises(ValueError, match="first_lag"):
         LagOptions(first_lag=0)
