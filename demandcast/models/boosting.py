@@ -74,7 +74,7 @@ class Booster:
     def save(self, folder: Folder) -> None:
         """Write the trees in Spark ML's format, and the rest beside them."""
         if self.trees is not None:
-            self.trees.write().overwrite().save((folder / "trees").path)
+            self.trees.write().overwrite().save((folder / "trees").claim())
         counts = {"train_rows": self.train_rows, "valid_rows": self.valid_rows}
         folder.write_json("booster.json", {"base": self.base, "curve": self.curve, **counts})
 

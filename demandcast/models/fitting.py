@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.lineage import checkpoint
 
 # Every task of every pass sends statistics of a fixed size, so tasks should not be too small either.
-_FEWEST_ROWS_PER_TASK = 50_000
+_FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 4_000_000
 
 

@@ -74,6 +74,20 @@ def value_at_rank(rows: DataFrame, value: Column, rank_for: Callable[[int], int]
             return high
 
 
+def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """Ascending values of ``column`` that cut ``rows`` into up to ``parts`` ranges of about equal size."""
+    shares = [step / parts for step in range(1, parts)]
+    cuts = rows.select(F.percentile_approx(column, shares)).first()[0] if shares else None
+    return sorted(set(cuts or []))
+
+
+def ranges_between(column: str, cuts: Sequence[int]) -> list[Column]:
+    """A filter for each range that the ascending ``cuts`` make. Every value passes exactly one."""
+    above = [F.lit(True), *(F.col(column) > cut for cut in cuts)]
+    up_to = [*(F.col(column) <= cut for cut in cuts), F.lit(True)]
+    return [low & high for low, high in zip(above, up_to, strict=True)]
+
+
 def first_rows(rows: DataFrame, limit: int, row_key: str = "row_id") -> DataFrame:
     """The first ``limit`` rows by week and ``row_key``, numbered. Only those rows are sorted."""
     remaining = limit

@@ -52,7 +52,7 @@ def read_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] |
 
 def write_table(rows: DataFrame, folder: Folder, decimals: int | None = None) -> None:
     """Replace the export in ``folder``. Every piece has a header, and pieces in name order keep row order."""
-    _formatted(rows, decimals).write.mode("overwrite").options(header=True, **_DIALECT).csv(folder.path)
+    _formatted(rows, decimals).write.mode("overwrite").options(header=True, **_DIALECT).csv(folder.claim())
 
 
 def write_document(rows: DataFrame, folder: Folder, order: Sequence[str], decimals: int | None = None) -> None:
@@ -63,7 +63,7 @@ def write_document(rows: DataFrame, folder: Folder, order: Sequence[str], decima
         F.lit(0).alias("_section"), F.lit(",".join(rows.columns)).alias("_line")
     )
     lines = body.unionByName(header, allowMissingColumns=True).orderBy("_section", *order)
-    lines.select("_line").write.mode("overwrite").text(folder.path)
+    lines.select("_line").write.mode("overwrite").text(folder.claim())
 
 
 def read_document(folder: Folder) -> DataFrame:

@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 # Spark writes this file last, so a folder without it was left half written.
 COMPLETE_MARKER = "_SUCCESS"
 
+# A hidden file with this ending lies beside every folder that the library made, and may therefore replace.
+_CLAIM_SUFFIX = ".demandcast"
+
 _build_locks: dict[str, threading.RLock] = {}
 
 
@@ -50,7 +53,8 @@ class Folder:
         file_system, path = self._hadoop()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(name for name in names if not name.endswith(_CLAIM_SUFFIX))
 
     def signature(self) -> str:
         """A digest of the name, size and modification time of every file at or below this path."""
@@ -64,6 +68,16 @@ class Folder:
         """Record that everything meant for this folder has been written."""
         (self / COMPLETE_MARKER)._write_bytes(b"")
 
+    def claim(self) -> str:
+        """The path, for a write that replaces what is there. Raises if that is not the library's own output."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        claim = Folder(self.spark, f"{parent}{slash}.{name}{_CLAIM_SUFFIX}")
+        if not claim.exists():
+            if self.child_names():
+                raise FileExistsError(f"{self.path} was not written by demandcast, and will not be replaced.")
+            claim._write_bytes(b"")
+        return self.path
+
     def write_json(self, name: str, document: Any) -> None:
         """Store a small document under ``name``."""
         (self / name)._write_bytes(json.dumps(document, indent=1).encode())
@@ -85,7 +99,7 @@ class Folder:
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the Parquet table in this folder, and return them as read back."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path)
+        writer.partitionBy(*partition_by).parquet(self.claim())
         if not self.is_complete():
             self.mark_complete()
         return self.read(rows.schema).select(*rows.columns)

@@ -60,6 +60,8 @@ class PartitionedTable:
 
     def _add(self, parts: Sequence[int], rows: DataFrame) -> None:
         self._declare(rows.schema)
+        for part in parts:
+            self._part(part).claim()
         (
             rows.where(F.col(self.column).isin(*parts))
             .write.mode("overwrite")

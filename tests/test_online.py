@@ -10,12 +10,13 @@ import pytest
 from demandcast.functions.hashing import CROSS_SIZES, SlotHashing, choices
 from demandcast.models.ftrl import FtrlRule
 from demandcast.models.online import OnlineLearner, OnlineSpec, initial_state
+from demandcast.models.sharding import Sharding
 from demandcast.plans import online
 from demandcast.plans.project import Project
 from demandcast.schema import FIVE_KEYS
-from tests.support import as_pandas, ask, requests_frame, root_mean_square, rows_of, sale, sales_frame
+from tests.support import as_pandas, ask, requests_frame, root_mean_square, rows_of, sale, sales_frame, session_with
 
-STRICT = OnlineLearner(FtrlRule(step_rows=1), shards_per_wave=1)
+STRICT = OnlineLearner(FtrlRule(step_rows=1), sharding=Sharding(merges=2, shards_per_wave=1))
 
 
 class RowByRow:
@@ -84,23 +85,37 @@ def test_one_shard_learns_exactly_row_by_row_even_when_slots_collide(spark, awkw
     np.testing.assert_allclose(found, [(s, *expected.state[s], expected.weight(s)) for s in sorted(expected.state)])
 
 
+def strict_holdout_error(examples, epochs):
+    strict, holdout = RowByRow(), examples.query("not is_learned")
+    for _ in range(epochs):
+        strict.learn(examples.query("is_learned"))
+    predictions = np.array([sum(map(strict.weight, slots)) for slots in holdout["slots"]])
+    return root_mean_square(predictions.clip(min=0) - holdout["label"])
+
+
 def test_shards_stay_close_to_strict_row_order(spark, tiny_data):
     project = Project(spark, tiny_data)
     examples = slotted_examples(OnlineSpec().learner(project.calendar), project.sales)
-    learned, holdout = examples.query("is_learned"), examples.query("not is_learned")
-    strict = RowByRow()
-    for _ in range(3):
-        strict.learn(learned)
-    predictions = np.array([sum(map(strict.weight, slots)) for slots in holdout["slots"]])
-
+    learned = examples["is_learned"].sum()
     reports = rows_of(online.online_holdout_by_epoch(spark, tiny_data))
-    assert [report[:3] for report in reports] == [(epoch, len(learned), len(holdout)) for epoch in (1, 2, 3)]
-    assert reports[-1][3] == pytest.approx(root_mean_square(predictions.clip(min=0) - holdout["label"]), rel=0.1)
+    assert [report[:3] for report in reports] == [(epoch, learned, len(examples) - learned) for epoch in (1, 2, 3)]
+    assert reports[-1][3] == pytest.approx(strict_holdout_error(examples, epochs=3), rel=0.05)
+
+
+def test_crowded_slots_are_merged_more_often_and_alike_on_any_cluster(spark, tiny_data, folder):
+    learner = OnlineLearner(hashing=SlotHashing(slot_bits=9), holdout_week=9)
+    errors = []
+    for partitions in (3, 8):
+        sales = Project(session_with(spark, {"spark.sql.shuffle.partitions": partitions}), tiny_data).sales
+        [report] = learner.evaluate(sales, learner.train(sales, 1, folder / str(partitions)))
+        errors.append(report.rmsle)
+    assert errors[0] == pytest.approx(errors[1], rel=1e-9)
+    assert errors[0] == pytest.approx(strict_holdout_error(slotted_examples(learner, sales), epochs=1), rel=0.05)
 
 
 def test_a_series_spread_over_many_shards_does_not_overshoot(spark, folder):
     sales = sales_frame(spark, [sale(3, 20.0 + place % 3) for place in range(20_000)])
-    learner = OnlineLearner(rows_per_shard=500)
+    learner = OnlineLearner(sharding=Sharding(rows_per_shard=500))
     state = learner.train(sales, 2, folder)[-1]
     assert learner.forecast(requests_frame(spark, [ask(10)]), state).first().demand == pytest.approx(21, abs=1)
 

@@ -14,6 +14,7 @@ from demandcast.plans.features import refresh_late_features, scoring_set, traini
 from demandcast.plans.project import LAST_WEEK_SETTING, EarlierProject, Project
 from demandcast.schema import CELL
 from demandcast.session import local_frame
+from demandcast.sources.csv_files import write_table
 from demandcast.sources.folder import COMPLETE_MARKER
 from demandcast.sources.partitioned import PartitionedTable, UpsertTable
 from tests.support import (
@@ -41,6 +42,14 @@ def test_a_table_is_built_once_unless_it_was_left_half_written(spark, folder):
     assert folder.read_or_build(lambda: spark.range(5)).count() == 5
 
 
+def test_a_table_that_someone_else_wrote_is_never_replaced(spark, folder):
+    spark.range(3).write.parquet(folder.path)
+    for write in (folder.write, lambda rows: write_table(rows, folder)):
+        with pytest.raises(FileExistsError):
+            write(spark.range(9))
+    assert folder.read().count() == 3
+
+
 def test_replacing_a_week_leaves_the_others_untouched(spark, folder):
     table = PartitionedTable(folder)
     for week in (3, 4, 5):
