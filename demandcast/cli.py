@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from demandcast import plans
-from demandcast.plans.project import LAST_WEEK_SETTING, WORK_DIR_SETTING, Project
+from demandcast.plans.project import CALENDAR_SETTINGS, WORK_DIR_SETTING, Project
 from demandcast.plans.raw_files import import_files
 from demandcast.session import build_session
 from demandcast.sources.folder import Folder
@@ -78,6 +78,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("data_dir", metavar="DATA_DIR")
     run.add_argument("--work-dir", help="where tables, models and exports go (default: in spark.checkpoint.dir)")
     run.add_argument("--last-week", type=int, help="the last week with observed sales (default: 9)")
+    run.add_argument("--training-span", type=int, help="how many weeks up to it the trees learn from (default: 3)")
+    run.add_argument("--horizon", type=int, help="how many weeks after it to forecast (default: 2)")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="change an option of the job")
     run.add_argument("--save", metavar="PATH", help="also write the job's result to this new Parquet folder")
 
@@ -120,7 +122,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(job: Job, options: dict[str, Any], args: argparse.Namespace) -> None:
-    settings = {WORK_DIR_SETTING: args.work_dir, LAST_WEEK_SETTING: args.last_week}
+    settings = {setting: getattr(args, field) for field, setting in CALENDAR_SETTINGS.items()}
+    settings[WORK_DIR_SETTING] = args.work_dir
     spark = build_session(settings={name: str(value) for name, value in settings.items() if value is not None})
     result = job(spark, args.data_dir, **options)
     if args.save:

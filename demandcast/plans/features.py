@@ -97,7 +97,7 @@ def scoring_set_two_weeks_ahead(spark: SparkSession, data_dir: str) -> DataFrame
 def feedback_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the second forecast week's features after the baseline's first week has joined the history."""
     project = Project(spark, data_dir)
-    first, second = (in_weeks(project.requests, [week]) for week in project.calendar.forecast_weeks[:2])
+    first, second = (in_weeks(project.requests, [project.calendar.last_week + ahead]) for ahead in (1, 2))
     tables, scored = concurrently(
         spark,
         [partial(stored.dimensions, project), lambda: materialize(backoff_means(first, stored.lookups(project)))],

@@ -20,7 +20,13 @@ from demandcast.sources.folder import Folder
 from demandcast.sources.inputs import input_location, read_input
 
 WORK_DIR_SETTING = "spark.demandcast.workDir"
-LAST_WEEK_SETTING = "spark.demandcast.lastWeek"
+
+# The session setting behind each field of the calendar.
+CALENDAR_SETTINGS = {
+    "last_week": "spark.demandcast.lastWeek",
+    "training_span": "spark.demandcast.trainingSpan",
+    "horizon": "spark.demandcast.horizon",
+}
 
 
 def fingerprint(*ingredients: object) -> str:
@@ -50,7 +56,8 @@ class Project:
         self.spark = spark
         self.lags = lags
         self.data = Folder(spark, str(data_dir).rstrip("/"))
-        self.calendar = Calendar(int(spark.conf.get(LAST_WEEK_SETTING, str(Calendar.last_week))))
+        chosen = {field: spark.conf.get(setting, None) for field, setting in CALENDAR_SETTINGS.items()}
+        self.calendar = Calendar(**{field: int(value) for field, value in chosen.items() if value})
         self._signature = cache(lambda table: input_location(self.data, table).signature())
 
     @cached_property

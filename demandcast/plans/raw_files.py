@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandcast.lineage import materialize
 from demandcast.operators.baseline import Lookups, backoff_forecast
@@ -21,6 +23,8 @@ from demandcast.sources.folder import Folder
 from demandcast.sources.inputs import input_location
 from demandcast.sources.loading import lines_at, load_history, load_requests
 
+log = logging.getLogger(__name__)
+
 # A row id holds the file's number above the line's, which leaves room for 68 billion lines in a file.
 _LINE_BITS = 36
 
@@ -55,19 +59,32 @@ def import_files(
     """
     if data.child_names():
         raise FileExistsError(f"{data.path} is not empty; import into a new folder.")
-    spark, names = data.spark, dict(header_names or {})
+    names = dict(header_names or {})
+    catalog = _keyed_table(products, PRODUCTS, names)
+    towns = _keyed_table(depots, DEPOTS, names)
     sales, asked = concurrently(
-        spark,
+        data.spark,
         [
             lambda: load_history(lines_at(history), data / "history_files", renamed(HISTORY_COLUMNS, names)),
             lambda: load_requests(lines_at(requests), data / "request_files", renamed(REQUEST_COLUMNS, names)),
         ],
     )
-    row_id = F.shiftleft("file_id", _LINE_BITS) + F.col("line_no")
-    tables = {
-        "sales_history": sales.records.withColumn("row_id", row_id).select(*HISTORY.names),
-        "forecast_requests": asked.records.select(*REQUESTS.names),
-        "product_catalog": read_table(spark, products.path, PRODUCTS, names),
-        "depot_towns": read_table(spark, depots.path, DEPOTS, names),
-    }
-    concurrently(spark, [partial(input_location(data, name).write, rows) for name, rows in tables.items()])
+    numbered = sales.records.withColumn("row_id", F.shiftleft("file_id", _LINE_BITS) + F.col("line_no"))
+    writes = [
+        partial(input_location(data, "sales_history").write, numbered.select(*HISTORY.names), partition_by=["week"]),
+        partial(input_location(data, "forecast_requests").write, asked.records.select(*REQUESTS.names)),
+        partial(input_location(data, "product_catalog").write, catalog),
+        partial(input_location(data, "depot_towns").write, towns),
+    ]
+    concurrently(data.spark, writes)
+    for kind, loaded in (("sales", sales), ("request", asked)):
+        log.info("Imported %d %s lines and set %d aside", loaded.records.count(), kind, loaded.quarantine.count())
+
+
+def _keyed_table(location: Folder, schema: StructType, header_names: Mapping[str, str]) -> DataFrame:
+    """A CSV table whose first column must name each row once; a repeated key would double the sales joined to it."""
+    rows, key = read_table(location.spark, location.path, schema, header_names), schema.names[0]
+    faults = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").take(5)
+    if faults:
+        raise ValueError(f"{location.path} has a missing or repeated {key}: {[fault[key] for fault in faults]}")
+    return rows

@@ -76,6 +76,10 @@ class Calendar:
     training_span: int = 3
     horizon: int = 2
 
+    def __post_init__(self) -> None:
+        if self.training_span < 1 or self.horizon < 1:
+            raise ValueError("A forecasting cycle needs at least one week to train on and one to forecast.")
+
     @property
     def training_weeks(self) -> tuple[int, ...]:
         """The weeks whose sales are the examples for tree models."""

@@ -30,12 +30,23 @@ def test_nested_options_keep_the_other_defaults_of_the_job():
         job_options(job, ["model.depth=6"])
 
 
-def test_from_csv_files_to_a_forecast(spark, tmp_path):
-    data = str(tmp_path / "data")
-    arguments = ["import", data, "--header", "week=wk", "--header", "product_id=sku"]
-    for kind, text in FILES.items():
+def import_command(tmp_path, files):
+    arguments = ["import", str(tmp_path / "data"), "--header", "week=wk", "--header", "product_id=sku"]
+    for kind, text in files.items():
         (tmp_path / f"{kind}.csv").write_text(text)
         arguments += [f"--{kind}", str(tmp_path / f"{kind}.csv")]
+    return arguments
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_repeated_depot_stops_the_import_before_anything_is_written(tmp_path):
+    with pytest.raises(ValueError, match=r"repeated depot_id: \[1\]"):
+        main(import_command(tmp_path, {**FILES, "depots": FILES["depots"] + "1,30 South,Lower\n"}))
+    assert not (tmp_path / "data").exists()
+
+
+def test_from_csv_files_to_a_forecast(spark, tmp_path):
+    data, arguments = str(tmp_path / "data"), import_command(tmp_path, FILES)
     main(arguments)
     main(["run", "baseline_forecast", data, "--save", str(tmp_path / "result")])
 

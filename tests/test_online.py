@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.functions.hashing import CROSS_SIZES, SlotHashing, choices
 from demandcast.models.ftrl import FtrlRule
@@ -113,6 +114,13 @@ def test_crowded_slots_are_merged_more_often_and_alike_on_any_cluster(spark, tin
     assert errors[0] == pytest.approx(strict_holdout_error(slotted_examples(learner, sales), epochs=1), rel=0.05)
 
 
+def test_shards_follow_growing_demand_like_a_single_learner(spark, small_data, folder):
+    sales = Project(spark, small_data).sales.withColumn("demand", F.expr("demand * pow(1.15, week)"))
+    learner = OnlineLearner(holdout_week=9)
+    report = learner.evaluate(sales, learner.train(sales, 2, folder))[-1]
+    assert report.rmsle == pytest.approx(strict_holdout_error(slotted_examples(learner, sales), epochs=2), rel=0.05)
+
+
 def test_a_series_spread_over_many_shards_does_not_overshoot(spark, folder):
     sales = sales_frame(spark, [sale(3, 20.0 + place % 3) for place in range(20_000)])
     learner = OnlineLearner(sharding=Sharding(rows_per_shard=500))

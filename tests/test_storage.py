@@ -11,7 +11,7 @@ from demandcast.operators.panel import LagOptions
 from demandcast.plans import sql, stored
 from demandcast.plans.dimensions import depot_activity, product_dimension
 from demandcast.plans.features import refresh_late_features, scoring_set, training_set
-from demandcast.plans.project import LAST_WEEK_SETTING, EarlierProject, Project
+from demandcast.plans.project import EarlierProject, Project
 from demandcast.schema import CELL
 from demandcast.session import local_frame
 from demandcast.sources.csv_files import write_table
@@ -97,7 +97,8 @@ def test_changed_input_is_never_answered_from_a_stored_table(fresh_spark, tmp_pa
 
 
 def test_options_and_replays_have_their_own_places(spark, tiny_data):
-    project = Project(session_with(spark, {LAST_WEEK_SETTING: 20}), tiny_data)
+    settings = {"spark.demandcast.lastWeek": 20, "spark.demandcast.trainingSpan": 2, "spark.demandcast.horizon": 3}
+    project = Project(session_with(spark, settings), tiny_data)
     earlier = EarlierProject(project)
     places = [
         stored.fitted(project, "scaling"),
@@ -107,7 +108,7 @@ def test_options_and_replays_have_their_own_places(spark, tiny_data):
         earlier.stored("products", stored.SALES),
     ]
     assert len({place.path for place in places}) == len(places)
-    assert (earlier.calendar.training_weeks, earlier.calendar.forecast_weeks) == ((16, 17, 18), (19, 20))
+    assert (earlier.calendar.training_weeks, earlier.calendar.forecast_weeks) == ((16, 17), (18, 19, 20))
 
 
 def test_a_stopped_training_table_is_finished_without_doubling_rows(fresh_spark, tiny_data):
