@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,16 +73,13 @@ def weekly_cells(sales: DataFrame, hot_pairs: HotKeys | None = None) -> DataFram
 
     ``sales`` may already be counted by value, with the number of sales behind each row as ``copies``.
     """
-    if hot_pairs is None:
-        hot_pairs = HotKeys.find(sales, PAIR)
-    rows = sales.selectExpr(*CELL, "demand", f"{_copies(sales)} AS {COPIES}", "true AS is_target")
-    cells = _add_up(_ordinary_tallies(rows, hot_pairs))
-    return cells.unionByName(_hot_cells(rows, hot_pairs)) if hot_pairs else cells
+    return reduce(DataFrame.unionByName, _cell_tables(sales, hot_pairs))
 
 
 def lag_features(sales: DataFrame, options: LagOptions = LagOptions()) -> DataFrame:
     """For every cell with sales, the demand of its pair in earlier weeks and its own number of sales."""
-    return _look_back(weekly_cells(sales), options).selectExpr(*CELL, *options.columns)
+    lags = [_look_back(cells, options) for cells in _cell_tables(sales)]
+    return reduce(DataFrame.unionByName, lags).selectExpr(*CELL, *options.columns)
 
 
 def with_lag_features(
@@ -120,6 +118,15 @@ def _copies(sales: DataFrame) -> str:
     return f"bigint({COPIES})" if COPIES in sales.columns else "1L"
 
 
+def _cell_tables(sales: DataFrame, hot_pairs: HotKeys | None = None) -> list[DataFrame]:
+    """The cells of ordinary pairs, still partitioned by pair, and those of hot pairs if there are any."""
+    if hot_pairs is None:
+        hot_pairs = HotKeys.find(sales, PAIR)
+    rows = sales.selectExpr(*CELL, "demand", f"{_copies(sales)} AS {COPIES}", "true AS is_target")
+    ordinary = _add_up(_ordinary_tallies(rows, hot_pairs))
+    return [ordinary, _hot_cells(rows, hot_pairs)] if hot_pairs else [ordinary]
+
+
 def _ordinary_tallies(rows: DataFrame, hot_pairs: HotKeys) -> DataFrame:
     return _with_median_part(_with_tallies(rows.where(~hot_pairs.matches).repartition(*PAIR)))
 
