@@ -2,8 +2,9 @@
 
 A text is read in overlapping windows of words. Each word enters as its own embedding, if it is in the
 vocabulary, next to the mean embedding of its character trigrams, which also covers new spellings. A bidirectional
-GRU with attention pooling scores every window, and a text is as toxic as its worst window. So one abusive
-sentence counts the same in a long text as in a short one, and labels are needed only for whole texts.
+GRU with attention pooling scores every window. It learns from labels of whole texts, for which their worst windows
+answer. A last logistic step weighs a text's worst window against how many of its windows are toxic, and so tells an
+ambiguous word in a clean text from abuse.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from demandcast.sources.folder import Folder
 _TRIGRAM_BITS = 14
 _WINDOWS_AT_ONCE = 512
 _BYTES_AT_ONCE = 2**20
+_LOGISTIC_STEPS = 500
 
 # In standard errors. Among tens of thousands of words, anything less is reached by chance.
 _SURE = 4.0
@@ -50,7 +52,7 @@ class ToxicityOptions:
     steps: int = 250
     batch_texts: int = 32
     rate: float = 0.02
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.3
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -100,7 +102,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1: the highest score among all windows of the text.
+    """Add ``toxicity``, from 0 to 1: from the scores of all windows of the text.
 
     Nothing but the text counts, so equal texts score alike. A null or wordless text is one window of padding.
     Only the model, whose size its options bound, is broadcast, and no row is shuffled.
@@ -111,10 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         vocabulary, weights = shared.value
-        known = pd.Index(vocabulary)
-        readings = (_Reading(texts[part].to_pylist(), known, options) for part in chunks(texts, _BYTES_AT_ONCE))
-        logits = [reading.worst_windows(weights, reading.embed(weights))[1] for reading in readings]
-        return pa.array(gru.sigmoid(np.concatenate([np.zeros(0), *logits])))
+        summaries = _summaries(texts, pd.Index(vocabulary), weights, options)
+        return pa.array(gru.sigmoid((summaries * weights["text"]).sum(axis=1)))
 
     return docs.withColumn("toxicity", toxicity(text_of(text_col).cast("binary")))
 
@@ -150,15 +150,17 @@ class _Reading:
         spelling /= self.lengths[:, None]
         return np.pad(np.hstack([weights["words"].take(self.word_rows, 0), spelling]), ((0, 1), (0, 0)))
 
-    def worst_windows(self, weights: gru.Weights, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The highest-scoring window of each text, and its logit."""
+    def window_logits(self, weights: gru.Weights, vectors: np.ndarray) -> np.ndarray:
+        """The network's output for every window."""
         count = self.windows.shape[1]
         # Equal blocks make a window's rounding errors independent of the texts that are scored with it.
         filled = np.pad(self.windows, ((0, 0), (0, -count % _WINDOWS_AT_ONCE)))
         blocks = np.hsplit(filled, filled.shape[1] // _WINDOWS_AT_ONCE)
-        logits = np.concatenate([gru.forward(weights, vectors.take(block, 0).mT) for block in blocks])[:count]
-        worst = np.lexsort((logits, self.window_texts))[np.cumsum(self.window_counts) - 1]
-        return self.windows[:, worst], logits[worst]
+        return np.concatenate([gru.forward(weights, vectors.take(block, 0).mT) for block in blocks])[:count]
+
+    def worst_windows(self, logits: np.ndarray) -> np.ndarray:
+        """The highest-scoring window of each text."""
+        return self.windows[:, np.lexsort((logits, self.window_texts))[np.cumsum(self.window_counts) - 1]]
 
     def move_embeddings(self, weights: gru.Weights, windows: np.ndarray, change: np.ndarray) -> None:
         """Pass a ``change`` of the inputs for ``windows`` on to the embeddings they were made from."""
@@ -184,19 +186,45 @@ def _train(texts: Sequence[bytes], is_toxic: np.ndarray, options: ToxicityOption
     weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
     optimizer, known = gru.Adam(options.rate), pd.Index(vocabulary)
-    for _ in range(options.steps if 0 < is_toxic.sum() < len(texts) else 0):
+    has_both_labels = 0 < is_toxic.sum() < len(texts)
+    for _ in range(options.steps if has_both_labels else 0):
         batch, shares = _balanced_batch(is_toxic, options.batch_texts, random)
         reading = _Reading([texts[row] for row in batch], known, options)
         vectors, trace = reading.embed(weights), gru.Trace()
-        windows, _ = reading.worst_windows(weights, vectors)
+        windows = reading.worst_windows(reading.window_logits(weights, vectors))
         errors = gru.sigmoid(gru.forward(weights, vectors[windows].mT, trace)) - is_toxic[batch]
         gradients, by_inputs = gru.backward(weights, trace, errors * shares)
         optimizer.step(weights, gradients)
         # Plain gradient steps move a word in proportion to the evidence on it; Adam would memorise rare words.
         reading.move_embeddings(weights, windows, -options.embedding_rate * by_inputs)
+    weights["text"] = np.array([0, 1, 0], np.float32)
+    if has_both_labels:
+        summaries = _summaries(pa.array(texts, pa.large_binary()), known, weights, options)
+        weights["text"] = _fit_logistic(summaries, is_toxic, weights["text"])
     return ToxicityModel(options, vocabulary, weights)
 
 
+def _summaries(texts: pa.Array, vocabulary: pd.Index, weights: gru.Weights, options: ToxicityOptions) -> np.ndarray:
+    """For each text: 1, the logit of its worst window, and the log of one plus its number of toxic windows."""
+    summaries = np.ones((len(texts), 3))
+    for part in chunks(texts, _BYTES_AT_ONCE):
+        reading = _Reading(texts[part].to_pylist(), vocabulary, options)
+        logits = reading.window_logits(weights, reading.embed(weights))
+        firsts = np.cumsum(reading.window_counts) - reading.window_counts
+        summaries[part, 1] = np.maximum.reduceat(logits, firsts)
+        summaries[part, 2] = np.log1p(np.add.reduceat(gru.sigmoid(logits) ** 2, firsts))
+    return summaries
+
+
+def _fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Logistic regression with a unit penalty on leaving ``prior``, by steps that can never overshoot."""
+    most_curvature = inputs.T @ inputs / 4 + np.eye(len(prior))
+    fitted = prior.astype(float)
+    for _ in range(_LOGISTIC_STEPS):
+        fitted -= np.linalg.solve(most_curvature, inputs.T @ (gru.sigmoid(inputs @ fitted) - outcomes) + fitted - prior)
+    return fitted.astype(prior.dtype)
+
+
 def _balanced_batch(is_toxic: np.ndarray, size: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """As many toxic as clean examples, with the weights that restore their true proportions."""
     half = max(size // 2, 1)
