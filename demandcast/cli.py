@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from demandcast import plans
 from demandcast.plans.project import CALENDAR_SETTINGS, WORK_DIR_SETTING, Project
-from demandcast.plans.raw_files import import_files
+from demandcast.plans.raw_files import import_files, imported_members
 from demandcast.session import build_session
 from demandcast.sources.folder import Folder
 
@@ -87,6 +87,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     load.add_argument("data_dir", metavar="DATA_DIR")
     for kind in ("history", "requests", "products", "depots"):
         load.add_argument(f"--{kind}", required=True, metavar="PATH", help=f"the CSV file or folder of {kind}")
+    load.add_argument("--replace", action="store_true", help="replace an earlier import in DATA_DIR")
     load.add_argument(
         "--header",
         action="append",
@@ -112,7 +113,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif args.command == "import":
         spark = build_session()
         paths = (args.history, args.requests, args.products, args.depots, args.data_dir)
-        import_files(*(Folder(spark, path) for path in paths), header_names=dict(args.header))
+        import_files(*(Folder(spark, path) for path in paths), header_names=dict(args.header), replace=args.replace)
+        imported_members(Folder(spark, args.data_dir)).groupBy("kind", "is_listed").count().show()
     else:
         try:
             options = job_options(jobs[args.job], args.set)

@@ -1,4 +1,4 @@
-"""The hashing trick: key values and their combinations as slots of a fixed-size linear model."""
+"""Hashes: digests of tables, and key values and their combinations as slots of a fixed-size linear model."""
 
 from __future__ import annotations
 
@@ -30,6 +30,12 @@ def choices(items: Sequence[T], sizes: Sequence[int]) -> list[tuple[T, ...]]:
     return [tuple(items[place] for place in chosen) for chosen in places]
 
 
+def table_digest(columns: str) -> Column:
+    """An aggregate that changes with the rows of a table or group, whatever their order. ``columns`` is SQL."""
+    row_hash = f"CAST(xxhash64(string(struct({columns}))) AS decimal(20))"
+    return F.expr(f"concat_ws('-', count(*), sum({row_hash}))")
+
+
 @dataclass(frozen=True)
 class SlotHashing:
     """How rows map to ``2 ** slot_bits`` slots. A model can only be scored with the hashing it was learned with."""

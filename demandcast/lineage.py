@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from demandcast.sources.folder import Folder
 
 _LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 _shared_dir_lock = threading.Lock()
+_scoped_tables: ContextVar[list[Folder] | None] = ContextVar("scoped_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -36,11 +38,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a new table in the shared folder that lasts as long as the application.
 
     Unlike a checkpoint, the table can be read by column, and its true size is known when a join is planned.
+    Inside a :func:`scratch_scope` it lasts only as long as that.
     """
     scratch = shared_folder(rows.sparkSession) / "demandcast-scratch" / uuid.uuid4().hex
+    if (scoped := _scoped_tables.get()) is not None:
+        scoped.append(scratch)
     return scratch.write_temporary(rows)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block when it ends, as a loop or stream must."""
+    tables: list[Folder] = []
+    outer = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for table in tables:
+            table.discard()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)

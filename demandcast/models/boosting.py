@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,12 +18,15 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.models.fitting import sql_double
+from demandcast.lineage import cached, checkpoint
 from demandcast.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
+PLAIN_ERROR = "prediction - label"
+
 _TREE_SUM = "_tree_sum"
+_ROUNDS_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
@@ -86,11 +90,14 @@ class Booster:
         return cls(trees=GBTRegressionModel.load((folder / "trees").path) if curve else None, curve=curve, **saved)
 
 
-def boost(examples: DataFrame, held_out: Column, settings: BoostingSettings) -> Booster:
+def boost(examples: DataFrame, held_out: Column, settings: BoostingSettings, error: str = PLAIN_ERROR) -> Booster:
     """Fit cached ``examples`` with ``features`` and ``label``, validating on those that are ``held_out``.
 
-    With patience, only the trees up to the best round are kept. Residuals always derive from the examples and
-    the trees so far, so their lineage stays one step long however many rounds there are.
+    Rounds are judged by the root mean square of ``error``, which is SQL over ``prediction`` and ``label``. With
+    patience, only the trees up to the best round are kept.
+
+    The rows carry their running prediction, so each tree meets each row once. A checkpoint every few rounds bounds
+    the work that a lost partition costs.
     """
     spark = examples.sparkSession
     marked = examples.select("features", "label", held_out.alias("held_out"))
@@ -102,30 +109,30 @@ def boost(examples: DataFrame, held_out: Column, settings: BoostingSettings) ->
 
     trees: list[DecisionTreeRegressionModel] = []
     curve: list[RoundError] = []
-    residuals = _residuals(marked.withColumn(_TREE_SUM, F.lit(0.0)), base)
-    try:
+    errors = [f"sqrt(avg(pow({error}, 2)) FILTER (WHERE {rows}))" for rows in ("NOT held_out", "held_out")]
+    scored = marked.withColumn("prediction", F.lit(base))
+    with ExitStack() as caches:
         for round_no in range(1, settings.max_rounds + 1):
-            trees.append(_grow_tree(residuals.where("NOT held_out"), settings, round_no))
-            residuals.unpersist()
-            summed = DataFrame(_sum_of(spark, trees, settings.learning_rate).transform(marked._jdf), spark)
-            residuals = _residuals(summed, base).persist()
-            curve.append(RoundError(round_no, *residuals.selectExpr(_rmse("NOT held_out"), _rmse("held_out")).first()))
+            if round_no % _ROUNDS_PER_CHECKPOINT == 0:
+                scored = checkpoint(scored)
+            residuals = scored.where("NOT held_out").selectExpr("features", "label - prediction AS residual")
+            trees.append(_grow_tree(residuals, settings, round_no))
+            # The last round's rows stay cached until this round's have been computed from them.
+            with caches.pop_all():
+                scored = caches.enter_context(cached(_add_tree(scored, trees[-1], settings.learning_rate)))
+                curve.append(RoundError(round_no, *scored.selectExpr(*errors).first()))
             log.info("Boosting round %d: training error %s, validation error %s", *curve[-1])
             if settings.patience and round_no - best_round(curve) >= settings.patience:
                 break
-    finally:
-        residuals.unpersist()
     kept = trees[: best_round(curve)] if settings.patience else trees
     model = GBTRegressionModel(_sum_of(spark, kept, settings.learning_rate)).setPredictionCol(_TREE_SUM)
     return Booster(base, model, tuple(curve), train_rows, valid_rows)
 
 
-def _residuals(summed: DataFrame, base: float) -> DataFrame:
-    return summed.selectExpr("features", "held_out", f"label - ({_TREE_SUM} + {sql_double(base)}) AS residual")
-
-
-def _rmse(condition: str) -> str:
-    return f"sqrt(avg(residual * residual) FILTER (WHERE {condition}))"
+def _add_tree(scored: DataFrame, tree: DecisionTreeRegressionModel, weight: float) -> DataFrame:
+    spark = scored.sparkSession
+    stepped = DataFrame(_sum_of(spark, [tree], weight).transform(scored._jdf), spark)
+    return stepped.selectExpr("features", "label", "held_out", f"prediction + {_TREE_SUM} AS prediction")
 
 
 def _grow_tree(residuals: DataFrame, settings: BoostingSettings, round_no: int) -> DecisionTreeRegressionModel:

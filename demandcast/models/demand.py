@@ -6,14 +6,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.measures import is_finite, log_demand, restore_demand
 from demandcast.lineage import cached
-from demandcast.models.boosting import Booster, BoostingSettings, boost
+from demandcast.models.boosting import PLAIN_ERROR, Booster, BoostingSettings, boost
 from demandcast.models.fitting import as_vector, laid_out_for_fitting
-from demandcast.models.scaling import FeatureScaling
+from demandcast.models.scaling import FeatureScaling, scale_by_weekly_maxima
 from demandcast.operators.sampling import held_out_at_random, sample_exactly
 from demandcast.schema import FEATURES
 from demandcast.session import concurrently
@@ -22,19 +23,31 @@ from demandcast.sources.folder import Folder
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What a model learns from: its inputs, the scale of its label, and which rows it uses and holds out."""
+    """What a model learns from: its inputs, the scale of its label, and which rows it uses and holds out.
+
+    Rounds are judged by their error on the scale of the label, or with ``stop_by_rmsle`` by the logarithmic error
+    of their forecasts, which makes models of different scales comparable.
+    """
 
     features: tuple[str, ...] = FEATURES
     log_label: bool = True
     scale_by_max: bool = False
     sample_share: float = 1.0
     valid_share: float = 0.2
+    stop_by_rmsle: bool = False
     boosting: BoostingSettings = BoostingSettings()
 
+    @property
+    def error(self) -> str:
+        """SQL for the error of a ``prediction``. In the logarithmic error, a negative forecast counts as 0."""
+        if not self.stop_by_rmsle:
+            return PLAIN_ERROR
+        return "greatest(prediction, 0) - label" if self.log_label else "log1p(greatest(prediction, 0)) - log1p(label)"
+
     def examples(self, training: DataFrame) -> DataFrame:
         """The training rows that can be learned from, with their ``label`` and ``is_valid``."""
         label = log_demand() if self.log_label else F.col("demand")
-        rows = training.withColumn("label", label).where(is_finite("label"))
+        rows = training.withColumn("label", label).where(is_finite(log_demand() if self.stop_by_rmsle else label))
         if self.sample_share < 1:
             rows = sample_exactly(rows, self.sample_share, self.boosting.seed)
         return rows.withColumn("is_valid", held_out_at_random(self.valid_share, self.boosting.seed))
@@ -60,7 +73,7 @@ class DemandModel:
         """Fit rows from :meth:`ModelSpec.examples`. ``scaling`` summarizes ``spec.features``."""
         prepared = with_inputs(examples, scaling, spec.scale_by_max).select("row_id", "features", "label", "is_valid")
         with cached(laid_out_for_fitting(prepared)) as rows:
-            booster = boost(rows, F.col("is_valid"), spec.boosting)
+            booster = boost(rows, F.col("is_valid"), spec.boosting, spec.error)
         return cls(scaling, booster, spec.log_label, spec.scale_by_max)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -71,6 +84,17 @@ class DemandModel:
         """Add ``demand``, the prediction in units."""
         return _in_units(self.predict(rows), self.log_label)
 
+    def forecast_by_weekly_maxima(self, rows: DataFrame) -> DataFrame:
+        """Add ``scaled_features``, each over its maximum in the row's own week, and the ``demand`` for those.
+
+        That suits a week whose level has shifted as a whole. ``rows`` are read twice.
+        """
+        if not self.scale_by_max:
+            raise ValueError("Only a model fitted with scale_by_max can score features that are scaled by maxima.")
+        scaled = scale_by_weekly_maxima(self.scaling.fill(rows), self.scaling.names, "scaled_features")
+        predicted = self.booster.predict(scaled.withColumn("features", array_to_vector("scaled_features")))
+        return _in_units(predicted.drop("features"), self.log_label)
+
     def save(self, folder: Folder) -> None:
         """Write the model into ``folder``."""
         self.scaling.save(folder)

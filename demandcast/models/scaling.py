@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.models.fitting import sql_double
+from demandcast.models.fitting import sql_array, sql_double
 from demandcast.sources.folder import Folder
 
 
@@ -118,5 +118,13 @@ def standardize_within_weeks(
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *standardized]))
 
 
+def scale_by_weekly_maxima(rows: DataFrame, names: Sequence[str], output: str) -> DataFrame:
+    """Add an array of the filled features, each over its largest signed value in the same week; 0 if that is 0."""
+    # One row per week.
+    maxima = F.broadcast(rows.groupBy("week").agg(F.struct(*(F.max(name).alias(name) for name in names)).alias("_max")))
+    scaled = sql_array(f"coalesce(try_divide({name}, _max.{name}), 0)" for name in names)
+    return rows.join(maxima, "week").selectExpr(*rows.columns, f"{scaled} AS {output}")
+
+
 def _finite(name: str) -> str:
     return f"IF(abs(double(`{name}`)) < double('inf'), double(`{name}`), NULL)"

@@ -1,9 +1,9 @@
-"""Judging and choosing tree settings by cross-validation."""
+"""Judging and choosing tree settings by cross-validation, and models by their error on held-out sales."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.errors import rmsle
-from demandcast.lineage import cached
+from demandcast.functions.measures import not_negative
+from demandcast.lineage import cached, materialize
 from demandcast.models.boosting import Booster, BoostingSettings, boost
-from demandcast.models.demand import with_inputs
+from demandcast.models.demand import DemandModel, with_inputs
 from demandcast.models.fitting import laid_out_for_fitting
 from demandcast.models.scaling import FeatureScaling
+from demandcast.operators.forecasts import union_all
 from demandcast.operators.sampling import random_fold
 from demandcast.session import concurrently, local_frame
 
@@ -40,6 +42,24 @@ class RmsleEvaluator(Evaluator, HasLabelCol, HasPredictionCol):
         return False
 
 
+def compare_models(models: Mapping[str, DemandModel], sales: DataFrame) -> DataFrame:
+    """Each ``candidate``'s ``forecast``, never negative, for held-out sales with their features, and its ``rmsle``.
+
+    The lowest error ``is_best``, and of equal ones the first by name.
+    """
+    evaluator = RmsleEvaluator(labelCol="actual", predictionCol="forecast")
+
+    def judge(name: str) -> tuple[float, str, DataFrame]:
+        scored = models[name].forecast(sales.withColumnRenamed("demand", "actual")).withColumn("candidate", F.lit(name))
+        kept = materialize(scored.select("candidate", "row_id", "actual", not_negative("demand").alias("forecast")))
+        return evaluator.evaluate(kept), name, kept
+
+    judged = concurrently(sales.sparkSession, [partial(judge, name) for name in sorted(models)])
+    _, best, _ = min(judged)
+    compared = union_all(rows.withColumn("rmsle", F.lit(error)) for error, _, rows in judged)
+    return compared.withColumn("is_best", F.col("candidate") == best)
+
+
 def cross_validate(examples: DataFrame, scaling: FeatureScaling, settings: BoostingSettings, folds: int) -> DataFrame:
     """The error after every round, on each fold and on the other folds, which the model was fitted to."""
     [boosters] = _fit_folds(examples, scaling, [settings], folds)

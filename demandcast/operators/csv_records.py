@@ -91,8 +91,8 @@ def infer_types(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     if unknown:
         raise ValueError(f"Cannot override to {sorted(unknown)}; use string or one of {_NUMBER_TYPES}.")
     headers = measured(_headers(lines))
-    data_lines = _split(over_all_cores(lines.where("line_no != 1 AND line != ''")))
-    data = lookup(data_lines, headers.drop("names"), ["file_id"], "line_no", "inner", like=lines)
+    data_lines = over_all_cores(lines.where("line_no != 1 AND line != ''"))
+    data = _split(lookup(data_lines, headers.drop("names"), ["file_id"], "line_no", "inner", like=lines))
     tallies = (
         data.where("array_size(fields) = field_count")
         .select("file_id", F.posexplode("fields"))
@@ -151,7 +151,7 @@ def _with_values(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
         for column in columns
     }
     headers = measured(_headers(lines).withColumns(places).drop("names"))
-    bound = lookup(_split(over_all_cores(lines)), headers, ["file_id"], "line_no", like=lines)
+    bound = _split(lookup(over_all_cores(lines), headers, ["file_id"], "line_no", like=lines))
     texts = [f"{_text(column)} AS {column.name}_text" for column in columns]
     values = [f"{parse_number(f'{column.name}_text', column.sql_type)} AS {column.name}" for column in columns]
     return bound.selectExpr("*", *texts).selectExpr("*", *values)
@@ -173,7 +173,7 @@ def _computed_once(*columns: str) -> str:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(*PLACE, "line", _computed_once(f"{split_fields('line')} AS fields"))
+    return lines.selectExpr("*", _computed_once(f"{split_fields('line')} AS fields"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

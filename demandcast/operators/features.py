@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.dimensions import attach_activity, attach_products
-from demandcast.operators.panel import LagOptions, lag_features, with_lag_features
+from demandcast.operators.panel import PRIOR_COUNT, LagOptions, lag_features, with_lag_features
 from demandcast.operators.skew import HotKeys, lookup, measured, narrowed
 from demandcast.schema import CELL, FEATURES, FIVE_KEYS, PAIR
 
@@ -46,6 +48,22 @@ def requests_with_lags(
     return with_lag_features(timeline(sales, requests), options, hot_pairs).drop("demand")
 
 
+def advance_lags(
+    lagged: DataFrame, later_sales: DataFrame, options: LagOptions = LagOptions(), hot_pairs: HotKeys | None = None
+) -> DataFrame:
+    """Bring requests that have lag features and ``prior_count`` up to date with sales of weeks they did not cover."""
+    known = {name: f"known_{name}" for name in (*options.columns, PRIOR_COUNT)}
+    both = with_lag_features(timeline(later_sales, lagged.withColumnsRenamed(known)), options, hot_pairs, counted=True)
+    total = {name: F.col(name) + F.col(before) for name, before in known.items()}
+    lags = {f"lag{lag}": total[f"lag{lag}"] for lag in options.offsets}
+    priors = {
+        "sum_of_lag_features": reduce(operator.add, lags.values()),
+        "sum_of_prior_demand": total["sum_of_prior_demand"],
+        "mean_of_prior_demand": F.zeroifnull(F.try_divide(total["sum_of_prior_demand"], total[PRIOR_COUNT])),
+    }
+    return both.withColumns(lags | priors).drop("demand", PRIOR_COUNT, *known.values())
+
+
 def timeline(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests, marked ``is_target``, together with the cell and demand of at least their pairs' sales."""
     past = narrowed(sales.selectExpr(*CELL, "demand", "false AS is_target"), requests, PAIR)
@@ -57,6 +75,11 @@ def lags_affected_by(late: DataFrame, sales: DataFrame, options: LagOptions = La
 
     Those are a pair's cells from its earliest late week on. Other pairs are not computed.
     """
-    since = measured(late.groupBy(*PAIR).agg(F.min("week").alias("since_week")))
-    lags = lag_features(lookup(sales, since, PAIR, "row_id", "left_semi"), options)
-    return lags.join(since, list(PAIR)).where("week >= since_week").drop("since_week")
+    pairs = measured(late.select(*PAIR).distinct())
+    return cells_affected_by(late, lag_features(lookup(sales, pairs, PAIR, "row_id", "left_semi"), options))
+
+
+def cells_affected_by(late: DataFrame, cells: DataFrame) -> DataFrame:
+    """Those of ``cells`` that lie in or after the earliest ``late`` week of their pair."""
+    since = late.groupBy(*PAIR).agg(F.min("week").alias("since_week"))
+    return cells.join(since, list(PAIR)).where("week >= since_week").drop("since_week")

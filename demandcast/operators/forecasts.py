@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from demandcast.lineage import materialize
 from demandcast.operators.cleaning import in_weeks
-from demandcast.operators.features import requests_with_lags, timeline
-from demandcast.operators.panel import LagOptions
+from demandcast.operators.features import advance_lags, requests_with_lags, timeline
+from demandcast.operators.panel import PRIOR_COUNT, LagOptions, with_lag_features
 from demandcast.operators.skew import HotKeys
 from demandcast.schema import CELL, FEATURES, FIVE_KEYS, PAIR
 
@@ -61,19 +61,23 @@ def forecast_recursively(
 ) -> DataFrame:
     """Score the requests of ``weeks`` in ascending order, each week's forecasts being history for the next.
 
-    Forecasts go in unrounded, one row per request. Every week is materialized, so the plan does not deepen
-    and a lost executor never causes an earlier week to be scored again.
+    The sales before the first week are shuffled once, to give all requests the features that those sales imply.
+    Each later week adds only what has come since: the forecasts, unrounded and one row per request, and any sales
+    of those weeks. Every week is materialized, so a lost executor never causes one to be scored again.
     """
     if not weeks:
         return score(requests_with_lags(sales, requests.limit(0), options))
-    hot_pairs = HotKeys.find(timeline(sales, requests), PAIR)
-    known = sales.select(*CELL, "demand")
-    forecasts = []
-    for week in sorted(weeks):
-        earlier = known.where(F.col("week") < week)
-        scored = materialize(score(requests_with_lags(earlier, in_weeks(requests, [week]), options, hot_pairs)))
-        known = known.unionByName(scored.select(*CELL, "demand"))
-        forecasts.append(scored)
+    first, *later = sorted(weeks)
+    settled = timeline(sales.where(F.col("week") < first), in_weeks(requests, weeks))
+    lagged = materialize(with_lag_features(settled, options, counted=True).drop("demand"))
+    forecasts = [materialize(score(in_weeks(lagged, [first]).drop(PRIOR_COUNT)))]
+    if later:
+        since = materialize(sales.where(F.col("week").between(first, later[-1] - 1)).select(*CELL, "demand"))
+        hot_pairs = HotKeys.find(timeline(since, lagged), PAIR)
+    for week in later:
+        since = since.unionByName(forecasts[-1].select(*CELL, "demand"))
+        advanced = advance_lags(in_weeks(lagged, [week]), since.where(F.col("week") < week), options, hot_pairs)
+        forecasts.append(materialize(score(advanced)))
     return union_all(forecasts)
 
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from demandcast.lineage import materialize
-from demandcast.session import local_frame
+from demandcast.operators.skew import fits_broadcast, measured
 
 _HISTOGRAM_BITS = 13
 
@@ -25,24 +23,50 @@ def number_runs(rows: DataFrame, run: Sequence[str], within: Sequence[str] = ())
     """Number rows that already lie in order, in stretches that each belong to one task.
 
     The ``run`` columns name and order the stretches. ``row_no`` starts at 1 for each value of the ``within``
-    columns, and ``group_no`` numbers those values. Only the length of each stretch leaves the executors, so
-    the offsets are no more than the file splits or partitions that Spark itself keeps a list of.
+    columns, and ``group_no`` numbers those values. The rows stay where they are, and only the lengths of the
+    stretches, one for each file split or partition, are summed up in order.
     """
     keys = [*within, *run]
     stored = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    stretches = sorted(stored.groupBy(*keys).agg(F.min("_place"), F.count("*")).collect())
-    offsets = []
-    for group_no, (_, group) in enumerate(groupby(stretches, lambda row: row[: len(within)]), start=1):
-        next_no = 1
-        for *key, first_place, length in group:
-            offsets.append((*key, group_no, next_no - first_place))
-            next_no += length
-    added = [StructField("group_no", LongType()), StructField("_offset", LongType())]
-    schema = StructType([*(stored.schema[name] for name in keys), *added])
-    joined = stored.join(F.broadcast(local_frame(rows.sparkSession, offsets, schema)), keys)
+    stretches = stored.groupBy(*keys).agg(F.min("_place").alias("_first"), F.count("*").alias("_length"))
+    last_no = F.sum("_length").over(Window.partitionBy(*within).orderBy(*run))
+    group_no = F.dense_rank().over(Window.orderBy(*within)) if within else F.lit(1)
+    offset = last_no - F.col("_length") - F.col("_first") + 1
+    offsets = measured(stretches.select(*keys, group_no.cast("bigint").alias("group_no"), offset.alias("_offset")))
+    joined = stored.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, keys)
     return joined.withColumn("row_no", F.col("_place") + F.col("_offset")).drop("_place", "_offset")
 
 
+def values_at_ranks(rows: DataFrame, column: str, ranks: Sequence[int]) -> list:
+    """The values of ``column`` at the given places in its order, counted from 1, ascending."""
+    if not ranks:
+        return []
+    found = number_rows(rows.select(column), [column]).where(F.col("row_no").isin(*ranks))
+    return sorted(row[column] for row in found.collect())
+
+
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """For each numeric column with n values, those at the places ``ceil(k * n / parts)``, k from 1 to ``parts - 1``.
+
+    Equal values are counted before the shuffle. The counts are cut into ranges of values, and running totals are
+    taken within each range and over the ranges, so no task sorts a whole column.
+    """
+    values = rows.select(*(F.col(name).cast("double") for name in columns)).unpivot([], list(columns), "name", "value")
+    counts = values.where("value IS NOT NULL").groupBy("name", "value").count()
+    ranged = materialize(counts.repartitionByRange("name", "value").withColumn("range_no", F.spark_partition_id()))
+    ranges = ranged.groupBy("name", "range_no").agg(
+        F.expr("sum(sum(count)) OVER (PARTITION BY name ORDER BY range_no) - sum(count) AS before"),
+        F.expr("sum(sum(count)) OVER (PARTITION BY name) AS total"),
+    )
+    through = "before + sum(count) OVER (PARTITION BY name, range_no ORDER BY value) AS through"
+    reached = f"least(through * {parts} div total, {parts - 1}) - (through - count) * {parts} div total AS reached"
+    found = ranged.join(ranges, ["name", "range_no"]).selectExpr("*", through).selectExpr("name", "value", reached)
+    quantiles: dict[str, list[float]] = {name: [] for name in columns}
+    for name, value, times in sorted(found.where("reached > 0").collect()):
+        quantiles[name] += [value] * times
+    return quantiles
+
+
 def value_at_rank(rows: DataFrame, value: Column, rank_for: Callable[[int], int]) -> int | None:
     """The exact k-th smallest ``value``, a bigint, where k is ``rank_for(row count)``; None if k is 0.
 

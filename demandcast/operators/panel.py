@@ -24,6 +24,7 @@ from demandcast.schema import CELL, PAIR
 LAST_LAG = 4
 FREQUENCY = "product_client_pairs_freq"
 COPIES = "copies"
+PRIOR_COUNT = "prior_count"
 
 # Client first: it has far more values than product, so the sort seldom has to look at a second column.
 _BY_PAIR = "PARTITION BY client_id, product_id"
@@ -83,21 +84,23 @@ def lag_features(sales: DataFrame, options: LagOptions = LagOptions()) -> DataFr
 
 
 def with_lag_features(
-    rows: DataFrame, options: LagOptions = LagOptions(), hot_pairs: HotKeys | None = None
+    rows: DataFrame, options: LagOptions = LagOptions(), hot_pairs: HotKeys | None = None, *, counted: bool = False
 ) -> DataFrame:
     """The rows marked ``is_target``, with the demand that all ``rows`` show for their pair in earlier weeks.
 
-    The frequency feature counts the target rows of a cell.
+    The frequency feature counts the target rows of a cell. If ``counted``, ``prior_count`` says how many values
+    lie behind the prior sum and mean.
     """
     if hot_pairs is None:
         hot_pairs = HotKeys.find(rows, PAIR)
-    columns = [*(name for name in rows.columns if name != "is_target"), *options.columns]
+    added = [*options.columns, PRIOR_COUNT] if counted else options.columns
+    columns = [*(name for name in rows.columns if name != "is_target"), *added]
     targets = _look_back(_ordinary_tallies(rows, hot_pairs), options).where("is_target").selectExpr(*columns)
     if not hot_pairs:
         return targets
     lags = _look_back(_hot_cells(rows, hot_pairs), options).where("target_count > 0")
     # One row per target week of a hot pair, and there are at most two hot pairs per shuffle partition.
-    per_cell = F.broadcast(lags.selectExpr(*CELL, *options.columns))
+    per_cell = F.broadcast(lags.selectExpr(*CELL, *added))
     crowded = rows.where(hot_pairs.matches).where("is_target").join(per_cell, list(CELL))
     return targets.unionByName(crowded.selectExpr(*columns))
 
@@ -217,5 +220,6 @@ def _look_back(tallies: DataFrame, options: LagOptions) -> DataFrame:
         *(f"coalesce({level}, 0) AS lag{lag}" for lag, level in levels.items()),
         f"coalesce({total(f'{scale}_sum', 'UNBOUNDED', options.first_lag)}, 0) AS sum_of_prior_demand",
         f"coalesce({mean('UNBOUNDED', options.first_lag)}, 0) AS mean_of_prior_demand",
+        f"coalesce({total(f'{scale}_count', 'UNBOUNDED', options.first_lag)}, 0) AS {PRIOR_COUNT}",
         f"{total('target_count', 0, 0)} AS {FREQUENCY}",
     ).selectExpr("*", f"{' + '.join(f'lag{lag}' for lag in options.offsets)} AS sum_of_lag_features")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,3 +82,21 @@ def _flag_absent(rows: DataFrame, known: Mapping[str, DataFrame], row_key: str,
     for flag, keys in known.items():
         rows = lookup(rows, keys.withColumn(flag, F.lit(False)), keys.columns, row_key, like=like)
     return rows.fillna(dict.fromkeys(known, True))
+
+
+def member_usage(sales: DataFrame, requests: DataFrame, products: DataFrame, depots: DataFrame) -> DataFrame:
+    """Each product and depot that any table names: whether it is listed, its label, and its sales and requests."""
+    members = "stack(2, 'product', product_id, 'depot', depot_id) AS (kind, member_id)"
+    mentions = [
+        sales.selectExpr(members, "true AS sold"),
+        requests.selectExpr(members, "true AS asked"),
+        products.selectExpr("'product' AS kind", "product_id AS member_id", "true AS listed", "product_name AS label"),
+        depots.selectExpr("'depot' AS kind", "depot_id AS member_id", "true AS listed", "town AS label", "province"),
+    ]
+    by_member = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions).groupBy("kind", "member_id")
+    return by_member.agg(
+        F.expr("count(listed) > 0 AS is_listed"),
+        *(F.expr(f"nullif(get(collect_list({text}), 0), '') AS {text}") for text in ("label", "province")),
+        F.count("sold").alias("history_rows"),
+        F.count("asked").alias("requests"),
+    )

@@ -12,7 +12,7 @@ from demandcast.lineage import materialize
 from demandcast.operators import dimensions, panel
 from demandcast.operators.baseline import backoff_means
 from demandcast.operators.cleaning import in_weeks, known_before
-from demandcast.operators.features import lags_affected_by, requests_with_lags
+from demandcast.operators.features import cells_affected_by, requests_with_lags
 from demandcast.operators.forecasts import extended_history
 from demandcast.operators.panel import LagOptions
 from demandcast.operators.quality import mark_late
@@ -21,7 +21,6 @@ from demandcast.plans.project import Project
 from demandcast.schema import CELL
 from demandcast.session import concurrently
 from demandcast.sources.csv_files import write_table
-from demandcast.sources.partitioned import UpsertTable
 
 
 def weekly_pair_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,18 +128,15 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_late_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work late sales into a stored table of lag features, and return the rows that this touched.
+    """Work late sales into a stored table of lag features, and return the rows that late sales have touched.
 
     The table starts as the features of the sales that came on time. ``is_new`` marks rows it did not have.
     """
     project = Project(spark, data_dir)
     sales = mark_late(project.sales)
-    table = UpsertTable(project.stored("lag_features", stored.SALES), CELL)
-    on_time, refreshed = 0, 1
-    if on_time not in table.versions():
-        table.upsert(panel.lag_features(sales.where("NOT is_late")), on_time)
     late = materialize(sales.where("is_late").groupBy(*CELL).agg(F.count("*").alias("late_rows")))
-    table.upsert(lags_affected_by(late, project.sales), refreshed)
+    table = stored.lag_table(project, on_time=sales.where("NOT is_late"), late=late)
 
     is_new = F.col("late_rows").eqNullSafe(F.col(panel.FREQUENCY)).alias("is_new")
-    return table.changes(refreshed).join(late, list(CELL), "left").select(*CELL, is_new, *project.lags.columns)
+    touched = cells_affected_by(late, table.read())
+    return touched.join(late, list(CELL), "left").select(*CELL, is_new, *project.lags.columns)

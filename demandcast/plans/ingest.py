@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from demandcast.functions.hashing import SlotHashing
 from demandcast.functions.measures import log_demand, or_zero
 from demandcast.operators import csv_records
-from demandcast.operators.cleaning import in_weeks, weeks_of
 from demandcast.operators.csv_columns import HISTORY_COLUMNS, LEARNER_COLUMNS, selected_columns
 from demandcast.operators.csv_records import judge_lines
 from demandcast.operators.forecasts import union_all
 from demandcast.plans.project import Project
-from demandcast.plans.stored import SALES
 from demandcast.session import concurrently
 from demandcast.sources.loading import load_history, load_requests
 from demandcast.sources.partitioned import PartitionedTable
@@ -80,14 +78,12 @@ def hashed_csv_records(spark: SparkSession, data_dir: str, hashing: SlotHashing
 def append_history_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a stored history one week at a time, and sum up what it holds for each week.
 
-    Weeks that are already stored are left alone. The latest week is always loaded again, which is how a run
-    ends up whole wherever the one before it stopped.
+    The table stays in one place as the history grows. A stored week is left alone unless its rows have changed,
+    as they do when late sales arrive. The latest week is always loaded again, which does no harm.
     """
     project = Project(spark, data_dir)
-    table = PartitionedTable(project.stored("history_by_week", SALES))
-    weeks = weeks_of(project.sales) or [project.calendar.last_week]
-    for week in [*sorted(set(weeks) - set(table.complete_parts())), weeks[-1]]:
-        table.replace(week, in_weeks(project.sales, [week]))
+    table = PartitionedTable(project.growing("history_by_week"))
+    table.synchronize(project.sales)
 
     # The window runs over one row per week.
     so_far = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)

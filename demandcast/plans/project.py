@@ -6,7 +6,6 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import cache, cached_property
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +27,22 @@ CALENDAR_SETTINGS = {
     "horizon": "spark.demandcast.horizon",
 }
 
-
-def fingerprint(*ingredients: object) -> str:
-    """A short name that changes with the ``ingredients`` of a result and with the code that computes it."""
-    return hashlib.sha256(repr((_library_digest(), ingredients)).encode()).hexdigest()[:12]
+# The kinds of stored result whose columns or meaning have changed, with their current version. All others are at 1.
+# Raise a kind's version with such a change, and the versions of the kinds that are built from it.
+FORMAT_VERSIONS = {
+    "online": 2,
+    "online_caught_up": 2,
+    "online_forecast": 2,
+    "stream_online_learning": 2,
+    "stream_online_scoring": 2,
+    "stream_weekly_pair_demand": 2,
+}
 
 
-@cache
-def _library_digest() -> str:
-    digest, pending = hashlib.sha256(), [files("demandcast")]
-    while pending:
-        entry = pending.pop()
-        if entry.is_dir():
-            pending += sorted(entry.iterdir(), key=lambda child: child.name)
-        elif entry.name.endswith(".py"):
-            digest.update(entry.read_bytes())
-    return digest.hexdigest()
+def stored_name(kind: str, *ingredients: object) -> str:
+    """A folder name that changes with the ``ingredients`` of a result and with the format version of its kind."""
+    described = repr((FORMAT_VERSIONS.get(kind, 1), ingredients))
+    return f"{kind}-{hashlib.sha256(described.encode()).hexdigest()[:12]}"
 
 
 class Project:
@@ -73,7 +72,11 @@ class Project:
 
     def stored(self, name: str, inputs: Sequence[str], *options: object) -> Folder:
         """The place of a table or model that is reused for as long as its input tables and options stay the same."""
-        return self.home / "stored" / f"{name}-{fingerprint(*map(self._signature, inputs), *options)}"
+        return self.home / "stored" / stored_name(name, *map(self._signature, inputs), *options)
+
+    def growing(self, name: str, *options: object) -> Folder:
+        """The place of a table that outlives changes to its inputs, and is brought up to date where it lies."""
+        return self.stored(name, (), *options)
 
     @cached_property
     def sales(self) -> DataFrame:

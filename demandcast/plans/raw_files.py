@@ -13,28 +13,35 @@ from pyspark.sql.types import StructType
 from demandcast.lineage import materialize
 from demandcast.operators.baseline import Lookups, backoff_forecast
 from demandcast.operators.csv_columns import HISTORY_COLUMNS, REQUEST_COLUMNS, renamed
-from demandcast.plans.project import fingerprint
+from demandcast.operators.quality import member_usage
+from demandcast.plans.project import stored_name
 from demandcast.plans.publish import publish_forecast
 from demandcast.plans.stored import lookups_in
 from demandcast.schema import DEPOTS, HISTORY, PRODUCTS, REQUESTS
 from demandcast.session import concurrently
 from demandcast.sources.csv_files import read_table
 from demandcast.sources.folder import Folder
-from demandcast.sources.inputs import input_location
-from demandcast.sources.loading import lines_at, load_history, load_requests
+from demandcast.sources.inputs import input_location, read_input
+from demandcast.sources.loading import lines_at, load_history, load_history_once, load_requests
 
 log = logging.getLogger(__name__)
 
 # A row id holds the file's number above the line's, which leaves room for 68 billion lines in a file.
 _LINE_BITS = 36
 
+_IMPORT_NOTE = "_imported_from.json"
+
 
 def forecast_from_files(history: Folder, requests: Folder, output: Folder) -> DataFrame:
-    """Load both kinds of file, and write the baseline forecast, the lookups and the quarantines below ``output``."""
+    """Load both kinds of file, and write the baseline forecast, the lookups and the quarantines below ``output``.
+
+    Sales files are parsed only if they have changed, or if their load did not run to its end.
+    """
 
     def lookups() -> Lookups:
-        sales = load_history(lines_at(history), output / "history_files").records
-        return lookups_in(output / f"lookups-{fingerprint(history.signature())}", sales)
+        signature = history.signature()
+        sales = load_history_once(history, signature, output / "history_files").records
+        return lookups_in(output / stored_name("lookups", signature), sales)
 
     means, loaded = concurrently(
         output.spark, [lookups, lambda: load_requests(lines_at(requests), output / "request_files")]
@@ -51,17 +58,20 @@ def import_files(
     depots: Folder,
     data: Folder,
     header_names: Mapping[str, str] | None = None,
+    *,
+    replace: bool = False,
 ) -> None:
     """Make a new data folder, on which all jobs can run, from the four kinds of CSV file.
 
     ``header_names`` gives the files' name for any column that they call differently. Sales count as having
-    arrived in the order of their file names and lines.
+    arrived in the order of their file names and lines. With ``replace``, the folder may hold an earlier import.
     """
-    if data.child_names():
+    if data.child_names() and not (replace and (data / _IMPORT_NOTE).exists()):
         raise FileExistsError(f"{data.path} is not empty; import into a new folder.")
     names = dict(header_names or {})
     catalog = _keyed_table(products, PRODUCTS, names)
     towns = _keyed_table(depots, DEPOTS, names)
+    data.write_json(_IMPORT_NOTE, [source.path for source in (history, requests, products, depots)])
     sales, asked = concurrently(
         data.spark,
         [
@@ -81,6 +91,12 @@ def import_files(
         log.info("Imported %d %s lines and set %d aside", loaded.records.count(), kind, loaded.quarantine.count())
 
 
+def imported_members(data: Folder) -> DataFrame:
+    """Every product and depot of a data folder, to see after an import whether its four tables fit together."""
+    tables = ("sales_history", "forecast_requests", "product_catalog", "depot_towns")
+    return member_usage(*(read_input(data, table) for table in tables))
+
+
 def _keyed_table(location: Folder, schema: StructType, header_names: Mapping[str, str]) -> DataFrame:
     """A CSV table whose first column must name each row once; a repeated key would double the sales joined to it."""
     rows, key = read_table(location.spark, location.path, schema, header_names), schema.names[0]

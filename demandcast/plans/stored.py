@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from demandcast.functions.hashing import table_digest
 from demandcast.lineage import materialize
 from demandcast.models.clustering import Clusters, ClusterSpec
 from demandcast.models.components import Components
@@ -23,12 +25,13 @@ from demandcast.operators.dimensions import (
     price_products,
     town_activity,
 )
-from demandcast.operators.features import Dimensions, requests_with_lags, sales_with_lags
+from demandcast.operators.features import Dimensions, lags_affected_by, requests_with_lags, sales_with_lags
+from demandcast.operators.panel import lag_features
 from demandcast.plans.project import Project
-from demandcast.schema import FEATURES
+from demandcast.schema import CELL, FEATURES
 from demandcast.session import concurrently
 from demandcast.sources.folder import Folder
-from demandcast.sources.partitioned import PartitionedTable
+from demandcast.sources.partitioned import PartitionedTable, UpsertTable
 
 SALES = ("sales_history",)
 FEATURE_INPUTS = (*SALES, "product_catalog", "depot_towns")
@@ -70,7 +73,7 @@ def lookups_in(folder: Folder, sales: DataFrame) -> Lookups:
 
 def training_folder(project: Project) -> Folder:
     """Where :func:`training` is stored, week by week."""
-    return project.stored(f"training_{project.lags.label}", FEATURE_INPUTS)
+    return project.stored("training", FEATURE_INPUTS, project.lags)
 
 
 def training(project: Project, weeks: Sequence[int] | None = None) -> DataFrame:
@@ -84,6 +87,34 @@ def training(project: Project, weeks: Sequence[int] | None = None) -> DataFrame:
     return PartitionedTable(training_folder(project)).read_or_build(weeks or project.calendar.training_weeks, build)
 
 
+def lag_table(project: Project, on_time: DataFrame, late: DataFrame) -> UpsertTable:
+    """The lag features of all cells, in a table that follows the history by upserts.
+
+    It is built from the ``on_time`` sales, and then the ``late`` cells are worked in. On later calls only the pairs
+    of sales that have arrived since are computed. Should earlier sales have been altered, it starts again.
+    """
+    sales, home = project.sales, project.growing("lag_features", project.lags)
+
+    def digest_up_to(row_id: int) -> str:
+        return sales.where(F.col("row_id") <= row_id).select(table_digest("*")).first()[0]
+
+    with home.build_lock():
+        table, seen = UpsertTable(home, CELL), home.read_note("seen.json")
+        last_row_id = sales.selectExpr("coalesce(max(row_id), 0)").first()[0]
+        version = max(table.versions(), default=-1) + 1
+        if not seen or seen["digest"] != digest_up_to(seen["last_row_id"]):
+            home.write_json("seen.json", None)
+            table.restart(lag_features(on_time, project.lags), version)
+            table.upsert(lags_affected_by(late, sales, project.lags), version + 1)
+        elif last_row_id > seen["last_row_id"]:
+            arrived = sales.where(F.col("row_id") > seen["last_row_id"])
+            table.upsert(lags_affected_by(arrived, sales, project.lags), version)
+        else:
+            return table
+        home.write_json("seen.json", {"last_row_id": last_row_id, "digest": digest_up_to(last_row_id)})
+        return table
+
+
 def request_features(project: Project, weeks: Sequence[int] | None = None, *, keep_all: bool = True) -> DataFrame:
     """The requests of ``weeks``, by default the forecast weeks, with their features; kept for this run only."""
     requests = in_weeks(project.requests, weeks or project.calendar.forecast_weeks)

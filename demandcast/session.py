@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +27,11 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM only interprets larger methods, as a fused projection on all features can be.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The state of a stream by series or by cell is nearly as large as the history, and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,5 +59,5 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     Fitting a tree is a long chain of short stages, so a single fit leaves a cluster idle between them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
+import re
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol, TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from demandcast.functions.hashing import table_digest
+
 log = logging.getLogger(__name__)
 
 # Spark writes this file last, so a folder without it was left half written.
@@ -22,6 +25,7 @@ COMPLETE_MARKER = "_SUCCESS"
 _CLAIM_SUFFIX = ".demandcast"
 
 _build_locks: dict[str, threading.RLock] = {}
+_made_in_this_run: set[str] = set()
 
 
 class Savable(Protocol):
@@ -50,15 +54,26 @@ class Folder:
 
     def child_names(self) -> list[str]:
         """The names directly below this folder, sorted; none if it does not exist."""
-        file_system, path = self._hadoop()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        names = (path.rpartition("/")[2] for path in self._matches("*"))
         return sorted(name for name in names if not name.endswith(_CLAIM_SUFFIX))
 
+    def complete_child_names(self) -> list[str]:
+        """The names of the complete folders directly below this one, sorted."""
+        return sorted(path.split("/")[-2] for path in self._matches(f"*/{COMPLETE_MARKER}"))
+
     def signature(self) -> str:
-        """A digest of the name, size and modification time of every file at or below this path."""
-        return hashlib.sha256(repr(sorted(self._files())).encode()).hexdigest()
+        """A digest of the name, size and modification time of every data file at or below this path.
+
+        Spark lists the files and its tasks add up their hashes. No file is opened, and none reaches Python.
+        """
+        try:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return "absent"
+        described = files.select("path", "length", "modificationTime")
+        return described.coalesce(self.spark.sparkContext.defaultParallelism).select(table_digest("*")).first()[0]
 
     def is_complete(self) -> bool:
         """Whether the last write to this folder ran to its end."""
@@ -91,6 +106,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_note(self, name: str) -> Any:
+        """Like :meth:`read_json`, but None if the document is absent or was left half written."""
+        try:
+            return self.read_json(name) if (self / name).exists() else None
+        except json.JSONDecodeError:
+            return None
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The Parquet table in this folder."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
@@ -107,10 +129,25 @@ class Folder:
     def write_temporary(self, rows: DataFrame) -> DataFrame:
         """Create this folder, which must be new, for ``rows``. It is removed when the application ends."""
         rows.write.mode("errorifexists").parquet(self.path)
+        _made_in_this_run.add(self.path)
         file_system, path = self._hadoop()
         file_system.deleteOnExit(path)
         return self.read(rows.schema)
 
+    def create(self) -> None:
+        """Make this folder unless it exists."""
+        file_system, path = self._hadoop()
+        if not file_system.exists(path) and file_system.mkdirs(path):
+            _made_in_this_run.add(self.path)
+
+    def discard(self) -> None:
+        """Remove this folder if this run made it, by :meth:`create` or :meth:`write_temporary`. Others stay."""
+        if self.path in _made_in_this_run:
+            file_system, path = self._hadoop()
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+            _made_in_this_run.remove(self.path)
+
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The table in this folder, built first if it is missing or half written."""
         with self.build_lock():
@@ -140,15 +177,15 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def _files(self) -> Iterator[tuple[str, int, int]]:
-        file_system, path = self._hadoop()
-        pending = list(file_system.globStatus(path) or ())
-        while pending:
-            status = pending.pop()
-            if status.isDirectory():
-                pending += file_system.listStatus(status.getPath())
-            else:
-                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+    def _matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, fetched from the JVM as one string."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        file_system, glob = (Folder(self.spark, literal) / pattern)._hadoop()
+        found = file_system.globStatus(glob)
+        if not found:
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def _write_bytes(self, content: bytes) -> None:
         file_system, path = self._hadoop()

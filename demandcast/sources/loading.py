@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from demandcast.lineage import materialize
 from demandcast.operators import csv_records
@@ -14,6 +15,8 @@ from demandcast.schema import CSV_LINES
 from demandcast.sources.csv_files import read_lines
 from demandcast.sources.folder import Folder
 
+_LOAD_NOTE = "_loaded.json"
+
 
 class Loaded(NamedTuple):
     """The stored records, and the stored lines that were set aside with their reasons."""
@@ -31,9 +34,17 @@ def lines_at(location: Folder) -> DataFrame:
 
 def load_history(lines: DataFrame, folder: Folder, columns: Sequence[CsvColumn] = HISTORY_COLUMNS) -> Loaded:
     """Replace the sales in ``folder``. The lines are parsed once, into a table stored by verdict and week."""
-    judged = csv_records.judge_lines(lines, columns).where("verdict IN ('accepted', 'rejected')")
-    stored = (folder / "sales").write(csv_records.for_storage(judged), partition_by=["verdict", "week"])
-    return Loaded(csv_records.accepted(stored), (folder / "quarantine").write(csv_records.rejected(stored)))
+    return _stored_history(folder, _store_history(lines, folder, columns))
+
+
+def load_history_once(location: Folder, signature: str, folder: Folder) -> Loaded:
+    """:func:`load_history` for the files at ``location``, unless ``folder`` has a whole load of that ``signature``."""
+    note = folder.read_note(_LOAD_NOTE)
+    is_whole = (folder / "sales").is_complete() and (folder / "quarantine").is_complete()
+    if not (is_whole and note and note["signature"] == signature):
+        schema = _store_history(lines_at(location), folder, HISTORY_COLUMNS)
+        folder.write_json(_LOAD_NOTE, note := {"signature": signature, "schema": schema.jsonValue()})
+    return _stored_history(folder, StructType.fromJson(note["schema"]))
 
 
 def load_requests(lines: DataFrame, folder: Folder, columns: Sequence[CsvColumn] = REQUEST_COLUMNS) -> Loaded:
@@ -42,3 +53,16 @@ def load_requests(lines: DataFrame, folder: Folder, columns: Sequence[CsvColumn]
     kept = (folder / "requests").write(csv_records.first_per_id(csv_records.accepted(judged)))
     set_aside = csv_records.rejected(judged).unionByName(csv_records.repeated_ids(judged, kept))
     return Loaded(kept, (folder / "quarantine").write(set_aside))
+
+
+def _store_history(lines: DataFrame, folder: Folder, columns: Sequence[CsvColumn]) -> StructType:
+    folder.write_json(_LOAD_NOTE, None)
+    judged = csv_records.judge_lines(lines, columns).where("verdict IN ('accepted', 'rejected')")
+    stored = (folder / "sales").write(csv_records.for_storage(judged), partition_by=["verdict", "week"])
+    (folder / "quarantine").write(csv_records.rejected(stored))
+    return stored.schema
+
+
+def _stored_history(folder: Folder, schema: StructType) -> Loaded:
+    stored = (folder / "sales").read(schema).select(*schema.names)
+    return Loaded(csv_records.accepted(stored), (folder / "quarantine").read(csv_records.rejected(stored).schema))

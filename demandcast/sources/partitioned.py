@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandcast.functions.hashing import table_digest
 from demandcast.session import local_frame
 from demandcast.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_schema.json"
+_DIGEST_FILE = "_digest.json"
 
 
 @dataclass(frozen=True)
@@ -30,9 +32,7 @@ class PartitionedTable:
 
     def complete_parts(self) -> list[int]:
         """The parts that were written to their end, ascending."""
-        prefix = f"{self.column}="
-        names = [name for name in self.folder.child_names() if name.startswith(prefix)]
-        return sorted(int(name.removeprefix(prefix)) for name in names if (self.folder / name).is_complete())
+        return _complete_numbers(self.folder, f"{self.column}=")
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of all complete parts, or of those among ``parts``."""
@@ -49,6 +49,21 @@ class PartitionedTable:
         self._declare(rows.withColumn(self.column, F.lit(part)).schema)
         self._part(part).write(rows.drop(self.column), partition_by)
 
+    def synchronize(self, rows: DataFrame) -> None:
+        """Make the table hold exactly ``rows``, by replacing in ascending order only the parts that differ.
+
+        Every part keeps a digest of the rows that it was loaded from. The last part, the one most likely to
+        have grown meanwhile, is loaded once more at the end.
+        """
+        self._declare(rows.schema)
+        digests = dict(rows.groupBy(self.column).agg(table_digest("*")).collect())
+        complete = self.complete_parts()
+        wanted = dict.fromkeys(complete, "empty") | digests
+        current = {part: self._part(part).read_note(_DIGEST_FILE) for part in complete}
+        for part in [*(part for part in sorted(wanted) if wanted[part] != current.get(part)), *sorted(digests)[-1:]]:
+            self.replace(part, rows.where(F.col(self.column) == part))
+            self._part(part).write_json(_DIGEST_FILE, wanted[part])
+
     def read_or_build(self, parts: Sequence[int], build: Callable[[list[int]], DataFrame]) -> DataFrame:
         """The rows of ``parts``, after one call of ``build`` for those that are not yet complete."""
         with self.folder.build_lock():
@@ -74,7 +89,7 @@ class PartitionedTable:
 
     def _declare(self, schema: StructType) -> None:
         """Record the columns with the first part, so that even a table without rows can be read."""
-        if not self.complete_parts():
+        if self.folder.read_note(_SCHEMA_FILE) is None:
             self.folder.write_json(_SCHEMA_FILE, schema.jsonValue())
 
     def _part(self, part: int) -> Folder:
@@ -103,9 +118,9 @@ class UpsertTable:
         if version - self._last_snapshot(version) >= self.snapshot_every:
             self._snapshots.replace(version, self.read(version))
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        return self._changes.read([version]).drop("version")
+    def restart(self, rows: DataFrame, version: int) -> None:
+        """Let the table hold only ``rows`` as of ``version``. It takes effect with the next upsert."""
+        self._snapshots.replace(version, rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The row of every key as it stood after ``version``, by default the latest."""
@@ -129,3 +144,36 @@ class UpsertTable:
 
     def _last_snapshot(self, version: int) -> int:
         return max((taken for taken in self._snapshots.complete_parts() if taken <= version), default=-1)
+
+
+@dataclass(frozen=True)
+class RollingVersions:
+    """Something that micro-batches store anew, each from the version before it.
+
+    Spark repeats at most the last batch, so two versions suffice. Older ones are removed if this run made them.
+    """
+
+    folder: Folder
+
+    def latest(self, before: int | None = None) -> Folder | None:
+        """The newest complete version, or the newest from ``before`` a batch."""
+        earlier = self._earlier(before)
+        return earlier[-1] if earlier else None
+
+    def store(self, batch: int, save: Callable[[Folder], object]) -> Folder:
+        """Let ``save`` fill the version of one batch, and return its folder."""
+        version = self.folder / f"batch={batch}"
+        version.create()
+        save(version)
+        version.mark_complete()
+        for outdated in self._earlier(batch)[:-1]:
+            outdated.discard()
+        return version
+
+    def _earlier(self, before: int | None) -> list[Folder]:
+        batches = _complete_numbers(self.folder, "batch=")
+        return [self.folder / f"batch={batch}" for batch in batches if before is None or batch < before]
+
+
+def _complete_numbers(folder: Folder, prefix: str) -> list[int]:
+    return sorted(int(name.removeprefix(prefix)) for name in folder.complete_child_names() if name.startswith(prefix))

@@ -2,20 +2,26 @@
 
 A median needs all values of its cell, but one state entry must not grow without bound. Demand is nearly always
 a small whole number, so the state counts each cell's *common* values in a histogram of fixed size. Any *rare*
-value is counted under a key of its own and logged in a table. A micro-batch therefore works from the state of
-the cells it touches and that small table, and never reads earlier sales again.
+value is counted under a key of its own and kept, once, in a table for its week. A micro-batch therefore works
+from the state of the cells it touches and the tables of their weeks, and never reads earlier sales again.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
+from demandcast.operators.cleaning import in_weeks, weeks_of
+from demandcast.operators.forecasts import union_all
 from demandcast.operators.panel import COPIES, weekly_cells
 from demandcast.operators.skew import HotKeys, salted_join
 from demandcast.schema import CELL, PAIR
+from demandcast.session import concurrently
 from demandcast.sources.folder import Folder
-from demandcast.sources.partitioned import PartitionedTable, UpsertTable
+from demandcast.sources.partitioned import RollingVersions, UpsertTable
 from demandcast.streaming.job import StreamJob
 
 COMMON_DEMANDS = range(-32, 480)
@@ -23,16 +29,18 @@ COMMON_DEMANDS = range(-32, 480)
 
 def track_weekly_cells(sales: DataFrame, folder: Folder) -> StreamJob:
     """Upsert the row count, and the count, sum and median of demand, of every cell that gets a sale."""
-    counts = PartitionedTable(folder / "counts", "batch")
     panel = UpsertTable(folder / "table", CELL)
 
     def process(changed: DataFrame, batch: int) -> None:
-        counts.replace(batch, changed.withColumn("is_rare", F.expr("int(rare IS NOT NULL)")), partition_by=["is_rare"])
-        touched = counts.read([batch]).where("is_rare = 0")
-        logged = counts.read(range(batch + 1)).where("is_rare = 1")
-        hot_pairs = HotKeys.find(logged, PAIR)
-        values = _common_values(touched).unionByName(_rare_values(logged, touched, hot_pairs))
-        cells = weekly_cells(values, hot_pairs)
+        changed = materialize(changed)
+        touched = changed.where("rare IS NULL")
+        with_rare = touched.where("rare_count > 0").select(*CELL)
+        counted = changed.where("rare IS NOT NULL").selectExpr(*CELL, "rare AS demand", f"rare_count AS {COPIES}")
+        updates = [partial(_update_rare_values, counted, folder, week, batch) for week in weeks_of(with_rare)]
+        rare = union_all([counted.limit(0), *concurrently(folder.spark, updates)])
+        hot_pairs = HotKeys.find(rare, PAIR)
+        wanted = salted_join(rare, with_rare, CELL, hot_pairs, "demand", "left_semi")
+        cells = weekly_cells(_common_values(touched).unionByName(wanted), hot_pairs)
         panel.upsert(cells.select(*CELL, "row_count", "demand_count", "demand_sum", "median_demand"), batch)
 
     return StreamJob(_count_values(sales), process, panel.read, folder, "update")
@@ -57,7 +65,11 @@ def _common_values(cells: DataFrame) -> DataFrame:
     return bins.unionByName(missing, allowMissingColumns=True)
 
 
-def _rare_values(logged: DataFrame, cells: DataFrame, hot_pairs: HotKeys) -> DataFrame:
-    """The rare values of ``cells``. A value is logged whenever its count grows, so the highest is the latest."""
-    wanted = salted_join(logged, cells.where("rare_count > 0").select(*CELL), CELL, hot_pairs, "rare", "left_semi")
-    return wanted.groupBy(*CELL, F.col("rare").alias("demand")).agg(F.max("rare_count").alias(COPIES))
+def _update_rare_values(counted: DataFrame, folder: Folder, week: int, batch: int) -> DataFrame:
+    """Store and return all rare values of one week, each once. Counts only grow, so the highest is the latest."""
+    versions = RollingVersions(folder / "rare_values" / f"week_{week}")
+    values = in_weeks(counted, [week])
+    if earlier := versions.latest(before=batch):
+        both = values.unionByName((earlier / "values").read(values.schema))
+        values = both.groupBy(*CELL, "demand").agg(F.max(COPIES).alias(COPIES))
+    return (versions.store(batch, lambda version: (version / "values").write(values)) / "values").read(values.schema)

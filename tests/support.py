@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -79,11 +80,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order, allowing for rounding noise in doubles."""
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
     assert actual.num_rows == expected.num_rows
-    order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
+    flat = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    order = [(field.name, "ascending") for field in flat if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         left, right = actual[field.name], expected[field.name]
-        if pa.types.is_floating(field.type):
+        if pa.types.is_list(field.type):
+            assert pc.list_value_length(left).equals(pc.list_value_length(right)), f"lengths differ in {field.name}"
+            left, right = pc.list_flatten(left), pc.list_flatten(right)
+        if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), f"nulls differ in {field.name}"
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
         else:

@@ -9,13 +9,15 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import functions as F
 
+from demandcast.models import boosting
 from demandcast.models.boosting import Booster, BoostingSettings, RoundError, best_round
 from demandcast.models.demand import ClusterModels, DemandModel, ModelSpec, with_inputs
+from demandcast.models.importance import permutation_importance
 from demandcast.models.scaling import FeatureScaling
 from demandcast.models.tuning import RmsleEvaluator
 from demandcast.session import local_frame
 from demandcast.sources.folder import COMPLETE_MARKER
-from tests.support import as_pandas, file_names, local_path, root_mean_square, rows_of
+from tests.support import as_pandas, file_names, local_path, root_mean_square, rows_of, session_with
 
 STUMPS = ModelSpec(features=("x", "noise"), boosting=BoostingSettings(max_rounds=2, max_depth=1))
 
@@ -82,6 +84,44 @@ def test_a_fit_that_keeps_losing_its_cached_rows_ends_the_same(spark, training,
         assert DemandModel.fit(examples, scaling, STUMPS).booster.curve == undisturbed.booster.curve
 
 
+def test_each_tree_scores_the_rows_once(training, scaling, monkeypatch):
+    summed, sum_of = [], boosting._sum_of
+    monkeypatch.setattr(boosting, "_sum_of", lambda *arguments: summed.append(len(arguments[1])) or sum_of(*arguments))
+    spec = replace(STUMPS, boosting=BoostingSettings(max_rounds=5, patience=None, max_depth=1))
+    model = DemandModel.fit(spec.examples(training), scaling, spec)
+    assert summed == [1, 1, 1, 1, 1, 5]
+    valid = as_pandas(model.predict(spec.examples(training))).query("is_valid")
+    assert root_mean_square(valid["prediction"] - valid["label"]) == pytest.approx(model.booster.curve[-1].valid)
+
+
+def test_one_seed_gives_one_model_on_any_cluster(spark, scaling, monkeypatch):
+    curves = []
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = session_with(spark, {"spark.sql.shuffle.partitions": cores}).range(0, 100_000, 1, cores)
+        rows = rows.selectExpr("id AS row_id", "id % 2 AS x", "hash(id) / 1e9 AS noise", "id % 2 + id % 7 AS demand")
+        curves.append(DemandModel.fit(STUMPS.examples(rows), scaling, STUMPS).booster.curve)
+    np.testing.assert_allclose(*curves, rtol=1e-12)
+
+
+def test_a_model_in_units_can_be_judged_by_its_logarithmic_error(training, scaling):
+    spec = replace(STUMPS, log_label=False, stop_by_rmsle=True)
+    model = DemandModel.fit(spec.examples(training), scaling, spec)
+    rows = as_pandas(model.predict(spec.examples(training)))
+    errors = np.log1p(rows["prediction"].clip(lower=0)) - np.log1p(rows["demand"])
+    assert len(rows) == 601
+    assert root_mean_square(errors[rows["is_valid"]]) == pytest.approx(model.booster.curve[-1].valid)
+
+
+def test_shuffling_hurts_only_features_that_the_model_uses(training, scaling):
+    examples = STUMPS.examples(training)
+    model = DemandModel.fit(examples, scaling, STUMPS)
+    noise, x = ranked = rows_of(permutation_importance(model, examples), "feature", "importance", "importance_rank")
+    assert noise == ("noise", 0, 2) and x[1] > 0.3
+    again = permutation_importance(model, examples.repartition(5))
+    assert rows_of(again, "feature", "importance", "importance_rank") == ranked
+
+
 def test_a_share_of_the_examples_can_be_used(training):
     assert replace(STUMPS, sample_share=0.1).examples(training).count() == 60
 

@@ -8,6 +8,7 @@ import pytest
 from demandcast.models.clustering import Clusters, ClusterSpec
 from demandcast.models.components import Components
 from demandcast.models.scaling import FeatureScaling
+from demandcast.operators.ordering import first_rows
 from demandcast.plans import clusters, stored
 from demandcast.plans.project import Project
 from demandcast.schema import FEATURES
@@ -120,5 +121,5 @@ def test_fewer_distinct_points_give_fewer_clusters(spark, values, components, si
 def test_clusters_can_be_fitted_to_the_earliest_rows_alone(spark):
     rows, scaling = odd_features(spark, [500.0, 1.0, 9.0, 1.0])
     dated = rows.selectExpr("*", "IF(row_id = 0, 8, 7) AS week")
-    found = Clusters.fit(dated, Components.fit(rows, scaling), ClusterSpec(first_rows=3))
+    found = Clusters.fit(first_rows(dated, 3), Components.fit(rows, scaling))
     assert rows_of(found.label(rows), "row_id", "cluster") == [(0, 1), (1, 0), (2, 1), (3, 0)]

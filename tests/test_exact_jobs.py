@@ -65,18 +65,24 @@ def empty_results(request, spark, tmp_path_factory):
     [
         ("append_history_by_week", 0),
         ("approx_cross_cardinality", 30),
+        ("boosted_feature_importance", 0),
         ("conditional_mean_forecast", 0),
         ("ensemble_forecast", 0),
         ("export_forecast_csv", 1),
         ("feature_correlations", 0),
+        ("feature_drift_report", 0),
         ("first_fit_rows", 0),
         ("grid_search_boosting", 0),
+        ("max_scaled_forecast", 0),
         ("online_holdout_by_epoch", 3),
         ("pca_by_variance", 0),
         ("per_week_boosted_forecast", 0),
         ("recursive_forecast", 0),
+        ("refresh_late_features", 0),
+        ("select_boosted_by_rmsle", 0),
         ("split_random", 0),
         ("stream_history_csv", 0),
+        ("stream_online_learning", 0),
         ("stream_weekly_pair_demand", 0),
     ],
 )

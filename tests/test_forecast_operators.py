@@ -75,3 +75,21 @@ def test_rmsle_skips_what_has_no_logarithm(spark):
     pairs = [(0.0, 0.0), (1.0, 3.0), (3.0, 1.0), (-1.0, 2.0), (2.0, None)]
     rows = local_frame(spark, pairs, "forecast double, actual double")
     assert rows.select(rmsle("forecast", "actual")).first()[0] == pytest.approx(0.565952, abs=1e-6)
+
+
+def test_the_history_is_read_as_often_for_five_weeks_as_for_two(spark):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    history = sales_frame(spark, [sale(week, 4.0) for week in (8, 9)]).coalesce(1)
+    history = history.mapInArrow(counted, history.schema)
+    counts = []
+    for weeks in range(10, 12), range(10, 15):
+        scans.value = 0
+        forecast = forecast_recursively(history, requests_frame(spark, map(ask, weeks)), weeks, smoothed_demand)
+        assert rows_of(forecast, "week", "demand") == [(week, 4.0) for week in weeks]
+        counts.append(scans.value)
+    assert 0 < counts[0] == counts[1]

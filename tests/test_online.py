@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -10,14 +11,27 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.hashing import CROSS_SIZES, SlotHashing, choices
 from demandcast.models.ftrl import FtrlRule
-from demandcast.models.online import OnlineLearner, OnlineSpec, initial_state
+from demandcast.models.online import OnlineLearner, OnlineSpec, StreamPosition
 from demandcast.models.sharding import Sharding
+from demandcast.operators.skew import BROADCAST_LIMIT_SETTING
 from demandcast.plans import online
 from demandcast.plans.project import Project
 from demandcast.schema import FIVE_KEYS
-from tests.support import as_pandas, ask, requests_frame, root_mean_square, rows_of, sale, sales_frame, session_with
-
-STRICT = OnlineLearner(FtrlRule(step_rows=1), sharding=Sharding(merges=2, shards_per_wave=1))
+from demandcast.session import local_frame
+from tests.support import (
+    as_pandas,
+    ask,
+    numbered,
+    requests_frame,
+    root_mean_square,
+    rows_of,
+    sale,
+    sales_frame,
+    session_with,
+    write_data,
+)
+
+STRICT = OnlineLearner(FtrlRule(step_rows=1), sharding=Sharding(shards=1, first_stream_rows=1, most_stream_rows=1))
 
 
 class RowByRow:
@@ -62,7 +76,7 @@ def test_each_slot_depends_on_its_own_keys_and_spreads_like_chance(spark, small_
 def test_a_worked_example(spark):
     sales = sales_frame(spark, [sale(3, 3.0), sale(3, None), sale(9, 80.0), sale(4, 3.0), sale(3, -1.0), sale(3, 0.0)])
     learner = replace(STRICT, holdout_week=9)
-    predictions, state = learner.predict_and_learn(sales, initial_state(spark))
+    predictions, (state, *_) = learner.predict_and_learn(sales, StreamPosition.start(spark))
     expected = {1: 0.0, 3: 0.357189, 4: 0.357189, 6: 0.5895}
     assert dict(rows_of(predictions, "row_id", "prediction")) == pytest.approx(expected, abs=1e-6)
     assert rows_of(state, "z", "n") == [pytest.approx((-2.114958, 3.328379), abs=1e-6)] * 31
@@ -103,7 +117,7 @@ def test_shards_stay_close_to_strict_row_order(spark, tiny_data):
     assert reports[-1][3] == pytest.approx(strict_holdout_error(examples, epochs=3), rel=0.05)
 
 
-def test_crowded_slots_are_merged_more_often_and_alike_on_any_cluster(spark, tiny_data, folder):
+def test_crowded_slots_are_learned_alike_on_any_cluster(spark, tiny_data, folder):
     learner = OnlineLearner(hashing=SlotHashing(slot_bits=9), holdout_week=9)
     errors = []
     for partitions in (3, 8):
@@ -121,6 +135,55 @@ def test_shards_follow_growing_demand_like_a_single_learner(spark, small_data, f
     assert report.rmsle == pytest.approx(strict_holdout_error(slotted_examples(learner, sales), epochs=2), rel=0.05)
 
 
+@pytest.mark.parametrize(
+    "factor",
+    ["IF(week >= 8, IF(channel_id = {top}, 0.6, 3), 1)", "pow(IF(channel_id = {top}, 0.87, 1.45), week - 5.5)"],
+    ids=["suddenly", "steadily"],
+)
+def test_few_or_many_shards_follow_demand_that_moves_between_channels(spark, small_data, folder, factor):
+    sales = Project(spark, small_data).sales
+    top = sales.agg(F.mode("channel_id")).first()[0]
+    sales = sales.withColumn("demand", F.expr(f"demand * {factor.format(top=top)}"))
+    strict = strict_holdout_error(slotted_examples(OnlineLearner(holdout_week=9), sales), epochs=3)
+    for shards, tolerance in (8, 0.03), (128, 0.1):
+        learner = OnlineLearner(sharding=Sharding(shards=shards), holdout_week=9)
+        [report] = learner.evaluate(sales, learner.train(sales, 3, folder / str(shards))[-1:])
+        assert report.rmsle == pytest.approx(strict, rel=tolerance)
+
+
+def test_no_slot_overloads_a_task_when_scoring(spark, small_data):
+    settings = {"spark.sql.shuffle.partitions": 200, "spark.sql.adaptive.enabled": False}
+    session = session_with(spark, settings | {BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    weights = session.range(1000).selectExpr("int(id) AS slot", "1D AS weight")
+    joined = OnlineLearner().weigh_slots(Project(session, small_data).sales, weights, "row_id")
+    sizes = as_pandas(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.sum("weight")))["size"]
+    assert len(sizes) == 200 and sizes.max() < 2.5 * sizes.median()
+
+
+def test_the_stored_state_has_the_slots_of_the_learned_weeks_alone(spark, tiny_data):
+    examples = slotted_examples(OnlineLearner(holdout_week=9), Project(spark, tiny_data).sales)
+    state = as_pandas(online.online_model_state(spark, tiny_data))
+    assert sorted(state["slot"]) == sorted(set(np.concatenate(examples.query("is_learned")["slots"].tolist())))
+    assert np.isfinite(state).all(axis=None) and state.loc[state["n"].idxmax(), "slot"] == 0
+
+
+def test_catching_up_learns_the_held_out_week(fresh_spark, tmp_path):
+    history = numbered([sale(8, 2.0)] * 300 + [sale(9, 50.0)] * 300, "row_id")
+    data = write_data(tmp_path / "data", {"sales_history": history, "forecast_requests": numbered([ask(10)], "id")})
+    assert online.online_forecast(fresh_spark, data).first().demand == pytest.approx(2, abs=0.1)
+    assert online.online_caught_up_forecast(fresh_spark, data).first().demand > 35
+
+
+def test_a_state_from_elsewhere_is_scored_by_its_md5_slots(fresh_spark, tmp_path):
+    requests = numbered([ask(10, client_id=7), ask(10)], "id")
+    project = Project(fresh_spark, write_data(tmp_path / "data", {"forecast_requests": requests}))
+    client_slot = int(hashlib.md5(b"client_id_7").hexdigest()[:8], 16) % 2**23
+    state = local_frame(fresh_spark, [(0, -101.0, 1.0), (client_slot, -302.0, 4.0)], "slot bigint, z double, n double")
+    scored = online.score_given_state(project, state, OnlineLearner(hashing=SlotHashing(algorithm="md5")))
+    np.testing.assert_allclose(rows_of(scored), [(1, 2, 3.0, math.expm1(3)), (2, 1, 1.0, math.expm1(1))])
+    assert rows_of(project.output("given_online_state").read()) == rows_of(state)
+
+
 def test_a_series_spread_over_many_shards_does_not_overshoot(spark, folder):
     sales = sales_frame(spark, [sale(3, 20.0 + place % 3) for place in range(20_000)])
     learner = OnlineLearner(sharding=Sharding(rows_per_shard=500))

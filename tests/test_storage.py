@@ -6,14 +6,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from demandcast.lineage import materialize, shared_folder
+from demandcast.lineage import materialize, scratch_scope, shared_folder
 from demandcast.operators.panel import LagOptions
 from demandcast.plans import sql, stored
+from demandcast.plans.baseline import baseline_forecast_from_csv
 from demandcast.plans.dimensions import depot_activity, product_dimension
 from demandcast.plans.features import refresh_late_features, scoring_set, training_set
-from demandcast.plans.project import EarlierProject, Project
+from demandcast.plans.ingest import append_history_by_week
+from demandcast.plans.project import FORMAT_VERSIONS, EarlierProject, Project, stored_name
 from demandcast.schema import CELL
-from demandcast.session import local_frame
+from demandcast.session import concurrently, local_frame
 from demandcast.sources.csv_files import write_table
 from demandcast.sources.folder import COMPLETE_MARKER
 from demandcast.sources.partitioned import PartitionedTable, UpsertTable
@@ -153,5 +155,79 @@ def test_the_product_table_is_published_with_four_decimals(spark, tiny_data):
 def test_after_late_rows_the_stored_features_equal_a_rebuild(spark, tiny_data):
     touched = rows_of(refresh_late_features(spark, tiny_data))
     assert rows_of(refresh_late_features(spark, tiny_data)) == touched
-    table = UpsertTable(Project(spark, tiny_data).stored("lag_features", stored.SALES), CELL)
+    table = UpsertTable(Project(spark, tiny_data).growing("lag_features", LagOptions()), CELL)
     assert_same_table(table.read().toArrow(), run_sql(tiny_data, sql.statement("pair_lag_features")))
+
+
+def test_sales_that_arrive_later_are_upserted_and_altered_ones_start_the_table_again(fresh_spark, tmp_path):
+    history = [sale(week, 2.0, client_id=client) for week in (3, 4, 5) for client in (1, 2)]
+    table = UpsertTable(Project(fresh_spark, tmp_path / "data").growing("lag_features", LagOptions()), CELL)
+
+    def refresh(sales):
+        data = write_data(tmp_path / "data", {"sales_history": numbered(sales, "row_id")})
+        for rows, job in (refresh_late_features(fresh_spark, data), "refresh_late"), (table.read(), "pair_lag"):
+            assert_same_table(rows.toArrow(), run_sql(data, sql.statement(f"{job}_features")))
+        return file_names((table.folder / "snapshots").path)
+
+    built = refresh(history)
+    assert refresh([*history, sale(4, 8.0, client_id=2)]) == built
+    assert rows_of((table.folder / "changes/version=2").read(), "client_id", "week") == [(2, 4), (2, 5)]
+    assert refresh(history[1:]) != built
+
+
+def test_a_growing_history_rewrites_only_the_weeks_that_changed(fresh_spark, tmp_path):
+    table = Project(fresh_spark, tmp_path / "data").growing("history_by_week")
+
+    def load(weeks):
+        data = write_data(tmp_path / "data", {"sales_history": numbered([sale(week, 1.0) for week in weeks], "row_id")})
+        totals = append_history_by_week(fresh_spark, data).toArrow()
+        assert_same_table(totals, run_sql(data, sql.statement("weekly_totals")))
+        return {week: file_names((table / f"week={week}").path) for week in weeks}
+
+    first, grown, with_late_row = load([3, 4, 5]), load([3, 4, 5, 6]), load([3, 4, 5, 6, 4])
+    assert all(first[week] == grown[week] for week in (3, 4, 5))
+    assert [week for week in grown if grown[week] != with_late_row[week]] == [4, 6]
+    load([3, 5])
+
+
+def test_a_rerun_from_csv_parses_the_sales_only_if_their_load_was_cut_short(fresh_spark, tiny_data):
+    loaded = Project(fresh_spark, tiny_data).output("baseline_from_csv/history_files")
+    forecast, parsed = rows_of(baseline_forecast_from_csv(fresh_spark, tiny_data)), file_names(loaded.path)
+    assert rows_of(baseline_forecast_from_csv(fresh_spark, tiny_data)) == forecast and file_names(loaded.path) == parsed
+    leave_half_written(loaded / "quarantine")
+    assert rows_of(baseline_forecast_from_csv(fresh_spark, tiny_data)) == forecast
+    assert (loaded / "quarantine").is_complete()
+
+
+def test_stored_names_follow_the_format_version_and_not_the_code(monkeypatch):
+    assert stored_name("products", "inputs") == "products-47a0c2cd410e"
+    monkeypatch.setitem(FORMAT_VERSIONS, "products", 2)
+    assert stored_name("products", "inputs") != "products-47a0c2cd410e"
+
+
+def test_signatures_and_listings_make_no_jvm_call_per_file(spark, folder, monkeypatch):
+    files = folder / "odd [name]"
+    for number in range(300):
+        (local_path(files.path) / f"batch={number}").mkdir(parents=True)
+        for name in "data", COMPLETE_MARKER:
+            (local_path(files.path) / f"batch={number}" / name).write_text("x")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, **rest: calls.append(command) or send(command, **rest))
+    before = folder.signature()
+    assert PartitionedTable(files, "batch").complete_parts() == list(range(300))
+    assert sum(command.startswith("c\n") for command in calls) < 100
+    (local_path(files.path) / "batch=7/data").write_text("longer")
+    assert folder.signature() != before != (folder / "absent").signature()
+
+
+def test_only_what_this_run_made_is_ever_removed(spark, folder):
+    kept = materialize(spark.range(1))
+    with scratch_scope():
+        [scoped] = concurrently(spark, [lambda: materialize(spark.range(1))])
+        paths = [local_path(rows.inputFiles()[0]) for rows in (kept, scoped)]
+    assert [path.exists() for path in paths] == [True, False]
+    spark.range(3).write.parquet(folder.path)
+    folder.create()
+    folder.discard()
+    assert folder.read().count() == 3

@@ -2,10 +2,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from demandcast.lineage import shared_folder
 from demandcast.models.online import OnlineLearner, OnlineSpec
+from demandcast.models.sharding import Sharding
 from demandcast.operators.csv_records import accepted, rejected
 from demandcast.plans import stored, streams
 from demandcast.plans.project import Project
@@ -16,7 +19,7 @@ from demandcast.streaming.forecasting import learn_from_sales, learned_state
 from demandcast.streaming.ingest import load_files
 from demandcast.streaming.panel import COMMON_DEMANDS, track_weekly_cells
 from demandcast.streaming.replay import replay
-from tests.support import as_pandas, root_mean_square, rows_of, sale, sales_frame
+from tests.support import as_pandas, local_path, root_mean_square, rows_of, sale, sales_frame
 
 
 @pytest.mark.parametrize(
@@ -68,15 +71,55 @@ def test_a_repeated_batch_adds_to_the_towns_once(spark, folder):
 
 def test_a_repeated_batch_changes_neither_state_nor_predictions(spark, folder):
     batches = [[sale(3, 4.0, row_id=1)], [sale(4, 6.0, row_id=2), sale(9, 50.0, row_id=3, client_id=2)]]
-    job = learn_from_sales(sales_frame(spark, []), folder, OnlineLearner(holdout_week=9))
+    learner = OnlineLearner(holdout_week=9)
+    job = learn_from_sales(sales_frame(spark, []), folder, learner)
     snapshots = []
     for batch in (0, 1, 1):
         job.process(sales_frame(spark, batches[batch]), batch)
-        snapshots.append((rows_of(learned_state(folder)), rows_of(job.result())))
+        snapshots.append((rows_of(learned_state(folder, learner)), rows_of(job.result())))
     assert snapshots[0] != snapshots[1] == snapshots[2]
     assert len(snapshots[2][0]) == 31
 
 
+def test_held_out_rows_later_rows_and_batching_change_no_prediction(spark, folder):
+    learner = OnlineLearner(sharding=Sharding(first_stream_rows=100), holdout_week=9)
+    learned = [sale(3, float(place % 7), row_id=2 * place, client_id=place % 11) for place in range(428)]
+    held_out = [sale(9, 80.0, row_id=2 * place + 1) for place in range(3000)]
+    later = [sale(4, 30.0, row_id=10_000 + place) for place in range(300)]
+
+    def run(name, *batches):
+        job = learn_from_sales(sales_frame(spark, []), folder / name, learner)
+        for number, batch in enumerate(batches):
+            job.run_batch(sales_frame(spark, batch), number)
+        return rows_of(job.result().where("week = 3"), "row_id", "prediction")
+
+    alone = run("alone", learned)
+    assert alone[99][1] == 0 != alone[100][1] and alone[299][1] != alone[299 + 11][1]
+    np.testing.assert_allclose(run("mixed", learned + held_out), alone)
+    np.testing.assert_allclose(run("split", learned[:150], learned[150:] + later), alone)
+    np.testing.assert_allclose(*(rows_of(learned_state(folder / name, learner)) for name in ("alone", "mixed")))
+
+
+def test_a_long_stream_keeps_two_states_and_no_scratch_tables(spark, folder):
+    scratch = shared_folder(spark) / "demandcast-scratch"
+    before = scratch.child_names()
+    job = learn_from_sales(sales_frame(spark, []), folder, OnlineLearner(sharding=Sharding(first_stream_rows=5)))
+    for batch in range(20):
+        job.run_batch(sales_frame(spark, [sale(3, 4.0, row_id=batch)]), batch)
+        assert scratch.child_names() == before and len((folder / "state").child_names()) <= 2
+    assert job.result().where("prediction > 0").count() == 15
+
+
+def test_rare_values_are_kept_once_and_by_week_and_states_in_rocksdb(spark, folder):
+    sales = sales_frame(spark, [sale(3, 0.5), *[sale(4, 0.25)] * 3])
+    streamed = replay(sales, "row_id", folder, track_weekly_cells, deliveries=4)
+    assert rows_of(streamed, "week", "demand_count", "median_demand") == [(3, 1, 0.5), (4, 3, 0.25)]
+    rare = folder / "rare_values"
+    assert [(rare / week).child_names() for week in rare.child_names()] == [["batch=0"], ["batch=2", "batch=3"]]
+    assert rows_of((rare / "week_4/batch=3/values").read(), "demand", "copies") == [(0.25, 3)]
+    assert "RocksDB" in (local_path(folder.path) / "checkpoint/offsets/0").read_text()
+
+
 def test_sales_are_predicted_before_they_are_learned(spark, small_data):
     rows = as_pandas(streams.stream_online_learning(spark, small_data)).sort_values("row_id")
     assert len(rows) == rows["row_id"].nunique() == Project(spark, small_data).sales.where("demand > -1").count()
