@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions import labels
 from demandcast.functions.measures import unit_price
-from demandcast.operators.cleaning import fill_with_mean
+from demandcast.operators.cleaning import fill_with_mean, known_before
 from demandcast.operators.skew import lookup
 
 
@@ -42,6 +44,13 @@ def mean_prices(sales: DataFrame, *, per_week: bool = False) -> DataFrame:
     )
 
 
+def mean_prices_before(sales: DataFrame, weeks: Sequence[int]) -> DataFrame:
+    """For each of ``weeks``, the mean prices of all earlier sales, built up from the figures of single weeks."""
+    known = known_before(mean_prices(sales, per_week=True), weeks)
+    price = F.try_divide(F.sum(F.col("price") * F.col("priced_rows")), F.sum("priced_rows"))
+    return known.groupBy("product_id", "week").agg(price.alias("price"))
+
+
 def price_products(attributes: DataFrame, prices: DataFrame) -> DataFrame:
     """The catalogued products that were sold, with their price; by week if ``prices`` are.
 
@@ -71,6 +80,12 @@ def depot_sales(sales: DataFrame, *, per_week: bool = False) -> DataFrame:
     return sales.groupBy("depot_id", *_week(per_week)).agg(F.count("*").alias("row_count"))
 
 
+def depot_sales_before(sales: DataFrame, weeks: Sequence[int]) -> DataFrame:
+    """For each of ``weeks``, each depot's number of earlier sales, built up from the figures of single weeks."""
+    known = known_before(depot_sales(sales, per_week=True), weeks)
+    return known.groupBy("depot_id", "week").agg(F.sum("row_count").alias("row_count"))
+
+
 def town_activity(counts: DataFrame, depots: DataFrame) -> DataFrame:
     """Add up :func:`depot_sales` by town, and give the total to every depot of the town, busy or not.
 

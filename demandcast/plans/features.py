@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandcast.lineage import materialize
 from demandcast.operators import dimensions, panel
 from demandcast.operators.baseline import backoff_means
-from demandcast.operators.cleaning import in_weeks, known_before
+from demandcast.operators.cleaning import in_weeks
 from demandcast.operators.features import cells_affected_by, requests_with_lags
 from demandcast.operators.forecasts import extended_history
 from demandcast.operators.panel import LagOptions
@@ -111,12 +111,11 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     project = Project(spark, data_dir)
     weeks = project.calendar.training_weeks
-    known = known_before(project.sales, weeks)
     depots = dimensions.parse_depots(project.table("depot_towns"))
     attributes = dimensions.parse_products(project.table("product_catalog"))
     weekly = [
-        dimensions.town_activity(dimensions.depot_sales(known, per_week=True), depots),
-        dimensions.price_products(attributes, dimensions.mean_prices(known, per_week=True)).select(
+        dimensions.town_activity(dimensions.depot_sales_before(project.sales, weeks), depots),
+        dimensions.price_products(attributes, dimensions.mean_prices_before(project.sales, weeks)).select(
             "product_id", "week", "price"
         ),
     ]

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from demandcast.functions.measures import fixed_decimals
 from demandcast.operators.ordering import number_runs
@@ -37,8 +37,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_table(
     spark: SparkSession, path: str, schema: StructType, header_names: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A well-formed CSV table with free text, such as a catalogue or an export, bound to ``schema`` by name."""
-    raw = _reader(spark).csv(path)
+    """A well-formed CSV table, such as a catalogue or an export, bound to ``schema`` by name.
+
+    Free text may span lines, so each file of a table with text is read by one task. All other files are split.
+    """
+    raw = _reader(spark).csv(path, multiLine=any(isinstance(field.dataType, StringType) for field in schema))
     source = {name: name for name in schema.names} | dict(header_names or {})
     return raw.select(*(raw[source[field.name]].cast(field.dataType).alias(field.name) for field in schema))
 
