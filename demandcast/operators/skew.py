@@ -99,8 +99,11 @@ def salted_join(
     """
     if not hot:
         return rows.join(table, list(on), how)
-    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
-    return rows.withColumn("_piece", hot.piece_of(row_key)).join(copied, [*on, "_piece"], how).drop("_piece")
+    piece = "_piece"
+    while piece in map(str.lower, rows.columns + table.columns):
+        piece += "_"
+    copied = table.withColumn(piece, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+    return rows.withColumn(piece, hot.piece_of(row_key)).join(copied, [*on, piece], how).drop(piece)
 
 
 def size_in_bytes(table: DataFrame) -> int:
