@@ -71,6 +71,8 @@ def find_repeats(
     Texts are read as UTF-8 bytes. A string never crosses documents, but may recur in its own, overlaps included.
     All occurrences are marked, so no tie needs breaking. Null, empty and short texts have no repeats. Repeated
     rows are repeats of each other, whatever their ids, null included. An empty table stays empty.
+
+    ``docs`` is read three times, and a retried task must see its rows in the same order, so pass a stored table.
     """
     return _with_repeats(docs, "repeats", options, id_col, text_col)
 

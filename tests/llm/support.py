@@ -18,7 +18,10 @@ from tests.support import physical_plan
 DOCUMENTS = "doc_id long, text string, source string"
 
 # Names that the operators use internally, and one that needs quoting. Each column holds its own name.
-CLASHING = ("key", "_key", "_fields", "_counts", "_findings", "_repeats", "_high", "data", "rank", "count", "a.b")
+CLASHING = (
+    *("key", "_key", "_fields", "_counts", "_findings", "_repeats", "_high", "_wording", "_piece", "a.b"),
+    *("id", "label", "draw", "data", "start", "rank", "count", "size", "copies", "fingerprint", "occurrence"),
+)
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from demandcast.lineage import materialize
@@ -42,3 +43,12 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_data, odd_docs, no_d
     assert result.columns == odd_docs.columns + ["shard", "slot"] * (name == "sharding")
     assert_keeps_other_columns(result)
     assert stage(spark, no_docs, tiny_data).isEmpty()
+
+
+def test_columns_named_like_results_pass_through_all_stages_but_their_own(spark, tiny_data, odd_docs):
+    names = ["n_words", "kept", "component_id", "contaminated", "target", "Shard", "slot"]
+    docs = odd_docs.withColumns(dict.fromkeys(names, F.lit("mine")))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, tiny_data))
+    assert set(bag(docs, *names[:5])) == {("mine",) * 5}
+    assert docs.dtypes[-2:] == [("shard", "int"), ("slot", "bigint")]
