@@ -1,7 +1,7 @@
 """Rebuilding conversations from event logs, and rendering them as training text with a loss mask.
 
-Everything here is DataFrame operations. Work is spread by message, and then by stretch of a conversation, so a
-conversation of any length is folded and rendered by many tasks.
+Everything here is DataFrame operations. A log is partitioned by conversation once, and folded and rendered where it
+then lies. A conversation that would overload a task is instead spread by message, and then by stretch.
 """
 
 from __future__ import annotations
@@ -9,14 +9,18 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.rows import let, text_of
+from demandcast.operators.skew import HotKeys
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
+_MESSAGE_KEY = ("conv_id", "message_id")
+
 # What opens and closes a turn of each usual role.
 _ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}
 
@@ -99,23 +103,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     Equal ones go by kind, deltas last, and then by text. Null texts and roles are empty, and a null id is an id
     like any other. An empty log has no messages.
     """
-    message = ["conv_id", "message_id"]
-    known = events.where(F.col("kind").isin(*KINDS))
-    log = known.select(*message, "seq", "kind", "role", text_of("text").alias("text")).repartition(*message).distinct()
-
-    is_delta = F.col("kind") == DELTA
-    place = F.struct(F.isnull("seq").alias("last"), "seq", is_delta.alias("is_delta"), "kind", "text", "role")
-    whole = Window.partitionBy(*message)
-    replayed = log.select(
-        *message,
-        place.alias("event"),
-        F.max(F.when(~is_delta, place)).over(whole).alias("restart"),
-        F.min("seq").over(whole).alias("seq"),
-        F.min(F.when(F.col("role").isNotNull(), place.dropFields("text"))).over(whole)["role"].alias("role"),
-    )
-    live = replayed.where(f"restart IS NULL OR (event >= restart AND restart.kind != '{DELETE}')")
-    text = F.array_join(F.sort_array(F.collect_list("event"))["text"], "")
-    return live.groupBy(*message, "seq", text_of("role").alias("role")).agg(text.alias("text"))
+    return _fold(_known_events(events).repartition(*_MESSAGE_KEY))
 
 
 def render_parts(messages: DataFrame, template: ChatTemplate = ChatTemplate(), seqs_per_part: int = 4096) -> DataFrame:
@@ -123,13 +111,13 @@ def render_parts(messages: DataFrame, template: ChatTemplate = ChatTemplate(), s
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``. The spans cover the text of each
     learned turn, without markers, by code points (``start``, ``end``) and by UTF-8 bytes (``start_byte``,
-    ``end_byte``). Messages with equal ``seq`` go by id, and those without one form a last part, numbered null.
+    ``end_byte``). Messages with equal ``seq`` go by role and text. Those without one form a last part, numbered null.
     """
     opener, closer = template.markers(text_of("role"))
     turns = messages.select(
         "conv_id",
         F.expr(f"(seq - pmod(seq, {seqs_per_part})) div {seqs_per_part}").alias("part"),
-        F.struct("seq", "message_id").alias("place"),
+        F.struct("seq", "role", "text").alias("place"),
         text_of("role").isin(*template.learned_roles).alias("is_learned"),
         opener.alias("opener"),
         template.escape(text_of("text")).alias("body"),
@@ -151,7 +139,12 @@ def join_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Dat
 
 def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Fold a log and render every conversation that has a message left, as one row each."""
-    return join_parts(render_parts(fold_events(events), template), template)
+    log = _known_events(events).withColumn("conversation", F.xxhash64("conv_id"))
+    hot = HotKeys.find(log, ["conversation"])
+    routes = [_fold(log.where(~hot.matches).drop("conversation").repartition("conv_id"))]
+    if hot:
+        routes.append(fold_events(log.where(hot.matches)))
+    return reduce(DataFrame.unionByName, (join_parts(render_parts(own, template), template) for own in routes))
 
 
 def learned_texts(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -164,6 +157,27 @@ def learned_texts(formatted: Column, loss_spans: Column, template: ChatTemplate
     return let(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: under(data, span)))
 
 
+def _known_events(events: DataFrame) -> DataFrame:
+    known = events.where(F.col("kind").isin(*KINDS))
+    return known.select(*_MESSAGE_KEY, "seq", "kind", "role", text_of("text").alias("text"))
+
+
+def _fold(log: DataFrame) -> DataFrame:
+    is_delta = F.col("kind") == DELTA
+    place = F.struct(F.isnull("seq").alias("last"), "seq", is_delta.alias("is_delta"), "kind", "text", "role")
+    whole = Window.partitionBy(*_MESSAGE_KEY)
+    replayed = log.distinct().select(
+        *_MESSAGE_KEY,
+        place.alias("event"),
+        F.max(F.when(~is_delta, place)).over(whole).alias("restart"),
+        F.min("seq").over(whole).alias("seq"),
+        F.min(F.when(F.col("role").isNotNull(), place.dropFields("text"))).over(whole)["role"].alias("role"),
+    )
+    live = replayed.where(f"restart IS NULL OR (event >= restart AND restart.kind != '{DELETE}')")
+    text = F.array_join(F.sort_array(F.collect_list("event"))["text"], "")
+    return live.groupBy(*_MESSAGE_KEY, "seq", text_of("role").alias("role")).agg(text.alias("text"))
+
+
 def _span(*offsets: Column) -> Column:
     names = ("start", "end", "start_byte", "end_byte")
     return F.struct(*(offset.cast("int").alias(name) for offset, name in zip(offsets, names, strict=True)))
