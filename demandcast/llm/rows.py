@@ -74,7 +74,9 @@ def occurrences(rows: DataFrame, id_col: str, **values: Column) -> DataFrame:
 def pick(rows: DataFrame, id_col: str, picks: DataFrame) -> DataFrame:
     """For each of ``picks``, the row whose whole content has that ``key``, with the pick's other columns."""
     key_name, name = unused_name(rows, "_key"), unused_name(rows, "_fields")
-    distinct = rows.withColumn(key_name, row_key(id_col, *rows.columns)).dropDuplicates([key_name])
+    # A stored key has nullable fields. Left to the join, that cast would cost a second shuffle of the rows.
+    key = row_key(id_col, *rows.columns).cast(picks.schema["key"].dataType)
+    distinct = rows.withColumn(key_name, key).dropDuplicates([key_name])
     return _unpack(distinct.join(_pack(picks, key_name, name), key_name).drop(key_name), name)
 
 

@@ -4,8 +4,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize
 from demandcast.llm.rows import lookup_by_digest, occurrences, pick
 from tests.llm.support import bag, frame
+from tests.support import physical_plan
 
 
 def test_rows_that_differ_only_in_where_a_null_stands_are_told_apart(spark):
@@ -14,6 +16,12 @@ def test_rows_that_differ_only_in_where_a_null_stands_are_told_apart(spark):
     assert bag(pick(table, "doc_id", occurrences(table, "doc_id")), "doc_id", "left", "right") == Counter(rows)
 
 
+def test_picking_shuffles_each_side_once(shuffling_spark):
+    table = frame(shuffling_spark, [(1, "a"), (2, "b")], "doc_id long, text string")
+    picks = materialize(occurrences(table, "doc_id"))
+    assert physical_plan(pick(table, "doc_id", picks)).count("Exchange") == 2
+
+
 def test_a_hot_null_key_is_matched_and_salted_beside_clashing_columns(shuffling_spark):
     rows = shuffling_spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 'a', NULL) AS name", "7 AS _piece", "8 AS _low")
     table = frame(shuffling_spark, [("a", 1), (None, 2)], "name string, value int")
