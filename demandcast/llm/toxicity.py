@@ -152,11 +152,8 @@ class _Reading:
 
     def window_logits(self, weights: gru.Weights, vectors: np.ndarray) -> np.ndarray:
         """The network's output for every window."""
-        count = self.windows.shape[1]
-        # Equal blocks make a window's rounding errors independent of the texts that are scored with it.
-        filled = np.pad(self.windows, ((0, 0), (0, -count % _WINDOWS_AT_ONCE)))
-        blocks = np.hsplit(filled, filled.shape[1] // _WINDOWS_AT_ONCE)
-        return np.concatenate([gru.forward(weights, vectors.take(block, 0).mT) for block in blocks])[:count]
+        blocks = np.array_split(self.windows, -(-self.windows.shape[1] // _WINDOWS_AT_ONCE), axis=1)
+        return np.concatenate([gru.forward(weights, vectors.take(block, 0).mT) for block in blocks])
 
     def worst_windows(self, logits: np.ndarray) -> np.ndarray:
         """The highest-scoring window of each text."""
@@ -209,7 +206,8 @@ def _summaries(texts: pa.Array, vocabulary: pd.Index, weights: gru.Weights, opti
     summaries = np.ones((len(texts), 3))
     for part in chunks(texts, _BYTES_AT_ONCE):
         reading = _Reading(texts[part].to_pylist(), vocabulary, options)
-        logits = reading.window_logits(weights, reading.embed(weights))
+        # Single-precision products round differently by position, so a score would depend on the texts beside it.
+        logits = reading.window_logits(weights, reading.embed(weights).astype(np.float64)).astype(np.float32)
         firsts = np.cumsum(reading.window_counts) - reading.window_counts
         summaries[part, 1] = np.maximum.reduceat(logits, firsts)
         summaries[part, 2] = np.log1p(np.add.reduceat(gru.sigmoid(logits) ** 2, firsts))
