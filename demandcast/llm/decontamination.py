@@ -1,15 +1,18 @@
 """Finding and removing benchmark passages in training texts.
 
 The hashes of all benchmark windows are broadcast. Each task hashes every window of its texts, looks the hashes
-up, and compares the words of each hit with the benchmark's, so a collision never counts. No text is shuffled.
+up, and compares the words of each hit with the benchmark's, so a collision never counts. No text is shuffled,
+unless the benchmark is too large for one broadcast.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.lineage import materialize
-from demandcast.llm.rows import column, text_of, unused_name
+from demandcast.llm.rows import column, digest_of, lookup_by_digest, text_of, unused_name
 from demandcast.llm.spans import bytes_outside
-from demandcast.llm.words import SPREAD, Words, chunks
+from demandcast.llm.words import SPREAD, Words, chunks, expand
 
 # ``runs`` are the maximal stretches of hit words, by word number and by byte.
-_FINDINGS = "n_words long, item_ids array<string>, runs array<struct<first:int,stop:int,start:int,end:int>>"
+_HITS = "item_ids array<string>, runs array<struct<first:int,stop:int,start:int,end:int>>"
+_FINDINGS = f"n_words long, {_HITS}"
 
-# Most windows are ruled out by one look into a table with this many times more slots than hashes.
+# Most windows are ruled out by one look into a table of bits, 2 to this power for every hash.
 _SIEVE_BITS = 4
 
 
@@ -33,13 +37,13 @@ _SIEVE_BITS = 4
 class DecontaminationOptions:
     """A window is ``window_words`` long, and a text is contaminated if ``min_hit_percent`` of its words are hit.
 
-    About ``max_broadcast_bytes`` of benchmark text are indexed and broadcast at once; a worker needs some 50 times
-    that in memory. A larger benchmark is taken in blocks, with one scan of the texts each and the same result.
+    About ``max_broadcast_bytes`` of benchmark text are indexed and broadcast at once; the index is some six times
+    as large. A larger benchmark is taken in blocks, with one scan of the texts each and the same result.
     """
 
     window_words: int = 13
     min_hit_percent: int = 5
-    max_broadcast_bytes: int = 4 * 2**20
+    max_broadcast_bytes: int = 32 * 2**20
 
 
 def find_contamination(
@@ -114,15 +118,29 @@ def _with_findings(
     size = items.agg(F.sum(F.length("text") + F.octet_length("item_id"))).first()[0] or 0
     blocks = max(math.ceil(size / options.max_broadcast_bytes), 1)
 
-    docs = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = docs.sparkSession.sparkContext.broadcast(_index(own, options.window_words))
-        if block:
-            # Each scan is a job of its own, so that a worker holds one block at a time.
-            docs = materialize(docs)
-        docs = docs.withColumn(name, _scanner(index)(text_of(text_col).cast("binary"), F.col(name)))
-    return docs
+    def broadcast(block: int) -> Broadcast:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        return docs.sparkSession.sparkContext.broadcast(_index(own, options.window_words))
+
+    data, nothing = text_of(text_col).cast("binary"), F.lit(None).cast(f"struct<{_HITS}>")
+    hits = []
+    for block in range(blocks - 1):
+        # Each scan is a job of its own that stores only its hits, so that a worker holds one block at a time.
+        index = broadcast(block)
+        scanned = docs.select(digest_of(text_col).alias("digest"), F.inline(F.array(_scanner(index)(data, nothing))))
+        hits.append(materialize(scanned.where("size(runs) > 0").distinct()))
+        index.destroy()
+    docs = _with_hits(docs, name, hits, text_col) if hits else docs.withColumn(name, nothing)
+    return docs.withColumn(name, _scanner(broadcast(blocks - 1))(data, F.col(name)))
+
+
+def _with_hits(docs: DataFrame, name: str, hits: list[DataFrame], text_col: str) -> DataFrame:
+    """Add what all blocks found in each row's text. Copies of a text are spread by their other columns."""
+    digest, salt = unused_name(docs, "_digest"), unused_name(docs, "_salt")
+    gathered = F.struct(*(F.flatten(F.collect_list(field)).alias(field) for field in ("item_ids", "runs")))
+    by_text = materialize(reduce(DataFrame.unionByName, hits).groupBy("digest").agg(gathered).toDF(digest, name))
+    keyed = docs.withColumns({digest: digest_of(text_col), salt: digest_of(*docs.columns)["low"]})
+    return lookup_by_digest(keyed, by_text, [digest], salt).drop(digest, salt)
 
 
 def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -132,59 +150,92 @@ def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return (sums_of_sums[width:] - sums_of_sums[:-width] - np.uint64(width) * sums[:-width]) * SPREAD
 
 
-def _index(items: Sequence[tuple[str, bytes]], window_words: int) -> dict:
-    """The sorted window hashes with their sieve, the window lengths in use, and each window's items."""
-    words = Words([text for _, text in items])
-    owners, firsts = defaultdict(list), defaultdict(list)
-    for (item_id, _), first, stop in zip(items, words.firsts.tolist(), words.firsts[1:].tolist()):
-        width = min(window_words, stop - first)
-        for start in range(first, stop - width + 1 if width else first):
-            owners[words.phrase(start, width)].append(item_id)
-            firsts[width].append(start)
-    of_words = words.hashes()
-    by_width = [_window_hashes(of_words, width)[starts] for width, starts in firsts.items()]
-    hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *by_width]))
+def _index(items: pa.Table, window_words: int) -> dict:
+    """The windows of some items as flat arrays, in order of their ``hashes``.
+
+    Window ``i`` reads ``text[starts[i]:ends[i]]``, and ``owners[bounds[i]:bounds[i + 1]]`` are the numbers of its
+    items. Equal windows that lie side by side share one entry.
+    """
+    words = Words(items["text"].to_pylist())
+    counts = np.diff(words.firsts)
+    owners, places = expand(np.where(counts, np.maximum(counts - window_words, 0) + 1, 0))
+    firsts, widths = words.firsts[owners] + places, np.minimum(counts, window_words)[owners]
+    of_words, hashes, used_widths = words.hashes(), np.zeros(len(firsts), np.uint64), np.unique(widths).tolist()
+    for width in used_widths:
+        hashes[widths == width] = _window_hashes(of_words, width)[firsts[widths == width]]
+
+    order = np.argsort(hashes, kind="stable")
+    offsets = np.cumsum(np.append(0, words.ends - words.starts + 1)).astype(np.uint32)
+    hashes, starts, ends = hashes[order], offsets[firsts[order]], offsets[(firsts + widths)[order]] - 1
+    text = re.sub(rb"  +", b" ", words.data).strip()
+    is_new = np.ones(len(hashes), bool)
+    for at in np.flatnonzero(hashes[1:] == hashes[:-1]):
+        is_new[at + 1] = text[starts[at] : ends[at]] != text[starts[at + 1] : ends[at + 1]]
+
     bits = len(hashes).bit_length() + _SIEVE_BITS
-    sieve = np.zeros(2**bits, bool)
-    shift = np.uint64(64 - bits)
+    sieve, shift = np.zeros(2**bits, bool), np.uint64(64 - bits)
     sieve[hashes >> shift] = True
-    return {"hashes": hashes, "sieve": sieve, "shift": shift, "widths": sorted(firsts), "owners": dict(owners)}
+    return {
+        "sieve": np.packbits(sieve, bitorder="little"),
+        "shift": shift,
+        "widths": used_widths,
+        "hashes": hashes[is_new],
+        "text": text,
+        "starts": starts[is_new],
+        "ends": ends[is_new],
+        "bounds": np.flatnonzero(np.append(is_new, True)).astype(np.uint32),
+        "owners": owners[order].astype(np.uint32),
+        "item_ids": items["item_id"].combine_chunks(),
+    }
 
 
-def _occurrences(words: Words, index: dict) -> Iterator[tuple[int, int, int, list[str]]]:
-    """Each verified window: its text, its first word and the one after it in that text, and its items."""
+def _occurrences(words: Words, index: dict) -> Iterator[tuple[int, int, int, int]]:
+    """Each verified window: its text, its first word and the one after it in that text, and its entry in the index."""
     of_words = words.hashes()
     for width in index["widths"]:
         hashes = _window_hashes(of_words, width)
-        starts = np.flatnonzero(index["sieve"][(hashes >> index["shift"]).view(np.int64)])
-        nearest = index["hashes"].take(np.searchsorted(index["hashes"], hashes[starts]), mode="clip")
-        starts = starts[nearest == hashes[starts]]
+        bits = (hashes >> index["shift"]).view(np.int64)
+        starts = np.flatnonzero(index["sieve"][bits >> 3] >> (bits.astype(np.uint8) & 7) & 1)
+        low, high = (np.searchsorted(index["hashes"], hashes[starts], side) for side in ("left", "right"))
+        hit, step = expand(high - low)
+        starts, entries = starts[hit], low[hit] + step
         texts = np.searchsorted(words.firsts, starts, "right") - 1
         within = starts + width <= words.firsts[texts + 1]
-        starts, texts = starts[within], texts[within]
-        for text, start, first in zip(texts.tolist(), starts.tolist(), (starts - words.firsts[texts]).tolist()):
-            if items := index["owners"].get(words.phrase(start, width)):
-                yield text, first, first + width, items
+        hits = texts, starts, starts - words.firsts[texts], entries, index["starts"][entries], index["ends"][entries]
+        for text, start, first, entry, begin, end in zip(*(values[within].tolist() for values in hits)):
+            if words.phrase(start, width) == index["text"][begin:end]:
+                yield text, first, first + width, entry
+
+
+def _item_ids(entries: set[int], index: dict) -> list[str]:
+    """The items that have any of these windows."""
+    chosen = np.fromiter(entries, np.int64)
+    low, high = (index["bounds"][chosen + side].astype(np.int64) for side in (0, 1))
+    entry, step = expand(high - low)
+    return index["item_ids"].take(np.unique(index["owners"][low[entry] + step])).to_pylist()
 
 
 def _scan(texts: list[bytes], earlier: list[dict | None], index: dict) -> list[dict]:
-    """The findings for some texts, added to those from earlier blocks of the benchmark."""
+    """The findings for some texts, together with their hits in ``earlier`` blocks of the benchmark."""
     words = Words(texts)
-    counts = np.diff(words.firsts).tolist()
-    findings = [found or {"n_words": count, "item_ids": [], "runs": []} for found, count in zip(earlier, counts)]
-    ranges, item_ids = defaultdict(list), defaultdict(set)
-    for text, first, stop, items in _occurrences(words, index):
+    findings = [{"n_words": count, "item_ids": [], "runs": []} for count in np.diff(words.firsts).tolist()]
+    ranges, entries, item_ids = defaultdict(list), defaultdict(set), defaultdict(set)
+    for text, before in enumerate(earlier):
+        if before:
+            ranges[text] += [(run["first"], run["stop"]) for run in before["runs"]]
+            item_ids[text].update(before["item_ids"])
+    for text, first, stop, entry in _occurrences(words, index):
         ranges[text].append((first, stop))
-        item_ids[text].update(items)
+        entries[text].add(entry)
     for text, hits in ranges.items():
-        found, base, origin = findings[text], words.firsts[text], words.origins[text]
+        base, origin = words.firsts[text], words.origins[text]
         runs: list[dict] = []
-        for first, stop in sorted([*hits, *((run["first"], run["stop"]) for run in found["runs"])]):
+        for first, stop in sorted(hits):
             if not runs or first > runs[-1]["stop"]:
                 runs.append({"first": first, "stop": first, "start": words.starts[base + first] - origin})
             if stop > runs[-1]["stop"]:
                 runs[-1].update(stop=stop, end=words.ends[base + stop - 1] - origin)
-        found.update(runs=runs, item_ids=sorted(item_ids[text].union(found["item_ids"])))
+        findings[text].update(runs=runs, item_ids=sorted(item_ids[text].union(_item_ids(entries[text], index))))
     return findings
 
 
@@ -192,6 +243,7 @@ def _scanner(index: Broadcast) -> Callable[[Column, Column], Column]:
     @F.arrow_udf(_FINDINGS)
     def scan_windows(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         scanned = (_scan(texts[part].to_pylist(), earlier[part].to_pylist(), index.value) for part in chunks(texts))
-        return pa.array([found for findings in scanned for found in findings], earlier.type)
+        shape = pa.struct([pa.field("n_words", pa.int64()), *earlier.type])
+        return pa.array([found for findings in scanned for found in findings], shape)
 
     return scan_windows
