@@ -11,7 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.skew import lookup
+from demandcast.lineage import materialize
+from demandcast.operators.skew import HotKeys, lookup, salted_join
+
+_REPEATS_AT_ONCE = 1024
 
 
 def column(name: str) -> Column:
@@ -65,19 +68,30 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
 
 
 def occurrences(rows: DataFrame, id_col: str, **values: Column) -> DataFrame:
-    """One narrow row for each of ``rows``: its ``key``, an ``occurrence`` that tells repeats apart, and ``values``."""
+    """One narrow row for each of ``rows``: its ``key``, an ``occurrence`` that tells repeats apart, and ``values``.
+
+    Equal rows are counted before the shuffle and numbered in runs, so no task makes all repeats of a row.
+    """
     named = [value.alias(name) for name, value in values.items()]
     counted = rows.select(row_key(id_col, *rows.columns).alias("key"), *named).groupBy("key", *values).count()
-    return counted.select("key", F.explode(F.sequence(F.lit(1), "count")).alias("occurrence"), *values)
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_REPEATS_AT_ONCE))))
+    numbers = F.sequence("first", F.least(F.col("first") + _REPEATS_AT_ONCE - 1, "count"))
+    return runs.repartition("key", "first").select("key", F.explode(numbers).alias("occurrence"), *values)
 
 
 def pick(rows: DataFrame, id_col: str, picks: DataFrame) -> DataFrame:
-    """For each of ``picks``, the row whose whole content has that ``key``, with the pick's other columns."""
-    key_name, name = unused_name(rows, "_key"), unused_name(rows, "_fields")
+    """For each of ``picks``, the row whose whole content has that ``key``, with the pick's other columns.
+
+    The picks of a row that is picked very often are spread over many tasks.
+    """
+    key_name, name, salt = (unused_name(rows, wanted) for wanted in ("_key", "_fields", "_salt"))
+    stored = materialize(picks.withColumn(salt, F.monotonically_increasing_id()))
     # A stored key has nullable fields. Left to the join, that cast would cost a second shuffle of the rows.
-    key = row_key(id_col, *rows.columns).cast(picks.schema["key"].dataType)
+    key = row_key(id_col, *rows.columns).cast(stored.schema["key"].dataType)
     distinct = rows.withColumn(key_name, key).dropDuplicates([key_name])
-    return _unpack(distinct.join(_pack(picks, key_name, name), key_name).drop(key_name), name)
+    packed = _pack(stored, key_name, name, salt)
+    hot = HotKeys.find(packed, [f"{key_name}.digest"], row_key=salt)
+    return _unpack(salted_join(packed, distinct, [key_name], hot, salt, "inner").drop(key_name, salt), name)
 
 
 def _hash(seed: int, names: Sequence[str]) -> Column:
@@ -85,8 +99,9 @@ def _hash(seed: int, names: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(seed), *(part for value in values for part in (value.isNull(), value.cast("string"))))
 
 
-def _pack(results: DataFrame, key_name: str, name: str) -> DataFrame:
-    return results.select(F.col("key").alias(key_name), F.struct(*results.drop("key").columns).alias(name))
+def _pack(results: DataFrame, key_name: str, name: str, *apart: str) -> DataFrame:
+    fields = F.struct(*results.drop("key", *apart).columns)
+    return results.select(F.col("key").alias(key_name), fields.alias(name), *apart)
 
 
 def _unpack(rows: DataFrame, name: str) -> DataFrame:

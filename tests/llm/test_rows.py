@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from demandcast.lineage import materialize
 from demandcast.llm.rows import lookup_by_digest, occurrences, pick
 from tests.llm.support import bag, frame
-from tests.support import physical_plan
+from tests.support import physical_plan, session_with
 
 
 def test_rows_that_differ_only_in_where_a_null_stands_are_told_apart(spark):
@@ -22,6 +22,18 @@ def test_picking_shuffles_each_side_once(shuffling_spark):
     assert physical_plan(pick(table, "doc_id", picks)).count("Exchange") == 2
 
 
+def test_a_row_that_fills_a_third_of_the_table_overloads_no_task(spark):
+    settings = {"spark.sql.shuffle.partitions": 24, "spark.sql.autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, settings | {"spark.sql.adaptive.enabled": "false"})
+    table = session.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'a' AS text", "7 AS _salt")
+    numbered = occurrences(table, "doc_id")
+    picked = pick(table, "doc_id", numbered)
+    for rows in (numbered, picked):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 90_000 and max(sizes) < 10_000
+    assert bag(picked.where("doc_id IS NULL")) == Counter((None, "a", 7, number) for number in range(1, 30_001))
+
+
 def test_a_hot_null_key_is_matched_and_salted_beside_clashing_columns(shuffling_spark):
     rows = shuffling_spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 'a', NULL) AS name", "7 AS _piece", "8 AS _low")
     table = frame(shuffling_spark, [("a", 1), (None, 2)], "name string, value int")
