@@ -206,7 +206,9 @@ def _send_to_buckets(
             for own in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1)
         ]
         if len(copies):
-            parcels.append((int(copies["digest"][0]) % (len(splitters.value) + 1), _joined(copies).tobytes(), None))
+            # Repeated rows share their key, so each stretch is sent once however often the row occurs.
+            known = np.unique(_joined(copies))
+            parcels.append((int(known["digest"].sum()) % (len(splitters.value) + 1), known.tobytes(), None))
         yield pa.record_batch(list(zip(*parcels)), schema)
 
 
