@@ -55,6 +55,11 @@ class SlotHashing:
         """The size of the model."""
         return 2**self.slot_bits
 
+    @property
+    def slots_per_row(self) -> int:
+        """How many slots a row touches, the bias included."""
+        return 1 + len(FIVE_KEYS) + len(self._crossed(FIVE_KEYS))
+
     def key_slots(self) -> list[Column]:
         """One slot for each of the five keys, from its name and value."""
         return [F.expr(self._slot([f"'{key}'", f"bigint({key})"])) for key in FIVE_KEYS]

@@ -111,10 +111,13 @@ def size_in_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's limit for a broadcast lookup."""
+def fits_broadcast(table: DataFrame, fan_out: int = 1) -> bool:
+    """Whether the table is within the session's limit for a broadcast lookup.
+
+    The planner takes an exploded table to have the rows it had before, so give the ``fan_out`` of one.
+    """
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return size_in_bytes(table) <= int(limit)
+    return fan_out * size_in_bytes(table) <= int(limit)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -129,10 +132,10 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(parts) if parts > 1 + size // _SMALLEST_FILE_SPLIT else rows
 
 
-def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str], fan_out: int = 1) -> DataFrame:
     """If ``rows`` are few, only the part of ``table`` with their keys, which spares shuffling the rest."""
     keys = rows.selectExpr(*on).distinct()
-    if fits_broadcast(keys) and size_in_bytes(table) > _WORTH_NARROWING * size_in_bytes(keys):
+    if fits_broadcast(keys, fan_out) and size_in_bytes(table) > _WORTH_NARROWING * fan_out * size_in_bytes(keys):
         return table.join(F.broadcast(keys), list(on), "left_semi")
     return table
 
@@ -145,15 +148,17 @@ def lookup(
     how: str = "left",
     *,
     like: DataFrame | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
     """Join ``rows`` to a table with one entry per key: by broadcast if it is small, else by salted shuffle.
 
     If ``rows`` are costly to compute, hot keys are looked for in ``like``, a plain table with the same keys.
+    If they were exploded, ``fan_out`` says how many came from each stored row.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     plain = rows if like is None else like
-    return salted_join(rows, narrowed(table, plain, on), on, HotKeys.find(plain, on), row_key, how)
+    return salted_join(rows, narrowed(table, plain, on, fan_out), on, HotKeys.find(plain, on), row_key, how)
 
 
 def _key_hash(columns: Sequence[str]) -> str:
