@@ -103,10 +103,10 @@ class Adam:
         self._steps = 0
         self._moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
-    def step(self, weights: Weights, gradients: Weights) -> None:
-        """Move the weights that have a gradient."""
+    def step(self, weights: Weights, gradients: Weights, pace: float = 1.0) -> None:
+        """Move the weights that have a gradient, at ``pace`` times the rate."""
         self._steps += 1
-        rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = pace * self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             mean, square = self._moments.get(name, (0.0, 0.0))
             mean, square = self._moments[name] = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2

@@ -39,7 +39,8 @@ class ToxicityOptions:
 
     Windows have ``window_words`` words and start every ``stride_words``. The network is fitted to the whole texts
     of at most ``max_examples`` labelled documents, in ``steps`` steps of ``batch_texts`` texts. The vocabulary is
-    the ``max_vocabulary`` commonest words among those in ``min_word_texts`` of these texts or more.
+    the ``max_vocabulary`` commonest words among those in ``min_word_texts`` of these texts or more. The loss
+    allows for a share ``label_noise`` of the labels being wrong.
     """
 
     window_words: int = 64
@@ -53,11 +54,14 @@ class ToxicityOptions:
     batch_texts: int = 32
     rate: float = 0.02
     embedding_rate: float = 0.3
+    label_noise: float = 0.02
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.stride_words <= self.window_words:
             raise ValueError("Windows must advance, and leave no word out.")
+        if not 0 <= self.label_noise < 0.5:
+            raise ValueError("label_noise must be at least 0 and below one half.")
 
 
 @dataclass(frozen=True)
@@ -184,16 +188,18 @@ def _train(texts: Sequence[bytes], is_toxic: np.ndarray, options: ToxicityOption
 
     optimizer, known = gru.Adam(options.rate), pd.Index(vocabulary)
     has_both_labels = 0 < is_toxic.sum() < len(texts)
-    for _ in range(options.steps if has_both_labels else 0):
+    for step in range(options.steps if has_both_labels else 0):
+        # Steps shrink over the second half, so that no late batch can undo what was learned.
+        pace = min(2 - 2 * step / options.steps, 1)
         batch, shares = _balanced_batch(is_toxic, options.batch_texts, random)
         reading = _Reading([texts[row] for row in batch], known, options)
         vectors, trace = reading.embed(weights), gru.Trace()
         windows = reading.worst_windows(reading.window_logits(weights, vectors))
-        errors = gru.sigmoid(gru.forward(weights, vectors[windows].mT, trace)) - is_toxic[batch]
+        errors = _errors(gru.forward(weights, vectors[windows].mT, trace), is_toxic[batch], options.label_noise)
         gradients, by_inputs = gru.backward(weights, trace, errors * shares)
-        optimizer.step(weights, gradients)
+        optimizer.step(weights, gradients, pace)
         # Plain gradient steps move a word in proportion to the evidence on it; Adam would memorise rare words.
-        reading.move_embeddings(weights, windows, -options.embedding_rate * by_inputs)
+        reading.move_embeddings(weights, windows, -pace * options.embedding_rate * by_inputs)
     weights["text"] = np.array([0, 1, 0], np.float32)
     if has_both_labels:
         summaries = _summaries(pa.array(texts, pa.large_binary()), known, weights, options)
@@ -201,6 +207,16 @@ def _train(texts: Sequence[bytes], is_toxic: np.ndarray, options: ToxicityOption
     return ToxicityModel(options, vocabulary, weights)
 
 
+def _errors(logits: np.ndarray, is_toxic: np.ndarray, label_noise: float) -> np.ndarray:
+    """The gradient of the log loss by each logit, where any label may have been flipped (Patrini et al., CVPR 2017).
+
+    It is the belief that a text is toxic, less that belief once its label is known. A label that the network is sure
+    is wrong thus teaches little, instead of being memorised through the text's harmless words.
+    """
+    trust = np.log((1 - label_noise) / label_noise) if label_noise else np.inf
+    return gru.sigmoid(logits) - gru.sigmoid(logits + np.where(is_toxic, trust, -trust).astype(logits.dtype))
+
+
 def _summaries(texts: pa.Array, vocabulary: pd.Index, weights: gru.Weights, options: ToxicityOptions) -> np.ndarray:
     """For each text: 1, the logit of its worst window, and the log of one plus its number of toxic windows."""
     summaries = np.ones((len(texts), 3))

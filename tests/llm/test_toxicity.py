@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.llm import gru, jobs
+from demandcast.llm import gru, jobs, toxicity
 from demandcast.llm.toxicity import ToxicityModel, ToxicityOptions, fit_toxicity, score_toxicity
 from tests.llm.support import assert_keeps_other_columns, bag, documents, frame, prose
 from tests.support import as_pandas, physical_plan
@@ -41,6 +41,19 @@ def test_gradients_equal_finite_differences():
             values[at] -= 1e-6
 
 
+def test_a_label_that_is_surely_wrong_teaches_little():
+    logits, is_toxic = np.array([-9.0, -1.0, 0.5, 9.0]), np.array([True, True, False, False])
+
+    def loss(values):
+        labelled_toxic = 0.02 + 0.96 * gru.sigmoid(values)
+        return -np.log(np.where(is_toxic, labelled_toxic, 1 - labelled_toxic))
+
+    errors = toxicity._errors(logits, is_toxic, 0.02)
+    np.testing.assert_allclose(errors, (loss(logits + 1e-6) - loss(logits)) / 1e-6, atol=1e-5)
+    assert np.abs(errors[[0, 3]]).max() < 0.01
+    np.testing.assert_allclose(toxicity._errors(logits, is_toxic, 0.0), gru.sigmoid(logits) - is_toxic)
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, small_data, tmp_path):
     labels = jobs.read_table(spark, small_data, "labels")
     report = jobs.toxicity_report(spark, small_data)
