@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.lineage import materialize, scratch_scope
 from demandcast.llm import gru
 from demandcast.llm.labels import labelled_sample, lowest_share
 from demandcast.llm.rows import text_of
@@ -41,6 +43,8 @@ class ToxicityOptions:
     of at most ``max_examples`` labelled documents, in ``steps`` steps of ``batch_texts`` texts. The vocabulary is
     the ``max_vocabulary`` commonest words among those in ``min_word_texts`` of these texts or more. The loss
     allows for a share ``label_noise`` of the labels being wrong.
+
+    Fitting holds the examples in memory, so they are also bounded to ``max_example_bytes`` in all.
     """
 
     window_words: int = 64
@@ -50,6 +54,7 @@ class ToxicityOptions:
     max_vocabulary: int = 50_000
     min_word_texts: int = 2
     max_examples: int = 4_000
+    max_example_bytes: int = 64 * 2**20
     steps: int = 250
     batch_texts: int = 32
     rate: float = 0.02
@@ -98,10 +103,11 @@ def fit_toxicity(
     """Fit the network to a :func:`labelled_sample` of the documents; the label 1 means toxic.
 
     Without labels of both kinds there is nothing to tell apart. Every text then gets the same score, which
-    reaches 0.5 only if there are toxic examples.
+    reaches 0.5 only if there are toxic examples. If the sample exceeds ``max_example_bytes``, its longest texts
+    are not learned from; no text is ever cut short.
     """
     sample = labelled_sample(docs, labels, options.max_examples, options.seed, id_col, text_col, label_col)
-    examples = sample.select("draw", "label", F.col("text").cast("binary")).toArrow().sort_by("draw")
+    examples = _fetch(sample, options.max_example_bytes)
     return _train(examples["text"].to_pylist(), examples["label"].to_numpy() == 1, options)
 
 
@@ -123,6 +129,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     return docs.withColumn("toxicity", toxicity(text_of(text_col).cast("binary")))
 
 
+def _fetch(sample: DataFrame, max_bytes: int) -> pa.Table:
+    """As many whole examples as fit into ``max_bytes``, in the order of their draw."""
+    with scratch_scope():
+        stored = materialize(sample.select("draw", "label", F.col("text").cast("binary")))
+        sizes = sorted(stored.select(F.length("text"), "draw").collect())
+        totals = accumulate(size for size, _ in sizes)
+        beyond = [draw for (_, draw), total in zip(sizes, totals) if total > max_bytes]
+        return stored.where(~F.col("draw").isin(beyond)).toArrow().sort_by("draw")
+
+
 class _Reading:
     """Some texts as windows over their distinct words. The number after the last distinct word is padding."""
 

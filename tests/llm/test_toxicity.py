@@ -86,6 +86,17 @@ def test_a_saved_model_scores_the_same(odd_docs, model, folder):
     assert bag(score_toxicity(odd_docs, reloaded)) == bag(score_toxicity(odd_docs.repartition(5), model))
 
 
+def test_a_text_beyond_the_byte_bound_is_not_learned_but_still_scored(spark):
+    texts = [f"{prose(n, 10)} {'nitwit' * (n % 2)}" for n in range(8)]
+    docs = documents(spark, [*texts, " ".join(texts * 50)])
+    labels = frame(spark, [(n, n % 2) for n in range(9)], LABELS)
+    just_enough = ToxicityOptions(steps=3, max_example_bytes=len("".join(texts).encode()))
+    bounded = scores(docs, fit_toxicity(docs, labels, just_enough))
+    assert len(bounded) == 9
+    assert bounded.equals(scores(docs, fit_toxicity(documents(spark, texts), labels, ToxicityOptions(steps=3))))
+    assert not bounded.equals(scores(docs, fit_toxicity(docs, labels, ToxicityOptions(steps=3))))
+
+
 def test_odd_rows(spark, odd_docs):
     labels = frame(spark, [(None, 1), (1, 1), (2, 0), (4, None), (5, 0), (5, 1), (9, 0), (99, 1)], LABELS)
     scored = score_toxicity(odd_docs, fit_toxicity(odd_docs, labels, ToxicityOptions(steps=3)))
