@@ -87,7 +87,7 @@ class ToxicityModel:
     def load(cls, folder: Folder) -> ToxicityModel:
         """The model that :meth:`save` stored."""
         stored = folder.read_json("toxicity.json")
-        weights = {name: np.array(values, np.float32) for name, values in stored["weights"].items()}
+        weights = {name: np.array(values) for name, values in stored["weights"].items()}
         return cls(ToxicityOptions(**stored["options"]), np.array(stored["vocabulary"], np.uint64), weights)
 
 
@@ -192,7 +192,10 @@ class _Reading:
 
 
 def _train(texts: Sequence[bytes], is_toxic: np.ndarray, options: ToxicityOptions) -> ToxicityModel:
-    """Multiple-instance learning: every window is scored, and the worst of each text answers for its label."""
+    """Multiple-instance learning: every window is scored, and the worst of each text answers for its label.
+
+    Weights are doubles. In single precision, rounding errors grow over the steps until they change verdicts.
+    """
     random = np.random.default_rng(options.seed)
     vocabulary, evidence = _vocabulary(texts, is_toxic, options)
     weights = gru.initial_weights(2 * options.embedding_size, options.hidden_size, random)
@@ -200,7 +203,6 @@ def _train(texts: Sequence[bytes], is_toxic: np.ndarray, options: ToxicityOption
     weights["words"] = np.zeros((len(vocabulary) + 1, options.embedding_size))
     weights["words"][1:, 0] = evidence
     weights["output_bias"] += np.log((is_toxic.sum() + 1) / ((~is_toxic).sum() + 2))
-    weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
     optimizer, known = gru.Adam(options.rate), pd.Index(vocabulary)
     has_both_labels = 0 < is_toxic.sum() < len(texts)
@@ -216,10 +218,10 @@ def _train(texts: Sequence[bytes], is_toxic: np.ndarray, options: ToxicityOption
         optimizer.step(weights, gradients, pace)
         # Plain gradient steps move a word in proportion to the evidence on it; Adam would memorise rare words.
         reading.move_embeddings(weights, windows, -pace * options.embedding_rate * by_inputs)
-    weights["text"] = np.array([0, 1, 0], np.float32)
+    weights["text"] = np.array([0.0, 1.0, 0.0])
     if has_both_labels:
         summaries = _summaries(pa.array(texts, pa.large_binary()), known, weights, options)
-        weights["text"] = _fit_logistic(summaries, is_toxic, weights["text"])
+        weights["text"] = _fit_logistic(summaries, is_toxic, weights["text"], options.label_noise)
     return ToxicityModel(options, vocabulary, weights)
 
 
@@ -230,7 +232,7 @@ def _errors(logits: np.ndarray, is_toxic: np.ndarray, label_noise: float) -> np.
     is wrong thus teaches little, instead of being memorised through the text's harmless words.
     """
     trust = np.log((1 - label_noise) / label_noise) if label_noise else np.inf
-    return gru.sigmoid(logits) - gru.sigmoid(logits + np.where(is_toxic, trust, -trust).astype(logits.dtype))
+    return gru.sigmoid(logits) - gru.sigmoid(logits + np.where(is_toxic, trust, -trust))
 
 
 def _summaries(texts: pa.Array, vocabulary: pd.Index, weights: gru.Weights, options: ToxicityOptions) -> np.ndarray:
@@ -238,21 +240,25 @@ def _summaries(texts: pa.Array, vocabulary: pd.Index, weights: gru.Weights, opti
     summaries = np.ones((len(texts), 3))
     for part in chunks(texts, _BYTES_AT_ONCE):
         reading = _Reading(texts[part].to_pylist(), vocabulary, options)
-        # Single-precision products round differently by position, so a score would depend on the texts beside it.
-        logits = reading.window_logits(weights, reading.embed(weights).astype(np.float64)).astype(np.float32)
+        # Products round differently by position. Without its last digits, a score does not depend on its neighbours.
+        logits = reading.window_logits(weights, reading.embed(weights)).astype(np.float32)
         firsts = np.cumsum(reading.window_counts) - reading.window_counts
         summaries[part, 1] = np.maximum.reduceat(logits, firsts)
         summaries[part, 2] = np.log1p(np.add.reduceat(gru.sigmoid(logits) ** 2, firsts))
     return summaries
 
 
-def _fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression with a unit penalty on leaving ``prior``, by steps that can never overshoot."""
+def _fit_logistic(inputs: np.ndarray, is_toxic: np.ndarray, prior: np.ndarray, label_noise: float) -> np.ndarray:
+    """Logistic regression with a unit penalty on leaving ``prior``, by steps that can never overshoot.
+
+    Its loss is the network's. Taken at their word, clean texts that are labelled toxic would raise every score.
+    """
     most_curvature = inputs.T @ inputs / 4 + np.eye(len(prior))
-    fitted = prior.astype(float)
+    fitted = prior.copy()
     for _ in range(_LOGISTIC_STEPS):
-        fitted -= np.linalg.solve(most_curvature, inputs.T @ (gru.sigmoid(inputs @ fitted) - outcomes) + fitted - prior)
-    return fitted.astype(prior.dtype)
+        errors = _errors(inputs @ fitted, is_toxic, label_noise)
+        fitted -= np.linalg.solve(most_curvature, inputs.T @ errors + fitted - prior)
+    return fitted
 
 
 def _balanced_batch(is_toxic: np.ndarray, size: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -260,7 +266,7 @@ def _balanced_batch(is_toxic: np.ndarray, size: int, random: np.random.Generator
     half = max(size // 2, 1)
     classes = np.flatnonzero(is_toxic), np.flatnonzero(~is_toxic)
     shares = np.repeat([len(rows) / len(is_toxic) / half for rows in classes], half)
-    return np.concatenate([random.choice(rows, half) for rows in classes]), shares.astype(np.float32)
+    return np.concatenate([random.choice(rows, half) for rows in classes]), shares
 
 
 def _vocabulary(texts: Sequence[bytes], is_toxic: np.ndarray, options: ToxicityOptions) -> tuple[np.ndarray, ...]:
