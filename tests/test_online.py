@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.functions.hashing import CROSS_SIZES, SlotHashing, choices
+from demandcast.models import slot_tables
 from demandcast.models.ftrl import FtrlRule
 from demandcast.models.online import OnlineLearner, OnlineSpec, StreamPosition
 from demandcast.models.sharding import Sharding
@@ -28,6 +29,7 @@ from tests.support import (
     sale,
     sales_frame,
     session_with,
+    shuffled_bytes,
     write_data,
 )
 
@@ -203,6 +205,36 @@ def test_a_state_too_large_to_broadcast_gives_the_same_predictions(shuffling_spa
     np.testing.assert_allclose(*predictions)
 
 
+def spread_sales(spark, row_count):
+    keys = (f"pmod(xxhash64(id, '{key}'), {values}) AS {key}" for key, values in zip(FIVE_KEYS, (20, 3, 50, 999, 99)))
+    return spark.range(row_count).selectExpr("id AS row_id", "3 AS week", *keys, "double(id % 11) AS demand")
+
+
+def test_more_shards_do_not_move_more_state(spark, folder, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    def moved(shards):
+        learner = OnlineLearner(hashing=SlotHashing(slot_bits=13), sharding=Sharding(merges=1, shards=shards))
+        return shuffled_bytes(spark, lambda: learner.train(spread_sales(spark, 20_000), 1, folder / str(shards)))
+
+    assert moved(32) < 1.2 * moved(2)
+
+
+def test_a_broadcast_state_and_a_shuffled_one_end_the_same(spark, folder, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    sales, learner = spread_sales(spark, 50_000), OnlineLearner(sharding=Sharding(merges=2, shards=5))
+    [broadcast] = learner.train(sales, 1, folder / "broadcast")
+    monkeypatch.setattr(slot_tables, "_MOST_VALUES", 0)
+    [shuffled] = learner.train(sales, 1, folder / "shuffled")
+    np.testing.assert_allclose(*(as_pandas(state).sort_values("slot") for state in (broadcast, shuffled)), atol=1e-9)
+
+
+def test_learning_no_rows_keeps_the_state(spark, folder):
+    start = local_frame(spark, [(0, -1.0, 2.0), (7, 3.0, 4.0)], "slot int, z double, n double")
+    [state] = OnlineLearner().train(sales_frame(spark, []), 1, folder, start=start)
+    assert rows_of(state) == rows_of(start)
+
+
 def test_the_sparse_model_explains_demand_by_key_values(spark, small_data):
     model = as_pandas(online.online_sparse_model(spark, small_data))
     examples = as_pandas(OnlineLearner().examples(Project(spark, small_data).sales)).assign(bias=0)
