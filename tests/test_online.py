@@ -235,6 +235,16 @@ def test_learning_no_rows_keeps_the_state(spark, folder):
     assert rows_of(state) == rows_of(start)
 
 
+def test_scoring_with_a_large_state_shuffles_no_slots(spark, shuffling_spark):
+    def scored(session):
+        state = session.range(-2, 70_000, 2).selectExpr("int(id) AS slot", "nullif(id % 7, 3) - 2D AS z", "1D AS n")
+        learner = OnlineLearner(hashing=SlotHashing(slot_bits=16))
+        return rows_of(learner.predict(spread_sales(session, 1000), state, "row_id"))
+
+    assert shuffled_bytes(spark, lambda: scored(shuffling_spark)) == 0
+    assert scored(shuffling_spark) == scored(spark)
+
+
 def test_the_sparse_model_explains_demand_by_key_values(spark, small_data):
     model = as_pandas(online.online_sparse_model(spark, small_data))
     examples = as_pandas(OnlineLearner().examples(Project(spark, small_data).sales)).assign(bias=0)
