@@ -4,7 +4,9 @@ import random
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
+from demandcast.operators import panel
 from demandcast.operators.features import requests_with_lags, sales_with_lags
 from demandcast.operators.panel import COPIES, LagOptions, approximate_medians, lag_features, weekly_cells
 from demandcast.operators.skew import HotKeys
@@ -104,3 +106,12 @@ def test_ordinary_pairs_get_all_features_from_one_shuffle_and_one_sort(spark, ti
     plan = physical_plan(sales_with_lags(Project(spark, tiny_data).sales, [7, 8]))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort "), plan.count("Join")) == (1, 1, 1, 0)
     assert "LessThanOrEqual(week,8)" in plan and "sales_amount" not in plan
+
+
+@pytest.mark.parametrize("row_count", [40_000, 160_000])
+def test_a_longer_history_takes_more_tasks_rather_than_larger_ones(spark, monkeypatch, row_count):
+    monkeypatch.setattr(panel, "_ROWS_PER_TASK", 5000)
+    sales = spark.range(row_count).selectExpr("id % 50 AS product_id", "id AS client_id", "3 AS week", "1D AS demand")
+    cells = weekly_cells(sales).withColumn("task", F.spark_partition_id())
+    sizes = as_pandas(cells)["task"].value_counts()
+    assert sizes.sum() == row_count and sizes.max() < 6000
