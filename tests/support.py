@@ -110,8 +110,8 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many bytes the jobs of ``work`` write to shuffles."""
+def jobs_of(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """The ids of the Spark jobs that ``work`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -119,8 +119,13 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``work`` write to shuffles."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs_of(spark, work) for stage in tracker.getJobInfo(job).stageIds}
     # A long session forgets skipped stages at once; they wrote nothing.
     return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
 
