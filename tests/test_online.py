@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +230,15 @@ def test_a_broadcast_state_and_a_shuffled_one_end_the_same(spark, folder, monkey
     np.testing.assert_allclose(*(as_pandas(state).sort_values("slot") for state in (broadcast, shuffled)), atol=1e-9)
 
 
+def test_a_shard_sweeps_the_model_in_slot_order_with_32_bytes_a_slot():
+    pieces = [[[9, 4, 9]], [[7, 0, 4], [9, 2, 0]]]
+    batches = (pa.record_batch({"label": [1.0] * len(rows), "slots": rows}) for rows in pieces)
+    slots, visits, places, _ = slot_tables._numbered(batches, slot_count=16)
+    assert (slots.tolist(), visits.tolist()) == ([0, 2, 4, 7, 9], [2, 1, 2, 1, 3])
+    assert slots[places].tolist() == [*pieces[0], *pieces[1]]
+    assert FtrlRule().entries(*np.ones((3, len(slots)))).nbytes == 32 * len(slots)
+
+
 def test_learning_no_rows_keeps_the_state(spark, folder):
     start = local_frame(spark, [(0, -1.0, 2.0), (7, 3.0, 4.0)], "slot int, z double, n double")
     [state] = OnlineLearner().train(sales_frame(spark, []), 1, folder, start=start)
