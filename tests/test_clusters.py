@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
+from demandcast.models import clustering
 from demandcast.models.clustering import Clusters, ClusterSpec
 from demandcast.models.components import Components
+from demandcast.models.fitting import as_vector, laid_out_for_fitting
 from demandcast.models.scaling import FeatureScaling
 from demandcast.operators.ordering import first_rows
 from demandcast.plans import clusters, stored
@@ -123,3 +126,17 @@ def test_clusters_can_be_fitted_to_the_earliest_rows_alone(spark):
     dated = rows.selectExpr("*", "IF(row_id = 0, 8, 7) AS week")
     found = Clusters.fit(first_rows(dated, 3), Components.fit(rows, scaling))
     assert rows_of(found.label(rows), "row_id", "cluster") == [(0, 1), (1, 0), (2, 1), (3, 0)]
+
+
+def test_all_starts_share_their_passes_and_end_where_spark_ml_does(spark, monkeypatch):
+    passes, totals = [], clustering._cluster_totals
+    monkeypatch.setattr(clustering, "_cluster_totals", lambda *arguments: passes.append(1) or totals(*arguments))
+    rows = spark.range(600).selectExpr("id AS row_id", "hash(id, 1) / 1e9 AS x", "exp(hash(id, 2) / 1e9) AS y")
+    found = Clusters.fit(rows, Components.fit(rows, FeatureScaling.fit(rows, ["x", "y"])))
+
+    scores = as_vector(found.components.columns).alias("features")
+    vectors = laid_out_for_fitting(found.components.project(rows).select("row_id", scores))
+    models = [KMeans(k=3, seed=seed, maxIter=300, tol=0.005).fit(vectors) for seed in range(3)]
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    np.testing.assert_allclose(found.centroids, sorted(map(list, tightest.clusterCenters())), atol=1e-12)
+    assert len(passes) == 1 + max(model.summary.numIter for model in models)
