@@ -16,10 +16,11 @@ from demandcast.operators.features import cells_affected_by, requests_with_lags
 from demandcast.operators.forecasts import extended_history
 from demandcast.operators.panel import LagOptions
 from demandcast.operators.quality import mark_late
+from demandcast.operators.skew import aggregated
 from demandcast.plans import stored
 from demandcast.plans.project import Project
-from demandcast.schema import CELL
-from demandcast.session import concurrently
+from demandcast.schema import CELL, PAIR
+from demandcast.session import concurrently, in_sortable_parts
 from demandcast.sources.csv_files import write_table
 
 
@@ -133,9 +134,10 @@ def refresh_late_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     project = Project(spark, data_dir)
     sales = mark_late(project.sales)
-    late = materialize(sales.where("is_late").groupBy(*CELL).agg(F.count("*").alias("late_rows")))
+    late = materialize(aggregated(sales.where("is_late"), CELL, F.count("*").alias("late_rows")))
     table = stored.lag_table(project, on_time=sales.where("NOT is_late"), late=late)
 
     is_new = F.col("late_rows").eqNullSafe(F.col(panel.FREQUENCY)).alias("is_new")
-    touched = cells_affected_by(late, table.read())
+    touched = cells_affected_by(late, table.read(joined_on=PAIR))
+    late = in_sortable_parts(late, CELL, project.sales.count())
     return touched.join(late, list(CELL), "left").select(*CELL, is_new, *project.lags.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.lineage import materialize, scratch_scope, shared_folder
 from demandcast.operators.panel import LagOptions
@@ -17,13 +18,14 @@ from demandcast.plans.project import FORMAT_VERSIONS, EarlierProject, Project, s
 from demandcast.schema import CELL
 from demandcast.session import concurrently, local_frame
 from demandcast.sources.csv_files import write_table
-from demandcast.sources.folder import COMPLETE_MARKER
+from demandcast.sources.folder import COMPLETE_MARKER, Folder
 from demandcast.sources.partitioned import PartitionedTable, UpsertTable
 from tests.support import (
     assert_same_table,
     file_names,
     local_path,
     numbered,
+    physical_plan,
     read_export,
     rows_of,
     run_sql,
@@ -79,6 +81,18 @@ def test_upserts_keep_the_latest_row_of_each_key_across_snapshots(spark, folder)
     assert not any("version=0" in path for path in table.read().inputFiles())
 
 
+def test_a_large_upserted_table_is_read_and_joined_in_bounded_parts(shuffling_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("demandcast.session._SORTED_ROWS_PER_TASK", 1000)
+    table = UpsertTable(Folder(shuffling_spark, str(tmp_path / "table")), ("pair", "week"))
+    rows = shuffling_spark.range(30_000).selectExpr("id div 3 AS pair", "id % 3 AS week", "0 AS value")
+    table.restart(rows, 0)
+    table.upsert(rows.where("pair < 100").withColumn("value", F.lit(1)), 1)
+    latest = table.read(joined_on=["pair"])
+    _, sizes, changed = zip(*rows_of(latest.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value"))))
+    assert (sum(sizes), sum(changed)) == (30_000, 300) and max(sizes) < 1300
+    assert physical_plan(latest.join(shuffling_spark.range(9).toDF("pair"), "pair")).count("Exchange") == 2
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
