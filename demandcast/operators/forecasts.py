@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from demandcast.lineage import materialize
 from demandcast.operators.cleaning import in_weeks
 from demandcast.operators.features import advance_lags, requests_with_lags, timeline
-from demandcast.operators.panel import PRIOR_COUNT, LagOptions, with_lag_features
-from demandcast.operators.skew import HotKeys
+from demandcast.operators.panel import PRIOR_COUNT, LagOptions, find_hot_pairs, with_lag_features
 from demandcast.schema import CELL, FEATURES, FIVE_KEYS, PAIR
 
 # Takes requests with their lag features and adds ``demand``, keeping week, product and client.
@@ -73,7 +72,7 @@ def forecast_recursively(
     forecasts = [materialize(score(in_weeks(lagged, [first]).drop(PRIOR_COUNT)))]
     if later:
         since = materialize(sales.where(F.col("week").between(first, later[-1] - 1)).select(*CELL, "demand"))
-        hot_pairs = HotKeys.find(timeline(since, lagged), PAIR)
+        hot_pairs = find_hot_pairs(timeline(since, lagged))
     for week in later:
         since = since.unionByName(forecasts[-1].select(*CELL, "demand"))
         advanced = advance_lags(in_weeks(lagged, [week]), since.where(F.col("week") < week), options, hot_pairs)

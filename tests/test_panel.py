@@ -115,3 +115,40 @@ def test_a_longer_history_takes_more_tasks_rather_than_larger_ones(spark, monkey
     cells = weekly_cells(sales).withColumn("task", F.spark_partition_id())
     sizes = as_pandas(cells)["task"].value_counts()
     assert sizes.sum() == row_count and sizes.max() < 6000
+
+
+@pytest.fixture(scope="module")
+def gappy_sales(spark):
+    """Long and short pairs with skipped weeks and nulls in every column, in batches that end inside pairs."""
+
+    def drawn(name, count):
+        return f"nullif(pmod(xxhash64(id, '{name}'), {count}), 0)"
+
+    columns = (
+        f"{drawn('client', 'IF(id < 600, 5, 150)')} AS client_id",
+        f"{drawn('product', 3)} AS product_id",
+        f"int({drawn('week', 12)}) AS week",
+        f"{drawn('demand', 30)} / 7 - 2 AS demand",
+        f"{drawn('target', 5)} > 2 AS is_target",
+    )
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 30})
+    return session.range(1500).selectExpr("id", *columns)
+
+
+def by_windows(rows, options):
+    return panel._look_back(panel._ordinary_tallies(rows, HotKeys(PAIR, {})), options).where("is_target")
+
+
+@pytest.mark.parametrize("options", [LagOptions(), LagOptions(first_lag=3), LagOptions(first_lag=2, log_scale=True)])
+def test_one_sweep_gives_exactly_what_a_window_for_each_feature_gives(gappy_sales, options):
+    for rows in gappy_sales, gappy_sales.withColumn(COPIES, F.expr("1 + id % 3")):
+        swept = panel.with_lag_features(rows, options, counted=True)
+        assert "Window" not in physical_plan(swept)
+        assert rows_of(swept) == rows_of(by_windows(rows, options), *swept.columns)
+
+
+def test_a_pair_too_large_for_one_task_is_hot_however_few_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(panel, "_ROWS_PER_TASK", 4000)
+    sales = spark.range(400_000).selectExpr("1 AS product_id", "IF(id < 10000, 0, id) AS client_id")
+    assert not HotKeys.find(sales, PAIR)
+    assert sales.where(panel.find_hot_pairs(sales).matches).count() == 10_000
