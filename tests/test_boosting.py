@@ -157,3 +157,21 @@ def test_the_evaluator_lets_spark_ml_choose_the_lower_error(training, scaling):
     tuned = tuner.fit(with_inputs(STUMPS.examples(training), scaling))
     assert tuned.bestModel.depth == 1
     assert tuned.validationMetrics[1] == pytest.approx(0.2, abs=0.05)
+
+
+def test_a_fit_keeps_only_its_latest_checkpoint_recovers_from_it_and_leaves_none(spark, training, scaling, caplog):
+    spec = replace(STUMPS, boosting=BoostingSettings(max_rounds=9, patience=None, max_depth=1))
+    undisturbed = DemandModel.fit(spec.examples(training), scaling, spec)
+    home, counts = local_path(spark.sparkContext.getCheckpointDir()), []
+    others = set(home.iterdir())
+
+    def count_and_lose_caches(record):
+        counts.append(len(set(home.iterdir()) - others))
+        for rows in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rows.unpersist(True)
+
+    with caplog.at_level(logging.INFO, "demandcast"), caplog.filtering(count_and_lose_caches):
+        assert DemandModel.fit(spec.examples(training), scaling, spec).booster.curve == undisturbed.booster.curve
+    # One holds the binned rows, and from the fourth round on another holds their predictions.
+    assert counts == [1] * 3 + [2] * 6
+    assert set(home.iterdir()) <= others
