@@ -16,7 +16,7 @@ from demandcast.plans import clusters, stored
 from demandcast.plans.project import Project
 from demandcast.schema import FEATURES
 from demandcast.session import local_frame
-from tests.support import as_pandas, rows_of
+from tests.support import as_pandas, local_path, rows_of, shuffled_bytes
 
 
 def standardized(features):
@@ -140,3 +140,14 @@ def test_all_starts_share_their_passes_and_end_where_spark_ml_does(spark, monkey
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     np.testing.assert_allclose(found.centroids, sorted(map(list, tightest.clusterCenters())), atol=1e-12)
     assert len(passes) == 1 + max(model.summary.numIter for model in models)
+
+
+def test_clustering_shuffles_its_points_once_and_writes_no_copy_of_them(spark):
+    rows = spark.range(20_000).selectExpr("id AS row_id", "id % 3 + hash(id) / 1e11 AS x", "id % 3 = 1 AS y")
+    basis = Components.fit(rows, FeatureScaling.fit(rows, ["x", "y"]))
+    shared = local_path(spark.conf.get("spark.checkpoint.dir"))
+    others = set(shared.glob("*/rdd-*"))
+    moved = shuffled_bytes(spark, lambda: Clusters.fit(rows, basis, ClusterSpec(components=2)))
+    assert set(shared.glob("*/rdd-*")) <= others
+    points = laid_out_for_fitting(basis.project(rows).select("row_id", *basis.columns))
+    assert moved < 1.5 * shuffled_bytes(spark, points.collect)
