@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -267,3 +268,24 @@ def test_the_sparse_model_explains_demand_by_key_values(spark, small_data):
     shrunk = (np.sign(model["z"]) - model["z"]).where(model["z"].abs() > 1, 0)
     np.testing.assert_allclose(model["weight"], shrunk / ((1 + np.sqrt(model["n"])) / 0.02 + 1))
     assert (model["weight"] == 0).any()
+
+
+def test_a_learning_task_holds_one_array_over_all_slots_and_lets_go_of_its_batches():
+    slot_count, slots, held = 2**23, np.int32([0, 7, 8, 2**23 - 1]), []
+    state = pa.table({"slot": slots, "z": np.zeros(4), "n": np.zeros(4), "visits": np.full(4, 2000)})
+    table = slot_tables.gather([state], slot_count)
+
+    def batches():
+        for _ in range(20):
+            held.append(pa.total_allocated_bytes())
+            yield pa.record_batch({"shard": [0] * 100, "label": [1.0] * 100, "slots": [slots] * 100})
+
+    tracemalloc.start()
+    try:
+        sent = pa.Table.from_batches(slot_tables.learn(batches(), table, FtrlRule(), blocks=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 7 * slot_count and held[-1] <= held[3]
+    learned = slot_tables.merge(sent, table, FtrlRule()).to_pydict()
+    assert learned["slot"] == slots.tolist() and len(set(learned["z"])) == 1 and learned["z"][0] < 0
