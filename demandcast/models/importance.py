@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.models.demand import DemandModel
+from demandcast.models.demand import DemandModel, inputs
 from demandcast.operators.ordering import number_rows
-from demandcast.session import concurrently, local_frame
+from demandcast.session import concurrently, in_sortable_parts, local_frame
 
 _REPORT = (
     "feature string, valid_rows bigint, base_rmsle double, shuffled_rmsle double, importance double, "
@@ -31,14 +31,17 @@ def permutation_importance(model: DemandModel, examples: DataFrame, seed: int =
         return number_rows(drawn, ["draw"])
 
     own, donors = concurrently(spark, [partial(in_random_order, order) for order in (1, 2)])
-    paired = own.join(donors.select("row_no", F.struct(*names).alias("donor")), "row_no")
-    swapped = {name: F.when(F.col("shuffled") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in names}
-    variants = paired.withColumn("shuffled", F.explode(F.lit(["", *names]))).withColumns(swapped)
+    features = inputs(model.scaling, model.scale_by_max)
+    donors = in_sortable_parts(donors.select("row_no", features.alias("donor")), ["row_no"], own.count())
+    # The planner takes an array for a single value, and would broadcast far too many donors.
+    paired = own.select("row_no", "label", features.alias("own")).join(donors.hint("merge"), "row_no")
+    predictions = model.booster.swapped_predictions(F.col("own"), F.col("donor"))
+    variants = paired.select("label", F.posexplode_outer(predictions).alias("shuffled", "prediction"))
     # Decimals add up exactly, so a feature that changes no prediction has an importance of exactly 0.
     squares = F.expr("sum(CAST(pow(prediction - label, 2) AS decimal(38, 15)))")
-    totals = model.predict(variants).groupBy("shuffled").agg(F.count("*"), squares).collect()
+    totals = variants.groupBy("shuffled").agg(F.count("*"), squares).collect()
 
-    errors = {name: math.sqrt(total / count) for name, count, total in totals}
+    errors = {["", *names][place]: math.sqrt(total / count) for place, count, total in totals}
     base = errors.pop("", None)
     ranked = enumerate(sorted(errors, key=lambda name: (-errors[name], name)), start=1)
     report = [(name, totals[0][1], base, errors[name], errors[name] - base, rank) for rank, name in ranked]
