@@ -152,3 +152,13 @@ def test_a_pair_too_large_for_one_task_is_hot_however_few_the_partitions(spark,
     sales = spark.range(400_000).selectExpr("1 AS product_id", "IF(id < 10000, 0, id) AS client_id")
     assert not HotKeys.find(sales, PAIR)
     assert sales.where(panel.find_hot_pairs(sales).matches).count() == 10_000
+
+
+@pytest.mark.parametrize("options", [LagOptions(), LagOptions(first_lag=2, log_scale=True)])
+def test_cells_get_their_lags_without_a_task_holding_them_all(gappy_sales, options):
+    swept = lag_features(gappy_sales, options)
+    plan = physical_plan(swept)
+    assert "Aggregate" not in plan and plan.count("Sort ") == 1
+    expected = panel._look_back(weekly_cells(gappy_sales), options).select(*swept.columns)
+    assert rows_of(swept) == rows_of(expected)
+    assert rows_of(lag_features(gappy_sales, options, wanted="week > 6")) == rows_of(expected.where("week > 6"))
