@@ -25,6 +25,7 @@ from tests.support import (
     as_pandas,
     ask,
     numbered,
+    physical_plan,
     requests_frame,
     root_mean_square,
     rows_of,
@@ -289,3 +290,13 @@ def test_a_learning_task_holds_one_array_over_all_slots_and_lets_go_of_its_batch
     assert peak < 7 * slot_count and held[-1] <= held[3]
     learned = slot_tables.merge(sent, table, FtrlRule()).to_pydict()
     assert learned["slot"] == slots.tolist() and len(set(learned["z"])) == 1 and learned["z"][0] < 0
+
+
+@pytest.mark.parametrize("hashing", [SlotHashing(algorithm="md5"), SlotHashing(31, crosses=False, algorithm="md5")])
+def test_md5_slots_come_straight_from_the_digests_and_equal_those_of_sql(spark, hashing):
+    sales = spread_sales(spark, 300).withColumn("route_id", F.expr("nullif(route_id % 4, 0) - 2"))
+    slotted = hashing.with_slots(sales)
+    assert "conv(" not in physical_plan(slotted)
+    keyed = sales.withColumns(dict(zip(FIVE_KEYS, hashing.key_slots(), strict=True)))
+    in_sql = ", ".join(["0", *FIVE_KEYS, *map(hashing._slot, hashing._crossed(FIVE_KEYS))])
+    assert rows_of(slotted, "row_id", "slots") == rows_of(keyed.selectExpr("row_id", f"array({in_sql})"))
