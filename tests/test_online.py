@@ -300,3 +300,24 @@ def test_md5_slots_come_straight_from_the_digests_and_equal_those_of_sql(spark,
     keyed = sales.withColumns(dict(zip(FIVE_KEYS, hashing.key_slots(), strict=True)))
     in_sql = ", ".join(["0", *FIVE_KEYS, *map(hashing._slot, hashing._crossed(FIVE_KEYS))])
     assert rows_of(slotted, "row_id", "slots") == rows_of(keyed.selectExpr("row_id", f"array({in_sql})"))
+
+
+def test_visits_travel_and_are_stored_in_about_a_byte_a_slot():
+    counts = np.append([70_000, 256, 255, 254, 0], np.arange(2**16 - 5) % 4)
+    slots = np.arange(len(counts), dtype=np.int32).repeat(counts)
+    batch = pa.record_batch({"slots": pa.ListArray.from_arrays([0, len(slots)], slots)})
+    sent = list(slot_tables.count_visits(iter([batch]), 2 * len(counts), blocks=4))
+    stored = pa.concat_tables(slot_tables.total_visits(pa.Table.from_batches([parcel] * 2)) for parcel in sent)
+    assert max(sum(parcel.nbytes for parcel in sent), stored.nbytes) < 1.25 * np.count_nonzero(counts)
+    expected = {"slot": np.flatnonzero(counts).tolist(), "visits": (2 * counts[counts > 0]).tolist()}
+    assert slot_tables.visits_by_slot(stored).to_pydict() == expected
+
+
+@pytest.mark.parametrize(
+    "hashing", [SlotHashing(), SlotHashing(31), SlotHashing(crosses=False), SlotHashing(algorithm="md5")]
+)
+def test_tasks_get_the_slots_of_sql_without_being_sent_an_array_of_them(spark, hashing):
+    sales = spread_sales(spark, 300).withColumn("route_id", F.expr("nullif(route_id % 4, 0) - 2"))
+    slotted = hashing.map_slotted(sales, ["row_id"], lambda batches: batches, "row_id bigint, slots array<int>")
+    assert "array(" not in physical_plan(slotted)
+    assert rows_of(slotted) == rows_of(hashing.with_slots(sales), "row_id", "slots")
