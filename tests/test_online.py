@@ -321,3 +321,30 @@ def test_tasks_get_the_slots_of_sql_without_being_sent_an_array_of_them(spark, h
     slotted = hashing.map_slotted(sales, ["row_id"], lambda batches: batches, "row_id bigint, slots array<int>")
     assert "array(" not in physical_plan(slotted)
     assert rows_of(slotted) == rows_of(hashing.with_slots(sales), "row_id", "slots")
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_scoring_with_a_full_model_takes_five_bytes_a_slot_beside_it():
+    slot_count = 2**20
+    used = np.delete(np.arange(slot_count), 5)
+    table = slot_tables.gather([pa.table({"slot": used, "weight": used + 0.5})], slot_count)
+    batch = pa.record_batch({"slots": [[0, 5], [6, slot_count - 1]]})
+    [sums], peak = peak_bytes(lambda: list(slot_tables.add_up_slots(iter([batch]), table, ["weight"])))
+    assert sums["weight"].to_pylist() == [0.5, slot_count + 6] and peak < 6 * slot_count
+
+
+def test_the_states_of_all_epochs_are_evaluated_without_being_shuffled(spark, shuffling_spark):
+    slots = [shuffling_spark.range(0, 2**16, step).selectExpr("int(id) AS slot") for step in (4, 2, 1)]
+    states = [own.selectExpr("slot", "hash(slot) / 1e9 - 3D AS z", "1D AS n") for own in slots]
+    learner, sales = OnlineLearner(hashing=SlotHashing(16), holdout_week=3), spread_sales(shuffling_spark, 500)
+    reports = []
+    assert shuffled_bytes(spark, lambda: reports.extend(learner.evaluate(sales, states))) < 10_000
+    alone = [learner.evaluate(sales, [state])[0].rmsle for state in states]
+    assert [report.rmsle for report in reports] == pytest.approx(alone, rel=1e-12) and len(set(alone)) == 3
