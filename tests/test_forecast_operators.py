@@ -1,10 +1,16 @@
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from demandcast.functions.errors import rmsle
+from demandcast.lineage import materialize
+from demandcast.models.boosting import Booster
+from demandcast.models.demand import DemandModel
 from demandcast.operators.baseline import backoff_forecast, mean_lookups
 from demandcast.operators.forecasts import IncompleteForecast, blend, forecast_recursively, smoothed_demand
+from demandcast.plans.forecasts import global_feedback_forecast
 from demandcast.plans.publish import publish_forecast
 from demandcast.schema import FIVE_KEYS
 from demandcast.session import local_frame
@@ -93,3 +99,21 @@ def test_the_history_is_read_as_often_for_five_weeks_as_for_two(spark):
         assert rows_of(forecast, "week", "demand") == [(week, 4.0) for week in weeks]
         counts.append(scans.value)
     assert 0 < counts[0] == counts[1]
+
+
+def test_the_first_lags_of_a_feedback_forecast_are_built_while_its_model_is_fitted(fresh_spark, tiny_data, monkeypatch):
+    built, fits = threading.Event(), []
+
+    def materialize_and_tell(rows):
+        stored = materialize(rows)
+        built.set()
+        return stored
+
+    def fit(examples, scaling, spec):
+        fits.append(built.wait(timeout=120))
+        return DemandModel(scaling, Booster(1.0))
+
+    monkeypatch.setattr("demandcast.operators.forecasts.materialize", materialize_and_tell)
+    monkeypatch.setattr(DemandModel, "fit", fit)
+    forecast = global_feedback_forecast(fresh_spark, tiny_data)
+    assert fits == [True] and rows_of(forecast.selectExpr("round(log1p(demand), 9)").distinct()) == [(1.0,)]
