@@ -21,6 +21,7 @@ from demandcast.plans import online
 from demandcast.plans.project import Project
 from demandcast.schema import FIVE_KEYS
 from demandcast.session import local_frame
+from demandcast.sources.folder import Folder
 from tests.support import (
     as_pandas,
     ask,
@@ -348,3 +349,19 @@ def test_the_states_of_all_epochs_are_evaluated_without_being_shuffled(spark, sh
     assert shuffled_bytes(spark, lambda: reports.extend(learner.evaluate(sales, states))) < 10_000
     alone = [learner.evaluate(sales, [state])[0].rmsle for state in states]
     assert [report.rmsle for report in reports] == pytest.approx(alone, rel=1e-12) and len(set(alone)) == 3
+
+
+@pytest.mark.parametrize("l1", [0.0, 1.0])
+def test_a_batch_writes_one_state_however_often_it_merges(spark, monkeypatch, l1):
+    written, write = [], Folder.write_temporary
+    monkeypatch.setattr(Folder, "write_temporary", lambda own, rows: written.append(rows.columns) or write(own, rows))
+    learner = OnlineLearner(FtrlRule(l1=l1), SlotHashing(12), Sharding(shards=2, first_stream_rows=20))
+
+    def run():
+        written.clear()
+        predicted, position = learner.predict_and_learn(spread_sales(spark, 70), StreamPosition.start(spark))
+        return written.count(["slot", "z", "n"]), rows_of(predicted), rows_of(position.state)
+
+    states_written, *results = run()
+    monkeypatch.setattr("demandcast.models.online.is_broadcast", lambda hashing: False, raising=False)
+    assert states_written == 1 and run() == (2, *results)
