@@ -5,6 +5,7 @@ import math
 import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -365,3 +366,24 @@ def test_a_batch_writes_one_state_however_often_it_merges(spark, monkeypatch, l1
     states_written, *results = run()
     monkeypatch.setattr("demandcast.models.online.is_broadcast", lambda hashing: False, raising=False)
     assert states_written == 1 and run() == (2, *results)
+
+
+def test_a_task_counts_visits_in_four_bytes_a_slot_and_sends_them_before_they_overflow(monkeypatch):
+    monkeypatch.setattr(slot_tables, "_MOST_VISITS", 7, raising=False)
+    slot_count, batches = 2**22, [pa.record_batch({"slots": [[0, 9, 9]]})] * 5
+    sent, peak = peak_bytes(lambda: list(slot_tables.count_visits(iter(batches), slot_count, blocks=16)))
+    assert peak < 5 * slot_count and len(sent) == 3
+    totals = slot_tables.total_visits(pa.Table.from_batches(sent))
+    assert slot_tables.visits_by_slot(totals).to_pydict() == {"slot": [0, 9], "visits": [5, 10]}
+
+
+@pytest.mark.parametrize("step", [1, 3, 2**18])
+def test_a_block_merges_without_listing_the_slots_of_the_others(step):
+    slot_count, found = 2**20, []
+    slots = np.arange(step - 1, slot_count, step)
+    table = slot_tables.gather([pa.table({"slot": slots, "z": slots + 0.5, "n": np.ones(len(slots))})], slot_count)
+    for parcel in slot_tables._parcels(np.zeros((2, len(slots) + 1)), blocks=64):
+        merged, peak = peak_bytes(partial(slot_tables.merge, pa.table(parcel), table, FtrlRule()))
+        assert peak < 3 * slot_count
+        found.append(merged)
+    np.testing.assert_array_equal(pa.concat_tables(found).columns[:2], [slots, slots + 0.5])
