@@ -16,7 +16,7 @@ from demandcast.plans import clusters, stored
 from demandcast.plans.project import Project
 from demandcast.schema import FEATURES
 from demandcast.session import local_frame
-from tests.support import as_pandas, local_path, rows_of, shuffled_bytes
+from tests.support import as_pandas, local_path, physical_plan, rows_of, shuffled_bytes
 
 
 def standardized(features):
@@ -151,3 +151,16 @@ def test_clustering_shuffles_its_points_once_and_writes_no_copy_of_them(spark):
     assert set(shared.glob("*/rdd-*")) <= others
     points = laid_out_for_fitting(basis.project(rows).select("row_id", *basis.columns))
     assert moved < 1.5 * shuffled_bytes(spark, points.collect)
+
+
+def test_many_features_are_summarized_by_aggregates_that_are_fused_with_their_scan(spark, monkeypatch):
+    rows, plans = spark.range(3).selectExpr(*(f"id * {factor} AS x{factor}" for factor in range(17))), []
+    first = type(rows).first
+    monkeypatch.setattr(type(rows), "first", lambda own: plans.append(own) or first(own))
+    scaling = FeatureScaling.fit(rows, rows.columns)
+    found = [(each.mean, each.deviation, each.maximum) for each in scaling.features]
+    np.testing.assert_allclose(found, np.outer(range(17), [1, (2 / 3) ** 0.5, 2]))
+    assert scaling.row_count == 3 and scaling.names == rows.columns and plans
+    for summary in plans:
+        summary.collect()
+        assert "*(1) HashAggregate" in physical_plan(summary)
