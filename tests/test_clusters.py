@@ -164,3 +164,14 @@ def test_many_features_are_summarized_by_aggregates_that_are_fused_with_their_sc
     for summary in plans:
         summary.collect()
         assert "*(1) HashAggregate" in physical_plan(summary)
+
+
+def test_a_k_means_step_adds_up_all_axes_at_once_and_gives_ties_to_the_first_centroid(monkeypatch):
+    class OneBlock:
+        def map(self, tally):
+            self.sum = lambda: tally(np.array([[0.0, 1.0, 2.0, 3.0], [1.0, 0.0, 0.0, 2.0]]))
+            return self
+
+    monkeypatch.delattr(np, "bincount")
+    [totals] = clustering._cluster_totals(OneBlock(), [np.array([[0.0, 0.0], [2.0, 0.0], [2.0, 0.0]])])
+    assert totals.tolist() == [[2, 2, 1, 1], [2, 5, 5, 2], [0, 0, 0, 0]]
