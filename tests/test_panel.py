@@ -14,7 +14,17 @@ from demandcast.plans.features import approx_weekly_median
 from demandcast.plans.project import Project
 from demandcast.schema import CELL, PAIR, REQUESTS
 from demandcast.session import local_frame
-from tests.support import as_pandas, ask, physical_plan, requests_frame, rows_of, sale, sales_frame, session_with
+from tests.support import (
+    as_pandas,
+    ask,
+    physical_plan,
+    requests_frame,
+    rows_of,
+    sale,
+    sales_frame,
+    session_with,
+    shuffled_bytes,
+)
 
 DEMANDS = {3: [10.0], 5: [1.0, 2.0, 9.0, None], 6: [4.0, 6.0], 7: [7.0, 8.0]}
 SALES = [sale(week, demand) for week, demands in DEMANDS.items() for demand in demands]
@@ -162,3 +172,18 @@ def test_cells_get_their_lags_without_a_task_holding_them_all(gappy_sales, optio
     expected = panel._look_back(weekly_cells(gappy_sales), options).select(*swept.columns)
     assert rows_of(swept) == rows_of(expected)
     assert rows_of(lag_features(gappy_sales, options, wanted="week > 6")) == rows_of(expected.where("week > 6"))
+
+
+def test_rows_that_are_only_history_are_shuffled_without_their_other_columns(spark):
+    columns = ("id % 50 AS client_id", "1 AS product_id", "IF(id < 100, 9, 8) AS week", "id < 100 AS is_target")
+    narrow = spark.range(20_000).selectExpr(*columns, "1D AS demand")
+    wide = spark.range(20_000).selectExpr(*columns, "1D AS demand", "sha2(string(id), 512) AS note")
+    lagged = [panel.with_lag_features(rows, LagOptions(log_scale=True), HotKeys(PAIR, {})) for rows in (narrow, wide)]
+    assert shuffled_bytes(spark, lagged[1].collect) < shuffled_bytes(spark, lagged[0].collect) + 200_000
+    assert rows_of(lagged[1], "note") == rows_of(wide.where("is_target"), "note")
+
+
+def test_pairs_with_the_same_leading_sort_key_keep_their_own_lags(spark):
+    clients = {1: 2.0, 2**32 + 1: 5.0}
+    history = [sale(week, demand, client_id=client) for week in (3, 4) for client, demand in clients.items()]
+    assert dict(rows_of(lag_features(sales_frame(spark, history), wanted="week = 4"), "client_id", "lag1")) == clients
